@@ -2,8 +2,7 @@
 
 A position keeps its id when it lies after the end of an assistant header and before the start of the
 next user header (or the end); headers, system and user text and padding get ``ignore`` (-100).
-Header positions are found once per row (a handful), then every position is compared with them, so
-the cost is linear in the sequence length times the number of headers.
+Header positions are found with one scan per marker; the labels are then built run by run.
 """
 
 from __future__ import annotations
@@ -33,20 +32,36 @@ def marker_starts(ids: Column, marker: Sequence[int]) -> Column:
 
 def response_labels(ids: Column, user_marker: Sequence[int], assistant_marker: Sequence[int],
                     pad_id: int | None = None, ignore: int = IGNORE_INDEX) -> Column:
-    """Labels equal to ``ids`` inside assistant replies and ``ignore`` elsewhere; null ids give null."""
-    a_len = len(assistant_marker)
-    a_ends = F.transform(marker_starts(ids, assistant_marker), lambda s: s + (a_len - 1))
+    """Labels equal to ``ids`` inside assistant replies and ``ignore`` elsewhere; null ids give null.
+
+    The sequence is cut at the few positions where the state can change (just after an assistant
+    header, at the start of a user header); each run between two cuts is either copied with ``slice``
+    or filled with ``ignore``. Lambda results are not cached by Spark, so the per-run work touches
+    only the short header lists, keeping the whole cost linear in the sequence length.
+    """
+    n = F.size(ids)
+    a_first = F.transform(marker_starts(ids, assistant_marker), lambda s: s + len(assistant_marker))
     u_starts = marker_starts(ids, user_marker)
-
-    def label(x: Column, i: Column) -> Column:
-        last_a = F.array_max(F.filter(a_ends, lambda e: e < i))
-        last_u = F.array_max(F.filter(u_starts, lambda s: s <= i))
-        inside = last_a.isNotNull() & (last_u.isNull() | (last_u < last_a))
-        if pad_id is not None:
-            inside = inside & (x != F.lit(int(pad_id)))
-        return F.when(inside, x).otherwise(F.lit(ignore))
-
-    return F.transform(ids, label)
+    cuts = F.array_sort(F.array_distinct(F.filter(
+        F.concat(F.array(F.lit(0)), a_first, u_starts), lambda b: b < n)))
+    runs = F.transform(cuts, lambda b, j: F.struct(b.alias("start"), F.coalesce(F.get(cuts, j + 1), n).alias("end")))
+
+    def inside(p: Column) -> Column:
+        last_a = F.array_max(F.filter(a_first, lambda a: a <= p))
+        last_u = F.array_max(F.filter(u_starts, lambda u: u <= p))
+        return last_a.isNotNull() & (last_u.isNull() | (last_u < last_a))
+
+    def keep(x: Column) -> Column:
+        if pad_id is None:
+            return x
+        return F.when(x == F.lit(int(pad_id)), F.lit(ignore)).otherwise(x)
+
+    def run_labels(r: Column) -> Column:
+        length = r["end"] - r["start"]
+        return F.when(inside(r["start"]), F.transform(F.slice(ids, r["start"] + 1, length), keep)).otherwise(
+            F.array_repeat(F.lit(ignore), length))
+
+    return F.when(n == 0, F.array().cast("array<int>")).otherwise(F.flatten(F.transform(runs, run_labels)))
 
 
 def count_labelled(labels: Column, ignore: int = IGNORE_INDEX) -> Column:
