@@ -2,9 +2,10 @@
 
 Spark writes a folder of part files; every reader here reads such a folder back as one table.
 
-* CSV: header, quoting so that LF, CR, commas and quotes survive, no whitespace trimming, empty
-  string written as ``""`` and null as an empty field. Spark has no byte-order-mark option, so the
-  mark is written as the first character of the first header name and removed again on reading.
+* CSV: header, quoting wherever LF, CR, commas or quotes occur, no whitespace trimming, empty string
+  written as ``""`` and null as an empty field. Spark has no byte-order-mark option, so the mark is
+  written as the first character of the first header name and removed again on reading. Spark's
+  reader turns a quoted empty field into null, so it is read as a sentinel and mapped back to ''.
 * JSON Lines: one object per row, nulls written as ``null`` (not left out), non-ASCII unescaped.
 """
 
@@ -21,7 +22,6 @@ _CSV_WRITE = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
@@ -30,6 +30,10 @@ _CSV_WRITE = {
     "lineSep": "\n",
 }
 
+# Stands for a quoted empty field while reading; it cannot be confused with a null (an unquoted empty
+# field) and is mapped back to the empty string.
+_EMPTY = "\u0000\u0001empty\u0001\u0000"
+
 _CSV_READ = {
     "header": "true",
     "multiLine": "true",
@@ -37,7 +41,7 @@ _CSV_READ = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
+    "emptyValue": _EMPTY,
     "nullValue": "",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
@@ -69,15 +73,15 @@ def read_csv(spark: SparkSession, paths, schema=None) -> DataFrame:
     """
     reader = spark.read.options(**_CSV_READ)
     if schema is not None:
-        if isinstance(schema, str):
-            reader = reader.schema(schema)
-        else:
-            reader = reader.schema(schema)
         # A given schema names the columns; the header line is then only skipped.
-        return reader.option("enforceSchema", "true").csv(paths)
-    df = reader.csv(paths)
-    renamed = {c: c.lstrip(BOM) for c in df.columns if c.startswith(BOM)}
-    return df.withColumnsRenamed(renamed) if renamed else df
+        df = reader.schema(schema).option("enforceSchema", "true").csv(paths)
+    else:
+        df = reader.csv(paths)
+    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return df.select(*[
+        (F.when(F.col(c) == _EMPTY, F.lit("")).otherwise(F.col(c)) if fields[c] == "string" else F.col(c))
+        .alias(c.lstrip(BOM)) for c in df.columns
+    ])
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
