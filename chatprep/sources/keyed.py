@@ -1,0 +1,61 @@
+"""Keyed tables with upserts.
+
+A keyed table holds one row per key. An upsert merges a batch: a batch row is inserted when its key
+is new and replaces the stored row when it wins under the table's rule (smallest or largest value of
+an order column); otherwise nothing changes. The rule picks one winner from any set of versions, so
+applying a batch twice, or batches in another order, leaves the same table.
+
+Storage is a versioned folder (:mod:`chatprep.sources.versions`): each upsert writes the merged table as
+a new committed version, and readers take the latest. A stop mid-write leaves the previous version
+current. Every upsert rewrites the whole table (copy-on-write), so it suits tables that are merged in
+batches much larger than a row; reading the previous version from disk also cuts the lineage.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatprep.sources.versions import committed_versions, new_version, version_sequence
+
+
+def reduce_by_key(df: DataFrame, keys: Sequence[str], order_col: str, keep: str = "min") -> DataFrame:
+    """One row per key: the row with the smallest (``keep='min'``) or largest ``order_col``.
+
+    A partial aggregate: each map task reduces its own rows before the shuffle, so a hot key costs one
+    row per task. Rows tied on ``order_col`` must be copies of each other.
+    """
+    cols = df.columns
+    rec = F.struct(*[F.col(c) for c in cols])
+    pick = F.min_by if keep == "min" else F.max_by
+    return df.groupBy(*keys).agg(pick(rec, F.col(order_col)).alias("_w")).select(
+        *[F.col(f"_w.{c}").alias(c) for c in cols])
+
+
+class KeyedTable:
+    """A versioned table with one row per ``keys``; see the module docstring."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_col: str, keep: str = "min"):
+        if keep not in ("min", "max"):
+            raise ValueError("keep is 'min' or 'max'")
+        self.spark, self.path, self.keys, self.order_col, self.keep = spark, path.rstrip("/"), list(keys), order_col, keep
+
+    def versions(self) -> list[str]:
+        return committed_versions(self.spark, self.path)
+
+    def read(self) -> DataFrame | None:
+        versions = self.versions()
+        return self.spark.read.parquet(versions[-1]) if versions else None
+
+    def upsert(self, batch: DataFrame) -> str:
+        """Merge ``batch`` and commit the result as the next version; returns its path."""
+        versions = self.versions()
+        current = self.spark.read.parquet(versions[-1]) if versions else None
+        rows = batch if current is None else current.unionByName(batch.select(*current.columns))
+        merged = reduce_by_key(rows, self.keys, self.order_col, self.keep)
+        seq = version_sequence(versions[-1]) + 1 if versions else 1
+        path = new_version(self.path, seq)
+        merged.write.parquet(path)
+        return path

@@ -23,6 +23,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def version_name(sequence: int | None = None) -> str:
     seq = int(time.time() * 1000) if sequence is None else int(sequence)
     return f"{PREFIX}{seq:020d}-{uuid.uuid4().hex[:8]}"

@@ -1,0 +1,36 @@
+"""Keyed-table upserts: order of batches and replays do not change the result."""
+
+from chatprep.session import fresh_dir
+from chatprep.sources.keyed import KeyedTable
+from tests.conftest import rows_of
+
+SCHEMA = "row_id bigint, question string, answer string"
+BATCHES = [
+    [(5, "q1", "late but not first"), (7, "Q1", "case differs"), (9, "q2", "x")],
+    [(2, "q1", "first"), (8, "q2", "smaller id for q2"), (3, " q1", "leading space")],
+    [(11, "q3", "new"), (2, "q1", "first")],
+]
+WANT = sorted([(2, "q1", "first"), (7, "Q1", "case differs"), (8, "q2", "smaller id for q2"),
+               (3, " q1", "leading space"), (11, "q3", "new")], key=repr)
+
+
+def apply(spark, order, replay=False):
+    t = KeyedTable(spark, fresh_dir(spark, "keyed"), ["question"], "row_id", "min")
+    for i in order:
+        t.upsert(spark.createDataFrame(BATCHES[i], SCHEMA))
+        if replay:
+            t.upsert(spark.createDataFrame(BATCHES[i], SCHEMA))
+    return rows_of(t.read().select("row_id", "question", "answer"))
+
+
+def test_any_order_and_replay(spark):
+    assert apply(spark, [0, 1, 2]) == WANT
+    assert apply(spark, [2, 1, 0]) == WANT
+    assert apply(spark, [1, 0, 2], replay=True) == WANT
+
+
+def test_latest_wins(spark):
+    t = KeyedTable(spark, fresh_dir(spark, "keyed-max"), ["k"], "ts", "max")
+    t.upsert(spark.createDataFrame([(1, 10, "a"), (2, 5, "b")], "k int, ts int, v string"))
+    t.upsert(spark.createDataFrame([(1, 7, "old"), (2, 6, "new")], "k int, ts int, v string"))
+    assert rows_of(t.read()) == [(1, 10, "a"), (2, 6, "new")]
