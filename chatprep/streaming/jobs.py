@@ -175,6 +175,20 @@ def early_stop_alerts(spark: SparkSession, source: str, runs: DataFrame, paths:
     return current.filter(F.col("stop_step").isNotNull()).select("run_id", "patience", "stop_step")
 
 
+# --- reply generation: append-only ---------------------------------------------------------------
+
+def reply_generation(spark: SparkSession, source: str, prompts: DataFrame, make_model, spec, paths: StreamPaths,
+                     max_files: int | None = None) -> DataFrame:
+    """Generate replies for requests as they arrive (the prompt table is a static side of the join)
+    and append them to a reply table; the file sink's log keeps a replayed batch from writing twice."""
+    from chatprep.plans.generation import generate_replies
+
+    replies = generate_replies(read_stream(spark, source, max_files), prompts, make_model, spec)
+    run_until_done(replies.writeStream.format("parquet").option("path", paths.table("replies"))
+                   .option("checkpointLocation", paths.checkpoint).outputMode("append"))
+    return spark.read.schema(replies.schema).parquet(paths.table("replies"))
+
+
 # --- queries -----------------------------------------------------------------------------------
 
 
@@ -197,3 +211,14 @@ def stream_best_checkpoint(spark: SparkSession, table_dir: str) -> DataFrame:
 def stream_early_stop_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
     return early_stop_alerts(spark, table_path(table_dir, "train_logs"), read_table(spark, table_dir, "train_runs"),
                              StreamPaths(fresh_dir(spark, "alerts")))
+
+
+def stream_reply_generation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Replies generated for streamed requests with the stand-in model fitted on the prepared pairs."""
+    from chatprep.plans.exports import _sft_splits_from_raw
+    from chatprep.plans.generation import _spec, fit_standin_model
+
+    spec = _spec()
+    model = fit_standin_model(spark, _sft_splits_from_raw(spark, table_dir), spec)
+    return reply_generation(spark, table_path(table_dir, "gen_requests"), read_table(spark, table_dir, "system_prompts"),
+                            model, spec, StreamPaths(fresh_dir(spark, "generation")))
