@@ -23,20 +23,12 @@ from chatprep.plans.qa import QA_PREPARE_EXPLORATORY_SQL, QA_PREPARE_SQL, prepar
 from chatprep.session import fresh_dir
 from chatprep.sources.files import (read_all_splits, read_csv, require_path, write_csv, write_messages_jsonl,
                                     write_prompt_response_jsonl, write_splits)
-from chatprep.sources.tables import read_parquet, table_path
+from chatprep.sources.tables import materialize, read_parquet, table_path
 from chatprep.sources.versions import new_version, resolve
 
 MAX_LEN = 1024
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the checkpoint folder and read it back (a lineage cut that
-    also survives the loss of executors, unlike a cache)."""
-    path = fresh_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def export_qa(spark: SparkSession, input_path: str, csv_path: str, train_path: str, val_path: str,
               system: str, seed: int = 42, val_fraction: float = 0.2) -> DataFrame:
     """The preparation script end to end.

@@ -62,7 +62,7 @@ def box_long(measured: DataFrame) -> DataFrame:
 
 def length_box_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quartiles, whisker ends and outliers of the lengths before and after clipping."""
-    return P.box_summary(box_long(measure_raw(_raw(spark, table_dir))), ["stage", "measure"]).select(
+    return P.box_summary(box_long(measure_raw(_raw(spark, table_dir), written=True)), ["stage", "measure"]).select(
         "stage", "measure", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
 
 

@@ -18,7 +18,8 @@ from chatprep.functions.text import clean, replace_newlines, strip_space, strip_
 from chatprep.operators.profile import IqrClipper
 from chatprep.operators.rows import dedup_first, drop_incomplete, first_ids
 from chatprep.plans.sqltext import clamp, clean as sql_clean, lf, strip, untag, words
-from chatprep.sources.tables import read_table
+from chatprep.sources.tables import materialize, read_parquet, read_table, table_path
+from chatprep.sources.versions import new_version
 
 LENGTHS = ["q_len", "a_len"]
 
@@ -34,20 +35,27 @@ def prepare_qa(df: DataFrame, id_col: str = "row_id", question: str = "question"
     """Pairs fit for training: ``id, question, answer, q_len, a_len`` (lengths clamped, as double)."""
     base = df.select(id_col, question, answer)
     deduped = dedup_first(drop_incomplete(base, [question, answer]), question, id_col)
-    measured = measure_clean(deduped, question, answer)
+    # Written once: the fences and the filter both read the cleaned, measured rows, and the text
+    # cleaning is the expensive part of the job.
+    measured = materialize(df.sparkSession, measure_clean(deduped, question, answer), "qa-measured")
     clipped = IqrClipper(LENGTHS, whisker).fit_transform(measured)
     return clipped.filter(F.col("a_len") > min_answer_words)
 
 
 def measure_raw(df: DataFrame, id_col: str = "row_id", question: str = "question",
-                answer: str = "answer") -> DataFrame:
+                answer: str = "answer", written: bool = False) -> DataFrame:
     """First row per exact raw question (null questions one group) with raw word counts; a null
-    text counts as one word, as ``len(str(None).split())`` does."""
+    text counts as one word, as ``len(str(None).split())`` does.
+
+    With ``written`` the rows are materialized once, for jobs that read them more than once (fit
+    fences, then clamp and filter).
+    """
     deduped = dedup_first(df.select(id_col, question, answer), question, id_col)
-    return deduped.withColumns({
+    measured = deduped.withColumns({
         "q_len": F.coalesce(word_count(question), F.lit(1).cast("bigint")),
         "a_len": F.coalesce(word_count(answer), F.lit(1).cast("bigint")),
     })
+    return materialize(df.sparkSession, measured, "qa-measured-raw") if written else measured
 
 
 def clip_raw(measured: DataFrame, whisker: float = 1.5) -> DataFrame:
@@ -57,7 +65,7 @@ def clip_raw(measured: DataFrame, whisker: float = 1.5) -> DataFrame:
 def prepare_qa_exploratory(df: DataFrame, id_col: str = "row_id", question: str = "question",
                            answer: str = "answer", min_answer_words: float = 3) -> DataFrame:
     """The notebook's cleaning order; lengths are measured before cleaning and not again."""
-    kept = clip_raw(measure_raw(df, id_col, question, answer)).filter(F.col("a_len") > min_answer_words)
+    kept = clip_raw(measure_raw(df, id_col, question, answer, written=True)).filter(F.col("a_len") > min_answer_words)
     return kept.select(
         id_col,
         strip_space(replace_newlines(question, "")).alias(question),
@@ -75,7 +83,9 @@ def row_disposition(df: DataFrame, id_col: str = "row_id", question: str = "ques
     complete = drop_incomplete(df.select(id_col, question, answer), [question, answer])
     firsts = first_ids(complete, question, id_col).select(id_col)
     deduped = complete.join(firsts, id_col, "left_semi")
-    clipped = IqrClipper(LENGTHS).fit_transform(measure_clean(deduped, question, answer))
+    measured = materialize(df.sparkSession, measure_clean(deduped, question, answer).select(id_col, *LENGTHS),
+                           "qa-measured-lengths")
+    clipped = IqrClipper(LENGTHS).fit_transform(measured)
     flags = clipped.select(id_col, (F.col("a_len") > min_answer_words).alias("_kept"))
     reason = (F.when(F.col(question).isNull() | F.col(answer).isNull(), F.lit("null_field"))
               .when(F.col("_kept").isNull(), F.lit("duplicate_question"))
@@ -119,14 +129,29 @@ def cleaning_stage_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return stage_counts(row_disposition(read_table(spark, table_dir, "qa_raw")))
 
 
+def disposition_job(spark: SparkSession, input_path: str, quarantine_path: str) -> DataFrame:
+    """Account for every raw row and write the dropped ones, all columns plus ``reason``, to a new
+    version of the quarantine table. Returns ``row_id, reason`` for every row."""
+    disposition = materialize(spark, row_disposition(read_parquet(spark, input_path)), "qa-disposition")
+    disposition.filter(F.col("reason") != "kept").write.parquet(new_version(quarantine_path))
+    return disposition.select("row_id", "reason")
+
+
+def qa_row_disposition(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Why each raw row is kept or dropped; dropped rows go to a quarantine table."""
+    from chatprep.session import fresh_dir
+
+    return disposition_job(spark, table_path(table_dir, "qa_raw"), fresh_dir(spark, "qa-quarantine"))
+
+
 def iqr_clip_lengths(spark: SparkSession, table_dir: str) -> DataFrame:
     """Raw word counts of the first row per question, clamped into their box-plot fences."""
-    return clip_raw(measure_raw(read_table(spark, table_dir, "qa_raw"))).select("row_id", "q_len", "a_len")
+    return clip_raw(measure_raw(read_table(spark, table_dir, "qa_raw"), written=True)).select("row_id", "q_len", "a_len")
 
 
 def short_answers_listing(spark: SparkSession, table_dir: str) -> DataFrame:
     """Answers whose clamped raw length is below three words, for inspection."""
-    clipped = clip_raw(measure_raw(read_table(spark, table_dir, "qa_raw")))
+    clipped = clip_raw(measure_raw(read_table(spark, table_dir, "qa_raw"), written=True))
     return clipped.filter(F.col("a_len") < 3).select("row_id", "question", "answer", "a_len")
 
 
@@ -190,3 +215,13 @@ UNION ALL SELECT 2, 'complete', (SELECT count(*) FROM qa_raw WHERE question IS N
 UNION ALL SELECT 3, 'deduplicated', (SELECT count(DISTINCT question) FROM qa_raw WHERE answer IS NOT NULL)
 UNION ALL SELECT 4, 'kept', (SELECT count(*) FROM p)
 """
+
+QA_ROW_DISPOSITION_SQL = f"""
+WITH p AS ({QA_PREPARE_SQL}),
+  f AS (SELECT row_id FROM qa_raw WHERE question IS NOT NULL AND answer IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY question ORDER BY row_id) = 1)
+SELECT row_id, CASE WHEN question IS NULL OR answer IS NULL THEN 'null_field'
+                    WHEN row_id NOT IN (SELECT row_id FROM f) THEN 'duplicate_question'
+                    WHEN row_id NOT IN (SELECT row_id FROM p) THEN 'short_answer' ELSE 'kept' END AS reason
+FROM qa_raw
+"""

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from chatprep.operators import profile as P
 from chatprep.operators.rows import head, key_counts, longest_row
-from chatprep.plans.exports import materialize
 from chatprep.plans.profile import box_long
 from chatprep.plans.qa import LENGTHS, clip_raw, measure_raw
-from chatprep.sources.tables import read_table
+from chatprep.sources.tables import materialize, read_table
 
 
 def _section(df: DataFrame, name: str, item) -> DataFrame:

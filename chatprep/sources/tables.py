@@ -9,11 +9,35 @@ def table_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over the cluster's cores when its scan yields fewer partitions than that.
+
+    A small file with one row group is read by one task; the text and tokenizer work that follows is
+    CPU-bound, so a round-robin repartition pays for itself. A large table already has many scan
+    splits and is returned unchanged (the check is made at planning time and reads no data).
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, table_dir: str, name: str, spread_small: bool = True) -> DataFrame:
     """Load the whole table ``<table_dir>/<name>.parquet`` (a file or a folder of part files)."""
-    return spark.read.parquet(table_path(table_dir, name))
+    df = spark.read.parquet(table_path(table_dir, name))
+    return spread(df) if spread_small else df
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Load a whole Parquet table, keeping its schema."""
     return spark.read.parquet(path)
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back: a lineage cut that
+    several outputs can share and that survives the loss of executors, unlike a cache."""
+    from chatprep.session import fresh_dir
+
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -13,6 +13,7 @@ from tests.conftest import assert_same, duck
     (qa.dedup_first_question, qa.DEDUP_FIRST_QUESTION_SQL),
     (qa.drop_incomplete_rows, qa.DROP_INCOMPLETE_ROWS_SQL),
     (qa.cleaning_stage_counts, qa.CLEANING_STAGE_COUNTS_SQL),
+    (qa.qa_row_disposition, qa.QA_ROW_DISPOSITION_SQL),
 ])
 def test_matches_sql(spark, sf_small, query, sql):
     assert_same(query(spark, sf_small), duck(sf_small), sql)
@@ -53,3 +54,15 @@ def test_disposition_covers_input(spark):
     assert disp[7] == "short_answer" and disp[12] == "short_answer"
     kept = sorted(k for k, v in disp.items() if v == "kept")
     assert kept == [1, 3, 6, 8, 9, 10, 11, 13]
+
+
+def test_quarantine_written(spark, sf_tiny):
+    from chatprep.session import fresh_dir
+    from chatprep.sources.versions import latest_version
+
+    q = fresh_dir(spark, "quarantine-test")
+    disp = qa.disposition_job(spark, f"{sf_tiny}/qa_raw.parquet", q).collect()
+    dropped = spark.read.parquet(latest_version(spark, q)).collect()
+    assert sorted(r.row_id for r in dropped) == sorted(r.row_id for r in disp if r.reason != "kept")
+    assert len(disp) == spark.read.parquet(f"{sf_tiny}/qa_raw.parquet").count()
+    assert {"question", "answer", "crawled_at", "reason"} <= set(dropped[0].asDict())
