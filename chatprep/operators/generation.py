@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from chatprep.functions.chat import extract_reply_last
 from chatprep.operators.tokens import TokenizerSpec, _load_tokenizer
+from chatprep.session import ship_package
 
 
 def bigram_counts(df: DataFrame, ids_col: str = "input_ids", top_k: int = 32) -> DataFrame:
@@ -119,6 +120,7 @@ def batch_generate(df: DataFrame, make_model: Callable, spec: TokenizerSpec, key
     ``(seed, key)``, so replies do not depend on partitioning or batch size. Returns ``key, decoded_text,
     n_new_tokens, reply``; a null prompt gives nulls.
     """
+    ship_package(df.sparkSession)
     cols = [key_col, prompt_col, "max_new_tokens", "temperature", "top_p"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,6 +150,8 @@ def evaluate_loss(df: DataFrame, make_scorer: Callable, ids_col: str = "input_id
     """Mean token loss of a held-out table: ``sum(nll) / sum(tokens)`` over all examples, which does not
     depend on batching. Returns ``n_examples, n_tokens, eval_loss, perplexity``."""
 
+    ship_package(df.sparkSession)
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = make_scorer()
         for pdf in batches:

@@ -23,7 +23,7 @@ from chatprep.plans.qa import QA_PREPARE_EXPLORATORY_SQL, QA_PREPARE_SQL, prepar
 from chatprep.session import fresh_dir
 from chatprep.sources.files import (read_all_splits, read_csv, require_path, write_csv, write_messages_jsonl,
                                     write_prompt_response_jsonl, write_splits)
-from chatprep.sources.tables import materialize, read_parquet, table_path
+from chatprep.sources.tables import materialize, read_parquet, spread, table_path
 from chatprep.sources.versions import new_version, resolve
 
 MAX_LEN = 1024
@@ -87,7 +87,9 @@ def sft_packed(splits: DataFrame, spec: TokenizerSpec, max_len: int = MAX_LEN) -
     """Tokenize the rendered texts, cut at ``max_len`` and pack each split best fit decreasing.
     Returns ``split, input_ids, example_lengths, n_tokens``."""
     keyed = splits.withColumn("example_id", example_key("question", "answer", "text"))
-    tokens = tokenize(keyed, "text", spec, max_len)
+    # Tokenized once and written: packing reads its input twice (split sizes, then the packs).
+    tokens = materialize(splits.sparkSession, tokenize(keyed, "text", spec, max_len)
+                         .select("split", "example_id", "input_ids"), "sft-tokens")
     return pack_best_fit(tokens, max_len, lengths=True).select("split", "input_ids", "example_lengths", "n_tokens")
 
 
@@ -108,7 +110,7 @@ def sft_masked(splits: DataFrame, spec: TokenizerSpec, system: str | None, max_l
     assistant = encode_locally(spec, template.header("assistant"))
     ids = F.slice(tokenize_segments(chat_segments(F.lit(system), F.col("question"), F.col("answer"), template), spec),
                   1, max_len)
-    out = splits.withColumn("input_ids", ids)
+    out = spread(splits).withColumn("input_ids", ids)
     labels = response_labels(F.col("input_ids"), user, assistant)
     return out.select(
         "question", "answer", "split", "input_ids",

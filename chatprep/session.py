@@ -33,6 +33,29 @@ def build_session(master: str | None = None, app_name: str = "chatprep", conf: d
     return builder.getOrCreate()
 
 
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs, ``mapInPandas``).
+
+    A package installed on every node needs nothing; otherwise it is zipped once per process and
+    added with ``addPyFile``, which Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="chatprep-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "chatprep"), "zip", os.path.dirname(package_dir),
+                                  os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job outputs.
 

@@ -28,9 +28,10 @@ def read_table(spark: SparkSession, table_dir: str, name: str, spread_small: boo
     return spread(df) if spread_small else df
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Load a whole Parquet table, keeping its schema."""
-    return spark.read.parquet(path)
+def read_parquet(spark: SparkSession, path: str, spread_small: bool = True) -> DataFrame:
+    """Load a whole Parquet table, keeping its schema (spread over the cores if it is one split)."""
+    df = spark.read.parquet(path)
+    return spread(df) if spread_small else df
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
