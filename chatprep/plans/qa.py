@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chatprep.functions.text import clean, replace_newlines, strip_space, strip_tags, word_count
 from chatprep.operators.profile import IqrClipper
 from chatprep.operators.rows import dedup_first, drop_incomplete, first_ids
-from chatprep.plans.sqltext import clamp, clean as sql_clean, lf, strip, untag, words
+from chatprep.plans.sqltext import WS as WS_CLASS_SQL, clamp, clean as sql_clean, lf, strip, untag, words
 from chatprep.sources.tables import materialize, read_parquet, read_table, table_path
 from chatprep.sources.versions import new_version
 
@@ -225,3 +225,59 @@ SELECT row_id, CASE WHEN question IS NULL OR answer IS NULL THEN 'null_field'
                     WHEN row_id NOT IN (SELECT row_id FROM p) THEN 'short_answer' ELSE 'kept' END AS reason
 FROM qa_raw
 """
+
+
+# --- per-source and per-label reports -----------------------------------------------------------
+
+
+def source_summary(disposition: DataFrame, source: str = "source") -> DataFrame:
+    """Per source (null sources one group): rows and how many are kept or dropped for each reason."""
+    r = F.col("reason")
+    return disposition.groupBy(source).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(r == "kept").alias("kept"),
+        F.count_if(r == "null_field").alias("null_field"),
+        F.count_if(r == "duplicate_question").alias("duplicate_question"),
+        F.count_if(r == "short_answer").alias("short_answer"),
+    ).withColumn("kept_share", F.col("kept") / F.col("n_rows"))
+
+
+def source_disposition_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which scraping sources yield pairs fit for training, and why their other rows are dropped."""
+    return source_summary(row_disposition(read_table(spark, table_dir, "qa_raw")))
+
+
+def label_variants(df: DataFrame, col: str) -> DataFrame:
+    """Labels that are equal after case folding, trimming and collapsing inner whitespace, but are
+    spelled in more than one way: ``normalized, <col>, n_rows, n_variants``."""
+    from chatprep.functions.text import WS_CLASS
+
+    norm = F.lower(F.regexp_replace(strip_space(col), f"[{WS_CLASS}]+", " "))
+    counted = (df.filter(F.col(col).isNotNull()).groupBy(norm.alias("normalized"), F.col(col))
+               .agg(F.count(F.lit(1)).alias("n_rows")))
+    variants = counted.groupBy("normalized").agg(F.count(F.lit(1)).alias("n_variants")).filter(
+        F.col("n_variants") > 1)
+    return counted.join(variants, "normalized").select("normalized", col, "n_rows", "n_variants")
+
+
+def topic_label_variants(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Topic labels that differ only in case or spacing, with their row counts."""
+    return label_variants(read_table(spark, table_dir, "qa_raw"), "topic")
+
+
+SOURCE_DISPOSITION_SUMMARY_SQL = f"""
+WITH d AS ({QA_ROW_DISPOSITION_SQL}), j AS (SELECT q.source, d.reason FROM qa_raw q JOIN d USING (row_id))
+SELECT source, count(*) AS n_rows, count(*) FILTER (WHERE reason = 'kept') AS kept,
+       count(*) FILTER (WHERE reason = 'null_field') AS null_field,
+       count(*) FILTER (WHERE reason = 'duplicate_question') AS duplicate_question,
+       count(*) FILTER (WHERE reason = 'short_answer') AS short_answer,
+       count(*) FILTER (WHERE reason = 'kept') / count(*) AS kept_share
+FROM j GROUP BY source
+"""
+
+TOPIC_LABEL_VARIANTS_SQL = f"""
+WITH c AS (SELECT lower(regexp_replace({strip('topic')}, '[{WS_CLASS_SQL}]+', ' ', 'g')) AS normalized, topic,
+                  count(*) AS n_rows FROM qa_raw WHERE topic IS NOT NULL GROUP BY ALL),
+  v AS (SELECT normalized, count(*) AS n_variants FROM c GROUP BY normalized HAVING count(*) > 1)
+SELECT normalized, topic, n_rows, n_variants FROM c JOIN v USING (normalized)
+"""

@@ -14,6 +14,8 @@ from tests.conftest import assert_same, duck
     (qa.drop_incomplete_rows, qa.DROP_INCOMPLETE_ROWS_SQL),
     (qa.cleaning_stage_counts, qa.CLEANING_STAGE_COUNTS_SQL),
     (qa.qa_row_disposition, qa.QA_ROW_DISPOSITION_SQL),
+    (qa.source_disposition_summary, qa.SOURCE_DISPOSITION_SUMMARY_SQL),
+    (qa.topic_label_variants, qa.TOPIC_LABEL_VARIANTS_SQL),
 ])
 def test_matches_sql(spark, sf_small, query, sql):
     assert_same(query(spark, sf_small), duck(sf_small), sql)
