@@ -77,6 +77,11 @@ def render_chat(turns: list[tuple[str, object]], template: ChatTemplate = DEFAUL
     return F.concat(*parts)
 
 
+def render_prompt(system, user, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
+    """System and user turns followed by an open assistant header: the prompt for sampling a reply."""
+    return render_chat([("system", system), ("user", user)], template, generation_prompt=True)
+
+
 def render_messages(messages, template: ChatTemplate = DEFAULT_TEMPLATE, generation_prompt: bool = False) -> Column:
     """Render an ``array<struct<role, content>>`` column of any length; a null content gives null."""
     body = F.aggregate(
@@ -107,3 +112,13 @@ def extract_reply_second(c, marker: str = "assistant") -> Column:
 def marker_count(c, marker: str = "assistant") -> Column:
     """Non-overlapping, case-sensitive occurrences of ``marker``."""
     return (F.size(F.split(_col(c), _quote_regex(marker), -1)) - 1).cast("int")
+
+
+def extract_reply(c, marker: str = "assistant", mode: str = "last") -> Column:
+    """``mode='last'``: trimmed text after the last marker (all text without one);
+    ``mode='second'``: the untrimmed piece between the first and second marker (null without one)."""
+    if mode == "last":
+        return extract_reply_last(c, marker)
+    if mode == "second":
+        return extract_reply_second(c, marker)
+    raise ValueError("mode is 'last' or 'second'")

@@ -81,19 +81,18 @@ def patience_counters(evals: DataFrame) -> DataFrame:
 
     An evaluation improves when it is not NaN and is strictly below every earlier non-NaN one (the
     first such evaluation always improves). ``since_best`` is 0 on an improvement and otherwise counts
-    the evaluations since the last one. Windows are per run; a run's evaluations are few.
+    the evaluations since the last one (or since the start). Running aggregates over one (run, step)
+    ordering compute both, so the rows are shuffled and sorted once.
     """
     by_step = Window.partitionBy("run_id").orderBy("step")
     earlier = by_step.rowsBetween(Window.unboundedPreceding, -1)
+    upto = by_step.rowsBetween(Window.unboundedPreceding, 0)
     x = F.col("eval_loss")
     prev_best = F.min(F.when(~F.isnan(x), x)).over(earlier)
-    improved = (~F.isnan(x)) & (prev_best.isNull() | (x < prev_best))
-    out = evals.withColumn("improved", improved)
-    out = out.withColumn("_streak", F.sum(F.col("improved").cast("int")).over(
-        by_step.rowsBetween(Window.unboundedPreceding, 0)))
-    streak = Window.partitionBy("run_id", "_streak").orderBy("step")
-    since = F.row_number().over(streak) - F.when(F.col("_streak") > 0, F.lit(1)).otherwise(F.lit(0))
-    return out.withColumn("since_best", since.cast("int")).drop("_streak")
+    out = evals.withColumn("improved", (~F.isnan(x)) & (prev_best.isNull() | (x < prev_best)))
+    out = out.withColumn("_n", F.row_number().over(by_step))
+    last = F.max(F.when(F.col("improved"), F.col("_n"))).over(upto)
+    return out.withColumn("since_best", (F.col("_n") - F.coalesce(last, F.lit(0))).cast("int")).drop("_n")
 
 
 def early_stop(evals: DataFrame, patience=3) -> DataFrame:

@@ -118,6 +118,21 @@ def sft_masked(splits: DataFrame, spec: TokenizerSpec, system: str | None, max_l
         labels.alias("labels")).withColumn("n_label_tokens", count_labelled(F.col("labels")))
 
 
+def build_sft_dataset(spark: SparkSession, csv_path: str, out_path: str, system: str | None,
+                      spec: TokenizerSpec | None = None, packing: bool = True, responses_only: bool = False,
+                      max_len: int = MAX_LEN, seed: int = 42) -> DataFrame:
+    """Trainer input from the clean CSV: render, split 75/15/10 and save the splits, then either pack
+    the tokenized examples (``packing``) or tokenize with reply-only labels (``responses_only``)."""
+    spec = spec or chat_tokenizer(DEFAULT_TEMPLATE.specials)
+    splits = sft_splits(spark, csv_path, out_path, system, seed)
+    if responses_only:
+        return sft_masked(splits, spec, system, max_len)
+    if packing:
+        return sft_packed(splits, spec, max_len)
+    keyed = splits.withColumn("example_id", example_key("question", "answer", "text"))
+    return tokenize(keyed, "text", spec, max_len)
+
+
 # --- queries -----------------------------------------------------------------------------------
 
 

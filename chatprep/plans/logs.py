@@ -41,25 +41,40 @@ def early_stop_step(spark: SparkSession, table_dir: str, patience: int = 3) -> D
 
 def summarize_runs(runs: DataFrame, logs: DataFrame) -> DataFrame:
     """One row per run: settings joined with counted points, last step and loss, best checkpoint and
-    the early-stop step under the run's own patience (null without early stopping)."""
-    latest = L.latest_records(logs)
-    per_run = latest.groupBy("run_id").agg(
+    the early-stop step under the run's own patience (null without early stopping).
+
+    The latest record versions are computed once (one shuffle by run, step and kind). One window pass
+    per run, ordered by step, walks the evaluations among all current records, and a single aggregate
+    on the same partitioning produces every per-run figure: two shuffles of the logs in all.
+    """
+    from pyspark.sql import Window
+
+    latest = L.latest_records(logs, ["loss", "eval_loss", "logged_at"])
+    patience = runs.select("run_id", F.col("early_stopping_patience").alias("_p"))
+    is_eval = F.col("kind") == "eval"
+    x = F.col("eval_loss")
+    w = Window.partitionBy("run_id").orderBy("step", "kind")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    prev_best = F.min(F.when(is_eval & ~F.isnan(x), x)).over(earlier)
+    walked = (latest.withColumn("_improved", is_eval & ~F.isnan(x) & (prev_best.isNull() | (x < prev_best)))
+              .withColumn("_n", F.sum(is_eval.cast("int")).over(upto)))
+    walked = walked.withColumn("_since", F.when(is_eval, F.col("_n") - F.coalesce(
+        F.max(F.when(F.col("_improved"), F.col("_n"))).over(upto), F.lit(0))))
+    per_run = walked.join(patience, "run_id", "left").groupBy("run_id").agg(
         F.count_if(F.col("kind") == "train").alias("n_train"),
-        F.count_if(F.col("kind") == "eval").alias("n_eval"),
+        F.count_if(is_eval).alias("n_eval"),
         F.max("step").alias("last_step"),
         F.max(F.when(F.col("kind") == "train", F.struct("step", "loss"))).alias("_last"),
+        F.min(F.when(is_eval & ~F.isnan(x), F.struct(x.alias("l"), F.col("step").alias("s")))).alias("_b"),
+        F.min(F.when(F.col("_since") >= F.col("_p"), F.col("step"))).alias("stop_step"),
     )
-    evals = L.eval_curve(latest)
-    best = L.best_checkpoint(evals)
-    patience = runs.select("run_id", F.col("early_stopping_patience").alias("_p"))
-    stops = L.early_stop(evals.join(patience.filter(F.col("_p").isNotNull()), "run_id"), F.col("_p"))
-    return (runs.select("run_id", "base_model", "status")
-            .join(per_run, "run_id", "left").join(best, "run_id", "left").join(stops, "run_id", "left")
+    return (runs.select("run_id", "base_model", "status").join(per_run, "run_id", "left")
             .select("run_id", "base_model", "status",
                     F.coalesce(F.col("n_train"), F.lit(0)).cast("bigint").alias("n_train"),
                     F.coalesce(F.col("n_eval"), F.lit(0)).cast("bigint").alias("n_eval"),
-                    "last_step", F.col("_last.loss").alias("last_loss"), "best_step", "best_eval_loss",
-                    "stop_step"))
+                    "last_step", F.col("_last.loss").alias("last_loss"), F.col("_b.s").alias("best_step"),
+                    F.col("_b.l").alias("best_eval_loss"), "stop_step"))
 
 
 def run_summary(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -140,3 +155,9 @@ RUN_SUMMARY_SQL = f"""WITH {_LATEST}, {_BEST},
 SELECT t.run_id, t.base_model, t.status, coalesce(n_train, 0) AS n_train, coalesce(n_eval, 0) AS n_eval, last_step,
        last_loss, best_step, best_eval_loss, stop_step
 FROM train_runs t LEFT JOIN a USING (run_id) LEFT JOIN b USING (run_id) LEFT JOIN s USING (run_id)"""
+
+STREAM_EARLY_STOP_ALERTS_SQL = f"""
+SELECT run_id, CAST(p AS INTEGER) AS patience, stop_step FROM (
+  SELECT s.run_id, t.early_stopping_patience AS p, s.stop_step
+  FROM ({RUN_SUMMARY_SQL}) s JOIN train_runs t USING (run_id)) WHERE stop_step IS NOT NULL
+"""

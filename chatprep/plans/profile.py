@@ -40,12 +40,12 @@ def length_describe(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def length_histogram(spark: SparkSession, table_dir: str) -> DataFrame:
     """Thirty equal-width bins of each measured length."""
-    return P.histogram(measure_raw(_raw(spark, table_dir)), LENGTHS, 30)
+    return P.histogram(measure_raw(_raw(spark, table_dir), written=True, texts=False), LENGTHS, 30)
 
 
 def length_density(spark: SparkSession, table_dir: str) -> DataFrame:
     """Gaussian kernel density of each measured length on 200 points."""
-    return P.density(measure_raw(_raw(spark, table_dir)), LENGTHS, 200, 30)
+    return P.density(measure_raw(_raw(spark, table_dir), written=True, texts=False), LENGTHS, 200, 30)
 
 
 def box_long(measured: DataFrame) -> DataFrame:
@@ -62,13 +62,14 @@ def box_long(measured: DataFrame) -> DataFrame:
 
 def length_box_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quartiles, whisker ends and outliers of the lengths before and after clipping."""
-    return P.box_summary(box_long(measure_raw(_raw(spark, table_dir), written=True)), ["stage", "measure"]).select(
+    return P.box_summary(box_long(measure_raw(_raw(spark, table_dir), written=True, texts=False)),
+                         ["stage", "measure"]).select(
         "stage", "measure", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
 
 
 def longest_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     """The row with the longest question and the row with the longest answer (smallest id on ties)."""
-    m = measure_raw(_raw(spark, table_dir))
+    m = measure_raw(_raw(spark, table_dir), written=True)
     cols = ["row_id", "question", "answer", "q_len", "a_len"]
     return (longest_row(m, "q_len", "row_id").select(F.lit("q_len").alias("measure"), *cols)
             .unionByName(longest_row(m, "a_len", "row_id").select(F.lit("a_len").alias("measure"), *cols)))

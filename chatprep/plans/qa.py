@@ -43,18 +43,20 @@ def prepare_qa(df: DataFrame, id_col: str = "row_id", question: str = "question"
 
 
 def measure_raw(df: DataFrame, id_col: str = "row_id", question: str = "question",
-                answer: str = "answer", written: bool = False) -> DataFrame:
+                answer: str = "answer", written: bool = False, texts: bool = True) -> DataFrame:
     """First row per exact raw question (null questions one group) with raw word counts; a null
     text counts as one word, as ``len(str(None).split())`` does.
 
     With ``written`` the rows are materialized once, for jobs that read them more than once (fit
-    fences, then clamp and filter).
+    fences, then clamp and filter); without ``texts`` only the id and the two lengths are kept.
     """
     deduped = dedup_first(df.select(id_col, question, answer), question, id_col)
     measured = deduped.withColumns({
         "q_len": F.coalesce(word_count(question), F.lit(1).cast("bigint")),
         "a_len": F.coalesce(word_count(answer), F.lit(1).cast("bigint")),
     })
+    if not texts:
+        measured = measured.select(id_col, *LENGTHS)
     return materialize(df.sparkSession, measured, "qa-measured-raw") if written else measured
 
 
@@ -146,7 +148,7 @@ def qa_row_disposition(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def iqr_clip_lengths(spark: SparkSession, table_dir: str) -> DataFrame:
     """Raw word counts of the first row per question, clamped into their box-plot fences."""
-    return clip_raw(measure_raw(read_table(spark, table_dir, "qa_raw"), written=True)).select("row_id", "q_len", "a_len")
+    return clip_raw(measure_raw(read_table(spark, table_dir, "qa_raw"), written=True, texts=False))
 
 
 def short_answers_listing(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -9,17 +9,22 @@ def table_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
+SPREAD_MIN_BYTES = 256 * 1024
+
+
+def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     """Spread a table over the cluster's cores when its scan yields fewer partitions than that.
 
-    A small file with one row group is read by one task; the text and tokenizer work that follows is
-    CPU-bound, so a round-robin repartition pays for itself. A large table already has many scan
-    splits and is returned unchanged (the check is made at planning time and reads no data).
+    A file with one row group is read by one task; the text and tokenizer work that follows is
+    CPU-bound, so a round-robin repartition pays for itself. Lookup tables below ``min_bytes`` (by the
+    optimizer's size estimate) and large tables, which already have many scan splits, are returned
+    unchanged. The check is made at planning time and reads no data.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(target) if size >= min_bytes else df
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str, spread_small: bool = True) -> DataFrame:

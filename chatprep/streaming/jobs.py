@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from chatprep.functions.chat import extract_reply_last
 from chatprep.functions.text import clean, word_count
 from chatprep.operators import logs as L
+from chatprep.plans.sqltext import clean as _sql_clean, words as _sql_words
 from chatprep.session import fresh_dir
 from chatprep.sources.keyed import KeyedTable, reduce_by_key
 from chatprep.sources.tables import read_table, table_path
@@ -222,3 +223,13 @@ def stream_reply_generation(spark: SparkSession, table_dir: str) -> DataFrame:
     model = fit_standin_model(spark, _sft_splits_from_raw(spark, table_dir), spec)
     return reply_generation(spark, table_path(table_dir, "gen_requests"), read_table(spark, table_dir, "system_prompts"),
                             model, spec, StreamPaths(fresh_dir(spark, "generation")))
+
+
+# --- reference SQL (final results once the whole input has arrived) -------------------------------
+
+STREAM_QA_CLEAN_INGEST_SQL = f"""
+WITH d AS (SELECT row_id, question, answer FROM qa_raw WHERE question IS NOT NULL AND answer IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY question ORDER BY row_id) = 1),
+  c AS (SELECT row_id, {_sql_clean('question')} AS question, {_sql_clean('answer')} AS answer FROM d)
+SELECT row_id, question, answer, {_sql_words('question')} AS q_words, {_sql_words('answer')} AS a_words FROM c
+"""
