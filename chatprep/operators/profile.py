@@ -33,13 +33,22 @@ def shape(df: DataFrame) -> DataFrame:
         "n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns"))
 
 
+# Spark type names that differ from the SQL type names a profile reports.
+SQL_TYPE_NAMES = {"timestamp_ntz": "timestamp"}
+
+
+def sql_type_name(data_type) -> str:
+    name = data_type.simpleString()
+    return SQL_TYPE_NAMES.get(name, name)
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Position (1-based), name, SQL type name and non-null count of every column, in one pass."""
     cols = df.columns
     counts = df.agg(*[F.count(F.col(c)).alias(f"c{i}") for i, c in enumerate(cols)])
     rows = [
         F.struct(F.lit(i + 1).cast("int").alias("position"), F.lit(c).alias("column_name"),
-                 F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
+                 F.lit(sql_type_name(df.schema[c].dataType)).alias("data_type"),
                  F.col(f"c{i}").cast("bigint").alias("non_null"))
         for i, c in enumerate(cols)
     ]

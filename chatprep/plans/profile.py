@@ -238,7 +238,7 @@ UNION ALL SELECT 3, 'answer', 'string', count(answer) FROM qa_raw
 UNION ALL SELECT 4, 'source', 'string', count(source) FROM qa_raw
 UNION ALL SELECT 5, 'topic', 'string', count(topic) FROM qa_raw
 UNION ALL SELECT 6, 'lang', 'string', count(lang) FROM qa_raw
-UNION ALL SELECT 7, 'crawled_at', 'timestamp_ntz', count(crawled_at) FROM qa_raw
+UNION ALL SELECT 7, 'crawled_at', 'timestamp', count(crawled_at) FROM qa_raw
 """
 
 

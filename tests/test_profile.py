@@ -32,7 +32,7 @@ def test_matches_sql(spark, sf_small, query, sql):
 def test_column_profile(spark, sf_small):
     got = pr.column_profile(spark, sf_small).orderBy("position").collect()
     assert [r.column_name for r in got] == ["row_id", "question", "answer", "source", "topic", "lang", "crawled_at"]
-    assert got[0].data_type == "bigint" and got[1].data_type == "string"
+    assert got[0].data_type == "bigint" and got[1].data_type == "string" and got[6].data_type == "timestamp"
     assert got[0].non_null == 1000
 
 
