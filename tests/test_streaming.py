@@ -61,8 +61,15 @@ def test_best_checkpoint(spark, sf_small):
 
 def test_early_stop_alerts(spark, sf_small):
     runs = spark.read.parquet(f"{sf_small}/train_runs.parquet")
-    got = run_twice(spark, f"{sf_small}/train_logs.parquet", "logged_at",
-                    lambda src, p: S.early_stop_alerts(spark, src, runs, p, 2))
+    seen = []
+
+    def job(src, p):
+        seen.append(p)
+        return S.early_stop_alerts(spark, src, runs, p, 2)
+
+    got = run_twice(spark, f"{sf_small}/train_logs.parquet", "logged_at", job)
+    alerts = [r.run_id for r in spark.read.parquet(seen[-1].table("alerts_log")).collect()]
+    assert len(alerts) == len(set(alerts))
     want = (logs.run_summary(spark, sf_small).filter(F.col("stop_step").isNotNull())
             .join(runs.select("run_id", F.col("early_stopping_patience").alias("patience")), "run_id")
             .select("run_id", "patience", "stop_step"))
