@@ -68,3 +68,15 @@ def test_quarantine_written(spark, sf_tiny):
     assert sorted(r.row_id for r in dropped) == sorted(r.row_id for r in disp if r.reason != "kept")
     assert len(disp) == spark.read.parquet(f"{sf_tiny}/qa_raw.parquet").count()
     assert {"question", "answer", "crawled_at", "reason"} <= set(dropped[0].asDict())
+
+
+def test_duplicate_rows_with_a_hot_key(spark):
+    from chatprep.operators.rows import duplicate_rows
+
+    rows = [(i, "hot" if i % 3 == 0 else (None if i % 7 == 0 else f"q{i % 50}")) for i in range(3000)]
+    df = spark.createDataFrame(rows, "row_id long, question string").repartition(6)
+    got = {r.row_id: r.copies for r in duplicate_rows(df, "question").collect()}
+    from collections import Counter
+
+    c = Counter(q for _, q in rows)
+    assert got == {i: c[q] for i, q in rows if c[q] > 1}
