@@ -105,3 +105,23 @@ SELECT split, CAST(g // 1024 AS INTEGER) AS pack_index, list(id ORDER BY g) AS i
        CAST(count(*) AS INTEGER) AS n_tokens
 FROM o GROUP BY split, g // 1024
 """
+
+
+def packing_summary(examples: DataFrame, packs: DataFrame, max_len: int = MAX_LEN) -> DataFrame:
+    """Per split: examples, packs, tokens kept after the cut, the fill of packed sequences and of one
+    padded sequence per example, and how many sequences packing saves."""
+    ex = (examples.filter(F.col("input_ids").isNotNull() & (F.size("input_ids") > 0))
+          .groupBy("split").agg(F.count(F.lit(1)).alias("n_examples"),
+                                F.sum(F.least(F.size("input_ids"), F.lit(max_len))).alias("n_tokens")))
+    pk = packs.groupBy("split").agg(F.count(F.lit(1)).alias("n_packs"))
+    return ex.join(pk, "split").select(
+        "split", F.col("n_examples").cast("bigint"), F.col("n_packs").cast("bigint"), F.col("n_tokens").cast("bigint"),
+        (F.col("n_tokens") / (F.col("n_packs") * max_len)).alias("pack_fill"),
+        (F.col("n_tokens") / (F.col("n_examples") * max_len)).alias("padded_fill"),
+        (F.col("n_examples") - F.col("n_packs")).cast("bigint").alias("sequences_saved"))
+
+
+def packing_efficiency(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How much best-fit packing at 1,024 ids saves over padding every example to its own sequence."""
+    ex = _examples(spark, table_dir)
+    return packing_summary(ex, pack_best_fit(ex, MAX_LEN), MAX_LEN)

@@ -121,3 +121,13 @@ def test_detokenize(spark, sf_tiny):
             assert got[r.example_id] is None
         else:
             assert got[r.example_id] == tok.decode([x for x in r.input_ids if x < 50000], skip_special_tokens=True)
+
+
+def test_packing_efficiency(spark, sf_small):
+    rows = {r.split: r for r in tk.packing_efficiency(spark, sf_small).collect()}
+    raw = spark.read.parquet(f"{sf_small}/token_examples.parquet").collect()
+    for split, r in rows.items():
+        lens = [min(len(x.input_ids), 1024) for x in raw if x.split == split and x.input_ids]
+        bins = best_fit_decreasing(lens, list(range(len(lens))), 1024)
+        assert (r.n_examples, r.n_packs, r.n_tokens) == (len(lens), len(bins), sum(lens))
+        assert r.pack_fill >= r.padded_fill and r.sequences_saved == len(lens) - len(bins)
