@@ -283,3 +283,27 @@ WITH c AS (SELECT lower(regexp_replace({strip('topic')}, '[{WS_CLASS_SQL}]+', '
   v AS (SELECT normalized, count(*) AS n_variants FROM c GROUP BY normalized HAVING count(*) > 1)
 SELECT normalized, topic, n_rows, n_variants FROM c JOIN v USING (normalized)
 """
+
+
+def late_rows(df: DataFrame, id_col: str = "row_id", time_col: str = "crawled_at",
+              rows_per_block: int = 1_000_000) -> DataFrame:
+    """Rows ingested late: their ``time_col`` is older than that of some row with a smaller id.
+    Returns ``id, time, newest_earlier`` (the latest time among rows ingested before)."""
+    from chatprep.operators.tokens import prefix_before
+
+    rows = df.select(id_col, time_col, F.lit(0).alias("_all"))
+    walked = prefix_before(rows, "_all", id_col, time_col, "newest_earlier", "max", rows_per_block)
+    return walked.filter(F.col(time_col) < F.col("newest_earlier")).select(id_col, time_col, "newest_earlier")
+
+
+def late_ingest_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Pairs crawled before some pair that was ingested earlier, which incremental merges must expect."""
+    return late_rows(read_table(spark, table_dir, "qa_raw"))
+
+
+LATE_INGEST_ROWS_SQL = """
+SELECT row_id, crawled_at, newest_earlier FROM (
+  SELECT row_id, crawled_at,
+         max(crawled_at) OVER (ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_earlier
+  FROM qa_raw) WHERE crawled_at < newest_earlier
+"""

@@ -16,6 +16,7 @@ from tests.conftest import assert_same, duck
     (qa.qa_row_disposition, qa.QA_ROW_DISPOSITION_SQL),
     (qa.source_disposition_summary, qa.SOURCE_DISPOSITION_SUMMARY_SQL),
     (qa.topic_label_variants, qa.TOPIC_LABEL_VARIANTS_SQL),
+    (qa.late_ingest_rows, qa.LATE_INGEST_ROWS_SQL),
 ])
 def test_matches_sql(spark, sf_small, query, sql):
     assert_same(query(spark, sf_small), duck(sf_small), sql)
@@ -80,3 +81,18 @@ def test_duplicate_rows_with_a_hot_key(spark):
 
     c = Counter(q for _, q in rows)
     assert got == {i: c[q] for i, q in rows if c[q] > 1}
+
+
+def test_late_rows_across_blocks(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = [(i, rng.randint(0, 10_000)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "row_id long, t long").withColumnRenamed("t", "crawled_at")
+    got = {r.row_id: r.newest_earlier for r in qa.late_rows(df, rows_per_block=150).collect()}
+    want, best = {}, None
+    for i, t in rows:
+        if best is not None and t < best:
+            want[i] = best
+        best = t if best is None else max(best, t)
+    assert got == want

@@ -131,3 +131,21 @@ def test_packing_efficiency(spark, sf_small):
         bins = best_fit_decreasing(lens, list(range(len(lens))), 1024)
         assert (r.n_examples, r.n_packs, r.n_tokens) == (len(lens), len(bins), sum(lens))
         assert r.pack_fill >= r.padded_fill and r.sequences_saved == len(lens) - len(bins)
+
+
+def test_pack_concat_across_blocks(spark):
+    import random
+
+    from chatprep.operators.tokens import pack_concat
+
+    rng = random.Random(11)
+    rows = [(i * 7 + rng.randint(0, 6), rng.choice(["train", "val"]), [rng.randint(0, 99) for _ in range(rng.randint(0, 300))])
+            for i in range(400)] + [(10_000, "train", None)]
+    df = spark.createDataFrame(rows, "example_id long, split string, input_ids array<int>")
+    got = {(r.split, r.pack_index): list(r.input_ids) for r in pack_concat(df, 100, rows_per_block=37).collect()}
+    want = {}
+    for split in ("train", "val"):
+        flat = [t for _, s, ids in sorted(rows) if s == split and ids is not None for t in ids]
+        for k in range(0, len(flat), 100):
+            want[(split, k // 100)] = flat[k:k + 100]
+    assert got == want
