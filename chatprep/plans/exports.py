@@ -49,6 +49,15 @@ def export_qa(spark: SparkSession, input_path: str, csv_path: str, train_path: s
     return table
 
 
+def export_qa_csv(spark: SparkSession, input_path: str, csv_path: str) -> None:
+    """Only the clean CSV of :func:`export_qa` (prepared pairs, header question,answer, byte-order
+    mark), for pipelines that need nothing else from the export."""
+    require_path(input_path, "input")
+    require_path(csv_path, "CSV output")
+    prepared = prepare_qa(read_parquet(spark, input_path))
+    write_csv(prepared.select("question", "answer"), new_version(csv_path))
+
+
 def export_qa_exploratory(spark: SparkSession, input_path: str, train_path: str, val_path: str, seed: int = 42,
                           val_fraction: float = 0.1) -> DataFrame:
     """The notebook's export: its cleaned pairs split 90/10, written as prompt/response JSON Lines.
@@ -178,8 +187,7 @@ def splits_union_read(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _sft_splits_from_raw(spark: SparkSession, table_dir: str) -> DataFrame:
     out = _outputs(spark, "sft")
-    export_qa(spark, table_path(table_dir, "qa_raw"), f"{out}/medicalqa_csv", f"{out}/train_jsonl",
-              f"{out}/val_jsonl", system_prompt(spark, table_dir, 1))
+    export_qa_csv(spark, table_path(table_dir, "qa_raw"), f"{out}/medicalqa_csv")
     return sft_splits(spark, f"{out}/medicalqa_csv", f"{out}/splits", system_prompt(spark, table_dir, 2))
 
 

@@ -85,3 +85,11 @@ def test_sft_jobs(spark, sf_tiny):
         assert r.n_label_tokens == len(kept)
         if len(r.input_ids) < 1024:
             assert kept and kept[-1] == eot
+
+
+def test_csv_only_export_matches_full_export(spark, sf_tiny):
+    out = fresh_dir(spark, "csv-only")
+    ex.export_qa_csv(spark, f"{sf_tiny}/qa_raw.parquet", f"{out}/csv")
+    full = ex.export_qa(spark, f"{sf_tiny}/qa_raw.parquet", f"{out}/csv2", f"{out}/t", f"{out}/v", "S")
+    a = sorted((r.question, r.answer) for r in read_csv(spark, latest_version(spark, f"{out}/csv")).collect())
+    assert a == sorted((r.question, r.answer) for r in full.collect())
