@@ -1,5 +1,5 @@
-"""File-producing jobs: the preparation script's export, the notebook's export, CSV and split-folder
-round trips, and the training script's data steps (render, split, save, tokenize, pack or mask).
+"""File-producing jobs: the preparation export, the exploratory export, CSV and split-folder round
+trips, and the training-data steps (render, split, save, tokenize, pack or mask).
 
 Outputs are versioned folders (see :mod:`chatprep.sources.versions`): a rerun writes new versions and
 readers resolve the latest committed one, so nothing is appended to and nothing given is deleted.
@@ -31,7 +31,7 @@ MAX_LEN = 1024
 
 def export_qa(spark: SparkSession, input_path: str, csv_path: str, train_path: str, val_path: str,
               system: str, seed: int = 42, val_fraction: float = 0.2) -> DataFrame:
-    """The preparation script end to end.
+    """The preparation job end to end.
 
     Prepared pairs (see :func:`prepare_qa`) are written as a CSV with byte-order mark (header
     question,answer), split with exactly ``ceil(val_fraction * n)`` validation rows, and each split is
@@ -60,7 +60,8 @@ def export_qa_csv(spark: SparkSession, input_path: str, csv_path: str) -> None:
 
 def export_qa_exploratory(spark: SparkSession, input_path: str, train_path: str, val_path: str, seed: int = 42,
                           val_fraction: float = 0.1) -> DataFrame:
-    """The notebook's export: its cleaned pairs split 90/10, written as prompt/response JSON Lines.
+    """The exploratory export: exploratory-cleaned pairs split 90/10, written as prompt/response
+    JSON Lines.
     Returns ``row_id, prompt, response, split``."""
     for path, what in ((input_path, "input"), (train_path, "train output"), (val_path, "val output")):
         require_path(path, what)
@@ -73,7 +74,7 @@ def export_qa_exploratory(spark: SparkSession, input_path: str, train_path: str,
 
 def sft_splits(spark: SparkSession, csv_path: str, out_path: str, system: str | None, seed: int = 42,
                template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """The training script's data steps: read the clean CSV (every value text), render each pair as
+    """The training-data steps: read the clean CSV (every value text), render each pair as
     chat text, split 75/15/10 with exact sizes and save each split as JSON. Repeated rows stay;
     equal rows are interchangeable, so the split is keyed on their content."""
     require_path(csv_path, "CSV input")

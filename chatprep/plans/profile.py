@@ -1,4 +1,4 @@
-"""Profiling the raw question/answer table, as the analysis notebook does by eye, as tables.
+"""Profiling the raw question/answer table: every statistic an analyst would inspect, as tables.
 
 "Measured rows" are the first row per exact raw question (null questions one group) with raw word
 counts ``q_len`` and ``a_len``, a null text counting one word.

@@ -1,9 +1,9 @@
 """Preparing the question/answer table for training.
 
-* :func:`prepare_qa` - the preparation script's order: drop incomplete rows, keep the first row per
+* :func:`prepare_qa` - the preparation order: drop incomplete rows, keep the first row per
   exact question, clean texts (tags, line feeds, ends), count words, clamp lengths into box-plot
   fences fitted on the de-duplicated rows, keep answers over three words.
-* :func:`prepare_qa_exploratory` - the analysis notebook's order: de-duplicate (nulls kept, one
+* :func:`prepare_qa_exploratory` - the exploratory order: de-duplicate (nulls kept, one
   group), measure raw lengths (a null counts one word), clamp, keep answers over three words, then
   strip answer tags and delete line feeds.
 * :func:`row_disposition` - why each raw row is kept or dropped by :func:`prepare_qa`.
@@ -66,7 +66,7 @@ def clip_raw(measured: DataFrame, whisker: float = 1.5) -> DataFrame:
 
 def prepare_qa_exploratory(df: DataFrame, id_col: str = "row_id", question: str = "question",
                            answer: str = "answer", min_answer_words: float = 3) -> DataFrame:
-    """The notebook's cleaning order; lengths are measured before cleaning and not again."""
+    """The exploratory cleaning order; lengths are measured before cleaning and not again."""
     kept = clip_raw(measure_raw(df, id_col, question, answer, written=True)).filter(F.col("a_len") > min_answer_words)
     return kept.select(
         id_col,
@@ -117,17 +117,17 @@ def stage_counts(disposition: DataFrame) -> DataFrame:
 
 
 def qa_prepare(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Pairs fit for training, cleaned, measured and length-filtered (the preparation script)."""
+    """Pairs fit for training, cleaned, measured and length-filtered (the preparation job)."""
     return prepare_qa(read_table(spark, table_dir, "qa_raw"))
 
 
 def qa_prepare_exploratory(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Pairs cleaned in the analysis notebook's order."""
+    """Pairs cleaned in the exploratory order."""
     return prepare_qa_exploratory(read_table(spark, table_dir, "qa_raw"))
 
 
 def cleaning_stage_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Rows loaded, complete, de-duplicated and kept by the preparation script."""
+    """Rows loaded, complete, de-duplicated and kept by the preparation job."""
     return stage_counts(row_disposition(read_table(spark, table_dir, "qa_raw")))
 
 

@@ -1,8 +1,8 @@
-"""The analysis notebook's whole profile of the pair table as one long table.
+"""The whole profile of the pair table as one long table.
 
 Rows are ``section, item, value``: ``value`` is a JSON object with that item's numbers. Sections:
 shape, head, columns, nulls, duplicates, describe, longest, histogram, box and stage_counts (rows
-after each notebook step). The measured rows (first row per question, raw word counts) are written
+after each exploratory cleaning step). The measured rows (first row per question, raw word counts) are written
 once to a work table and every section reads that table or the raw one.
 """
 
