@@ -16,7 +16,7 @@ from chatprep.functions.chat import DEFAULT_TEMPLATE, ChatTemplate, render_chat
 from chatprep.functions.labels import count_labelled, response_labels
 from chatprep.functions.text import strip_space
 from chatprep.operators.splits import split_three, split_two
-from chatprep.operators.tokens import (TokenizerSpec, chat_tokenizer, encode_locally, pack_best_fit, tokenize,
+from chatprep.operators.tokens import (TokenizerSpec, encode_locally, fast_chat_tokenizer, pack_best_fit, tokenize,
                                        tokenize_segments)
 from chatprep.plans.chat import system_prompt
 from chatprep.plans.qa import QA_PREPARE_EXPLORATORY_SQL, QA_PREPARE_SQL, prepare_qa, prepare_qa_exploratory
@@ -133,7 +133,7 @@ def build_sft_dataset(spark: SparkSession, csv_path: str, out_path: str, system:
                       max_len: int = MAX_LEN, seed: int = 42) -> DataFrame:
     """Trainer input from the clean CSV: render, split 75/15/10 and save the splits, then either pack
     the tokenized examples (``packing``) or tokenize with reply-only labels (``responses_only``)."""
-    spec = spec or chat_tokenizer(DEFAULT_TEMPLATE.specials)
+    spec = spec or fast_chat_tokenizer(DEFAULT_TEMPLATE.specials)
     splits = sft_splits(spark, csv_path, out_path, system, seed)
     if responses_only:
         return sft_masked(splits, spec, system, max_len)
@@ -198,12 +198,12 @@ def sft_splits_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def sft_packed_job(spark: SparkSession, table_dir: str, spec: TokenizerSpec | None = None) -> DataFrame:
-    spec = spec or chat_tokenizer(DEFAULT_TEMPLATE.specials)
+    spec = spec or fast_chat_tokenizer(DEFAULT_TEMPLATE.specials)
     return sft_packed(_sft_splits_from_raw(spark, table_dir), spec)
 
 
 def sft_masked_job(spark: SparkSession, table_dir: str, spec: TokenizerSpec | None = None) -> DataFrame:
-    spec = spec or chat_tokenizer(DEFAULT_TEMPLATE.specials)
+    spec = spec or fast_chat_tokenizer(DEFAULT_TEMPLATE.specials)
     return sft_masked(_sft_splits_from_raw(spark, table_dir), spec, system_prompt(spark, table_dir, 2))
 
 

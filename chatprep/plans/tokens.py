@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatprep.functions.labels import contains_marker, count_labelled, response_labels
-from chatprep.operators.tokens import (TokenizerSpec, detokenize, pack_best_fit, pack_concat, plain_tokenizer,
-                                       tokenize, truncation_report)
+from chatprep.operators.tokens import (TokenizerSpec, detokenize, fast_plain_tokenizer, pack_best_fit, pack_concat,
+                                       plain_tokenizer, tokenize, truncation_report)
 from chatprep.sources.tables import read_table
 
 # Ids of the tokenized-example layout (see the module docstring).
@@ -45,7 +45,7 @@ def label_examples(df: DataFrame, max_len: int | None = None) -> DataFrame:
 def tokenize_answers(spark: SparkSession, table_dir: str, spec: TokenizerSpec | None = None) -> DataFrame:
     """Every raw answer as token ids (cut at 1,024) with mask, full length and truncation flag."""
     qa = read_table(spark, table_dir, "qa_raw").select("row_id", "answer")
-    out = tokenize(qa, "answer", spec or plain_tokenizer(), MAX_LEN)
+    out = tokenize(qa, "answer", spec or fast_plain_tokenizer(), MAX_LEN)
     return out.select("row_id", "input_ids", "attention_mask", "n_tokens", "truncated")
 
 

@@ -98,11 +98,11 @@ def test_pack_groups_bounded(spark):
     assert max(p.n_tokens for p in packs) <= 1024
 
 
-def test_tokenize_matches_direct_calls(spark, sf_tiny):
+def test_tokenize_matches_direct_calls(spark, sf_small):
     spec = plain_tokenizer()
     tok = spec.load()
-    got = {r.row_id: r for r in tk.tokenize_answers(spark, sf_tiny).collect()}
-    raw = spark.read.parquet(f"{sf_tiny}/qa_raw.parquet").select("row_id", "answer").collect()
+    got = {r.row_id: r for r in tk.tokenize_answers(spark, sf_small).collect()}
+    raw = spark.read.parquet(f"{sf_small}/qa_raw.parquet").select("row_id", "answer").collect()
     for r in raw:
         g = got[r.row_id]
         if r.answer is None:
@@ -149,3 +149,17 @@ def test_pack_concat_across_blocks(spark):
         for k in range(0, len(flat), 100):
             want[(split, k // 100)] = flat[k:k + 100]
     assert got == want
+
+
+def test_fast_chat_tokenizer_gives_same_ids(spark, sf_small):
+    from chatprep.functions.chat import DEFAULT_TEMPLATE
+    from chatprep.operators.tokens import _encode_ids, chat_tokenizer, fast_chat_tokenizer
+    from chatprep.plans.chat import render_chat_text
+
+    texts = [r.text for r in render_chat_text(spark, sf_small).collect() if r.text is not None]
+    texts += ["<|endoftext|> in text", "a<|eot_id|>b<|begin_of_text|>", ""]
+    slow, fast = chat_tokenizer(DEFAULT_TEMPLATE.specials), fast_chat_tokenizer(DEFAULT_TEMPLATE.specials)
+    assert _encode_ids(slow.load(), slow, texts) == _encode_ids(fast.load(), fast, texts)
+    for h in ("user", "assistant"):
+        header = DEFAULT_TEMPLATE.header(h)
+        assert _encode_ids(slow.load(), slow, [header]) == _encode_ids(fast.load(), fast, [header])
