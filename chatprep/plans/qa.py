@@ -134,7 +134,8 @@ def cleaning_stage_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 def disposition_job(spark: SparkSession, input_path: str, quarantine_path: str) -> DataFrame:
     """Account for every raw row and write the dropped ones, all columns plus ``reason``, to a new
     version of the quarantine table. Returns ``row_id, reason`` for every row."""
-    disposition = materialize(spark, row_disposition(read_parquet(spark, input_path)), "qa-disposition")
+    # The measured lengths inside row_disposition are written once, so both uses below are cheap.
+    disposition = row_disposition(read_parquet(spark, input_path))
     disposition.filter(F.col("reason") != "kept").write.parquet(new_version(quarantine_path))
     return disposition.select("row_id", "reason")
 
@@ -307,3 +308,47 @@ SELECT row_id, crawled_at, newest_earlier FROM (
          max(crawled_at) OVER (ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_earlier
   FROM qa_raw) WHERE crawled_at < newest_earlier
 """
+
+
+# Markup and characters the preparation cleaning leaves in place, one pattern per kind.
+LEFTOVER_PATTERNS = {
+    "html_entity": r"&(#[0-9]+|#x[0-9a-fA-F]+|[a-zA-Z]+);",
+    "angle_bracket": r"[<>]",
+    "carriage_return": r"\r",
+    "zero_width": r"[\x{200B}-\x{200D}\x{FEFF}]",
+    "combining_mark": r"[\x{0300}-\x{036F}]",
+}
+
+
+def leftovers(prepared: DataFrame, cols=("question", "answer")) -> DataFrame:
+    """Per text column and kind: how many prepared rows still contain that markup or character."""
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for c in cols:
+        for kind, pattern in LEFTOVER_PATTERNS.items():
+            aggs.append(F.count_if(F.col(c).rlike(pattern)).alias(f"{c}__{kind}"))
+    counts = prepared.agg(*aggs)
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("kind"),
+                 F.col(f"{c}__{kind}").cast("bigint").alias("n_rows"), F.col("_n").cast("bigint").alias("n_prepared"))
+        for c in cols for kind in LEFTOVER_PATTERNS])))
+
+
+def cleaning_leftovers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What the preparation cleaning leaves in the texts it keeps: entities, stray angle brackets, CR,
+    zero-width characters and decomposed accents, counted per column."""
+    return leftovers(qa_prepare(spark, table_dir))
+
+
+def _leftover_sql() -> str:
+    parts = []
+    for c in ("question", "answer"):
+        for kind, pattern in LEFTOVER_PATTERNS.items():
+            parts.append(f"SELECT '{c}' AS column_name, '{kind}' AS kind, "
+                         f"count(*) FILTER (WHERE regexp_matches({c}, '{pattern}')) AS n_rows, count(*) AS n_prepared FROM p")
+    return "\nUNION ALL ".join(parts)
+
+
+CLEANING_LEFTOVERS_SQL = f"""
+WITH p AS ({QA_PREPARE_SQL})
+{_leftover_sql()}
+"""

@@ -17,6 +17,7 @@ from tests.conftest import assert_same, duck
     (qa.source_disposition_summary, qa.SOURCE_DISPOSITION_SUMMARY_SQL),
     (qa.topic_label_variants, qa.TOPIC_LABEL_VARIANTS_SQL),
     (qa.late_ingest_rows, qa.LATE_INGEST_ROWS_SQL),
+    (qa.cleaning_leftovers, qa.CLEANING_LEFTOVERS_SQL),
 ])
 def test_matches_sql(spark, sf_small, query, sql):
     assert_same(query(spark, sf_small), duck(sf_small), sql)
