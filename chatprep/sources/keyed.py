@@ -5,10 +5,11 @@ is new and replaces the stored row when it wins under the table's rule (smallest
 an order column); otherwise nothing changes. The rule picks one winner from any set of versions, so
 applying a batch twice, or batches in another order, leaves the same table.
 
-Storage is a versioned folder (:mod:`chatprep.sources.versions`): each upsert writes the merged table as
-a new committed version, and readers take the latest. A stop mid-write leaves the previous version
-current. Every upsert rewrites the whole table (copy-on-write), so it suits tables that are merged in
-batches much larger than a row; reading the previous version from disk also cuts the lineage.
+Storage: rows are spread over ``buckets`` hash buckets of the key. An upsert rewrites only the
+buckets its batch touches, into a new version folder ``<path>/v=<seq>-<tag>/data/_bucket=<b>/``, and
+then writes that version's manifest (one row per bucket: the version folder holding its current rows;
+at most ``buckets`` rows). A version is committed once its manifest is written, so a stop mid-upsert
+leaves the previous version current, and nothing is ever deleted or appended to in place.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 
 from chatprep.sources.versions import committed_versions, new_version, version_sequence
 
+MANIFEST = "manifest"
+DATA = "data"
+
 
 def reduce_by_key(df: DataFrame, keys: Sequence[str], order_col: str, keep: str = "min") -> DataFrame:
     """One row per key: the row with the smallest (``keep='min'``) or largest ``order_col``.
@@ -35,27 +39,54 @@ def reduce_by_key(df: DataFrame, keys: Sequence[str], order_col: str, keep: str
 
 
 class KeyedTable:
-    """A versioned table with one row per ``keys``; see the module docstring."""
+    """A versioned, hash-bucketed table with one row per ``keys``; see the module docstring."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_col: str, keep: str = "min"):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_col: str, keep: str = "min",
+                 buckets: int = 64):
         if keep not in ("min", "max"):
             raise ValueError("keep is 'min' or 'max'")
         self.spark, self.path, self.keys, self.order_col, self.keep = spark, path.rstrip("/"), list(keys), order_col, keep
+        self.buckets = int(buckets)
 
     def versions(self) -> list[str]:
-        return committed_versions(self.spark, self.path)
+        return committed_versions(self.spark, self.path, f"{MANIFEST}/_SUCCESS")
+
+    def _manifest(self, version: str | None) -> dict[int, str]:
+        if version is None:
+            return {}
+        # At most `buckets` rows: the bucket -> version map, small by construction.
+        rows = self.spark.read.parquet(f"{version}/{MANIFEST}").collect()
+        return {int(r["bucket"]): r["version"] for r in rows}
+
+    def _read_buckets(self, manifest: dict[int, str], only: set[int] | None = None) -> DataFrame | None:
+        paths = [f"{self.path}/{v}/{DATA}/_bucket={b}" for b, v in sorted(manifest.items())
+                 if only is None or b in only]
+        if not paths:
+            return None
+        # Leaf folders read as roots: only the data columns, no partition columns from folder names.
+        return self.spark.read.parquet(*paths)
 
     def read(self) -> DataFrame | None:
         versions = self.versions()
-        return self.spark.read.parquet(versions[-1]) if versions else None
+        return self._read_buckets(self._manifest(versions[-1])) if versions else None
 
     def upsert(self, batch: DataFrame) -> str:
-        """Merge ``batch`` and commit the result as the next version; returns its path."""
+        """Merge ``batch``, rewriting only the buckets it touches; returns the new version's path."""
         versions = self.versions()
-        current = self.spark.read.parquet(versions[-1]) if versions else None
+        manifest = self._manifest(versions[-1] if versions else None)
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        # The touched bucket numbers: at most `buckets` values.
+        touched = {int(r[0]) for r in batch.select(bucket.alias("b")).distinct().collect()}
+        if not touched:
+            return versions[-1] if versions else self.path
+        current = self._read_buckets(manifest, touched)
         rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-        merged = reduce_by_key(rows, self.keys, self.order_col, self.keep)
+        merged = reduce_by_key(rows, self.keys, self.order_col, self.keep).withColumn("_bucket", bucket)
         seq = version_sequence(versions[-1]) + 1 if versions else 1
         path = new_version(self.path, seq)
-        merged.write.parquet(path)
+        merged.write.partitionBy("_bucket").parquet(f"{path}/{DATA}")
+        name = path.rsplit("/", 1)[-1]
+        manifest.update({b: name for b in touched})
+        self.spark.createDataFrame(sorted(manifest.items()), "bucket int, version string").coalesce(1).write.parquet(
+            f"{path}/{MANIFEST}")
         return path

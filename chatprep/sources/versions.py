@@ -43,8 +43,8 @@ def new_version(base: str, sequence: int | None = None) -> str:
     return f"{base.rstrip('/')}/{version_name(sequence)}"
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[str]:
-    """Committed version folders of ``base``, oldest first."""
+def committed_versions(spark: SparkSession, base: str, marker: str = "_SUCCESS") -> list[str]:
+    """Committed version folders of ``base`` (those holding ``marker``), oldest first."""
     fs, p = _fs(spark, base)
     if not fs.exists(p):
         return []
@@ -52,7 +52,7 @@ def committed_versions(spark: SparkSession, base: str) -> list[str]:
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if st.isDirectory() and name.startswith(PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), marker)):
             out.append(name)
     return [f"{base.rstrip('/')}/{n}" for n in sorted(out)]
 

@@ -34,3 +34,16 @@ def test_latest_wins(spark):
     t.upsert(spark.createDataFrame([(1, 10, "a"), (2, 5, "b")], "k int, ts int, v string"))
     t.upsert(spark.createDataFrame([(1, 7, "old"), (2, 6, "new")], "k int, ts int, v string"))
     assert rows_of(t.read()) == [(1, 10, "a"), (2, 6, "new")]
+
+
+def test_upsert_rewrites_only_touched_buckets(spark):
+    import glob
+
+    t = KeyedTable(spark, fresh_dir(spark, "keyed-buckets"), ["question"], "row_id", "min", buckets=16)
+    first = spark.createDataFrame([(i, f"q{i}", "a") for i in range(200)], SCHEMA)
+    v1 = t.upsert(first)
+    assert len(glob.glob(f"{v1}/data/_bucket=*")) == 16
+    v2 = t.upsert(spark.createDataFrame([(0, "q7", "smaller id")], SCHEMA))
+    assert len(glob.glob(f"{v2}/data/_bucket=*")) == 1
+    got = {r.question: (r.row_id, r.answer) for r in t.read().collect()}
+    assert len(got) == 200 and got["q7"] == (0, "smaller id") and got["q8"] == (8, "a")
