@@ -42,11 +42,29 @@ class KeyedTable:
     """A versioned, hash-bucketed table with one row per ``keys``; see the module docstring."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_col: str, keep: str = "min",
-                 buckets: int = 64):
+                 buckets: int = 64, bucket_keys: Sequence[str] | None = None):
+        """``bucket_keys`` (a subset of ``keys``, default all) decides the bucket, so rows that share
+        them (e.g. every record of one run) live in one bucket and can be read together."""
         if keep not in ("min", "max"):
             raise ValueError("keep is 'min' or 'max'")
         self.spark, self.path, self.keys, self.order_col, self.keep = spark, path.rstrip("/"), list(keys), order_col, keep
         self.buckets = int(buckets)
+        self.bucket_keys = list(bucket_keys or keys)
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(self.buckets)).cast("int")
+
+    def _touched(self, df: DataFrame) -> set[int]:
+        # The touched bucket numbers: at most `buckets` values.
+        return {int(r[0]) for r in df.select(self._bucket().alias("b")).distinct().collect()}
+
+    def read_touched(self, df: DataFrame) -> DataFrame | None:
+        """The current rows of the buckets that ``df``'s bucket keys fall into (a superset of the rows
+        sharing them), without reading the rest of the table."""
+        versions = self.versions()
+        if not versions:
+            return None
+        return self._read_buckets(self._manifest(versions[-1]), self._touched(df))
 
     def versions(self) -> list[str]:
         return committed_versions(self.spark, self.path, f"{MANIFEST}/_SUCCESS")
@@ -74,9 +92,8 @@ class KeyedTable:
         """Merge ``batch``, rewriting only the buckets it touches; returns the new version's path."""
         versions = self.versions()
         manifest = self._manifest(versions[-1] if versions else None)
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-        # The touched bucket numbers: at most `buckets` values.
-        touched = {int(r[0]) for r in batch.select(bucket.alias("b")).distinct().collect()}
+        bucket = self._bucket()
+        touched = self._touched(batch)
         if not touched:
             return versions[-1] if versions else self.path
         current = self._read_buckets(manifest, touched)

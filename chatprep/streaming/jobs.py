@@ -111,7 +111,7 @@ def _merge_logs(table: KeyedTable, batch: DataFrame) -> None:
 
 def train_curves(spark: SparkSession, source: str, paths: StreamPaths, max_files: int | None = None) -> DataFrame:
     """Keep every run's curves current: latest version per (run, step, kind), late records included."""
-    table = KeyedTable(spark, paths.table("curve_records"), LOG_KEY, "logged_at", "max")
+    table = KeyedTable(spark, paths.table("curve_records"), LOG_KEY, "logged_at", "max", bucket_keys=["run_id"])
     run_until_done(read_stream(spark, source, max_files).writeStream
                    .foreachBatch(lambda b, i: _merge_logs(table, b)).option("checkpointLocation", paths.checkpoint))
     current = table.read()
@@ -122,14 +122,17 @@ def train_curves(spark: SparkSession, source: str, paths: StreamPaths, max_files
 
 def best_checkpoints(spark: SparkSession, source: str, paths: StreamPaths, max_files: int | None = None) -> DataFrame:
     """Track each run's best checkpoint; a newer version of an evaluation replaces the old one."""
-    table = KeyedTable(spark, paths.table("eval_records"), LOG_KEY, "logged_at", "max")
+    table = KeyedTable(spark, paths.table("eval_records"), LOG_KEY, "logged_at", "max", bucket_keys=["run_id"])
     best = KeyedTable(spark, paths.table("best"), ["run_id"], "_version", "max")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         evals = batch.filter(F.col("eval_loss").isNotNull())
         _merge_logs(table, evals)
         runs = evals.select("run_id").distinct()
-        current = L.eval_curve(table.read()).join(runs, "run_id", "left_semi")
+        touched = table.read_touched(runs)
+        if touched is None:
+            return
+        current = L.eval_curve(touched).join(runs, "run_id", "left_semi")
         best.upsert(L.best_checkpoint(current).withColumn("_version", F.lit(int(batch_id)).cast("bigint")))
 
     run_until_done(read_stream(spark, source, max_files).writeStream.foreachBatch(merge)
@@ -148,7 +151,7 @@ def early_stop_alerts(spark: SparkSession, source: str, runs: DataFrame, paths:
     upserted into an alert-state table; runs alerted for the first time are appended to an alert log
     (an anti-join with the log, so a replayed batch adds nothing).
     """
-    table = KeyedTable(spark, paths.table("eval_records"), LOG_KEY, "logged_at", "max")
+    table = KeyedTable(spark, paths.table("eval_records"), LOG_KEY, "logged_at", "max", bucket_keys=["run_id"])
     state = KeyedTable(spark, paths.table("alert_state"), ["run_id"], "_version", "max")
     patience = runs.select("run_id", F.col("early_stopping_patience").cast("int").alias("patience")).filter(
         F.col("patience").isNotNull())
@@ -157,7 +160,10 @@ def early_stop_alerts(spark: SparkSession, source: str, runs: DataFrame, paths:
         evals = batch.filter(F.col("eval_loss").isNotNull())
         _merge_logs(table, evals)
         touched = evals.select("run_id").distinct()
-        current = L.eval_curve(table.read()).join(touched, "run_id", "left_semi").join(patience, "run_id")
+        rows = table.read_touched(touched)
+        if rows is None:
+            return
+        current = L.eval_curve(rows).join(touched, "run_id", "left_semi").join(patience, "run_id")
         stops = L.early_stop(current, F.col("patience")).join(patience, "run_id")
         state.upsert(stops.select("run_id", "patience", "stop_step",
                                   F.lit(int(batch_id)).cast("bigint").alias("_version")))
