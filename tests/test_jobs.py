@@ -10,7 +10,8 @@ def test_prepare_cli(sf_tiny):
     ck = tempfile.mkdtemp(prefix="cli-ck-")
     code = subprocess.run([sys.executable, "-c", (
         "import sys; from pyspark.sql import SparkSession;"
-        f"SparkSession.builder.master('local[2]').config('spark.checkpoint.dir', '{ck}').getOrCreate();"
+        f"SparkSession.builder.master('local[2]').config('spark.ui.enabled', 'false')"
+        f".config('spark.checkpoint.dir', '{ck}').getOrCreate();"
         "from chatprep.jobs import main;"
         f"sys.exit(main(['prepare', '--input', '{sf_tiny}/qa_raw.parquet', '--output', '{out}/prepared']))")],
         capture_output=True, timeout=600).returncode
