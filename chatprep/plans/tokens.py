@@ -92,7 +92,7 @@ def pack_masked_best_fit(spark: SparkSession, table_dir: str) -> DataFrame:
 
 TRUNCATION_REPORT_SQL = """
 SELECT split, count(*) AS n_examples, count(*) FILTER (WHERE len(input_ids) > 1024) AS n_over,
-       sum(len(input_ids)) AS total_ids, sum(greatest(len(input_ids) - 1024, 0)) AS ids_lost,
+       CAST(sum(len(input_ids)) AS BIGINT) AS total_ids, CAST(sum(greatest(len(input_ids) - 1024, 0)) AS BIGINT) AS ids_lost,
        CAST(max(len(input_ids)) AS INTEGER) AS max_len
 FROM token_examples WHERE input_ids IS NOT NULL GROUP BY split
 """
