@@ -7,8 +7,10 @@ that builds a model object on the executor (once per task); the model must offer
 * ``nll(ids) -> (sum of negative log-likelihoods, number of predicted tokens)``.
 
 :class:`BigramModel` is such a model: a count-based bigram language model fitted with Spark on
-tokenized text (pair counts are a partial aggregate), pruned to the ``top_k`` most frequent successors
-per token so that its size is bounded by the vocabulary size, and shipped to executors as a broadcast.
+tokenized text (pair counts are a partial aggregate), keeping each token's ``top_k`` most frequent
+successors as its sampling candidates so that its size is bounded by the vocabulary size, and shipped
+to executors as a broadcast. :func:`bigram_loss` scores held-out text under the full, unpruned bigram
+counts with joins, without any model on the executors.
 """
 
 from __future__ import annotations
@@ -26,16 +28,45 @@ from chatprep.operators.tokens import TokenizerSpec, _load_tokenizer
 from chatprep.session import ship_package
 
 
-def bigram_counts(df: DataFrame, ids_col: str = "input_ids", top_k: int = 32) -> DataFrame:
-    """``prev, next, count`` for the ``top_k`` most frequent successors of every token, plus
-    ``prev_total`` (all successors counted)."""
+def token_pairs(df: DataFrame, ids_col: str = "input_ids") -> DataFrame:
+    """Every adjacent ``(prev, next)`` id pair of every sequence, one row per occurrence."""
     ids = F.col(ids_col)
     n = F.size(ids)
-    pairs = (df.filter(ids.isNotNull() & (n >= 2))
-             .select(F.explode(F.arrays_zip(F.slice(ids, 1, n - 1).alias("prev"), F.slice(ids, 2, n - 1).alias("next")))
-                     .alias("p"))
-             .select(F.col("p.prev").alias("prev"), F.col("p.next").alias("next")))
-    counts = pairs.groupBy("prev", "next").agg(F.count(F.lit(1)).alias("count"))
+    return (df.filter(ids.isNotNull() & (n >= 2))
+            .select(F.explode(F.arrays_zip(F.slice(ids, 1, n - 1).alias("prev"), F.slice(ids, 2, n - 1).alias("next")))
+                    .alias("p"))
+            .select(F.col("p.prev").alias("prev"), F.col("p.next").alias("next")))
+
+
+def pair_counts(df: DataFrame, ids_col: str = "input_ids") -> DataFrame:
+    """``prev, next, count`` over all sequences (a partial aggregate)."""
+    return token_pairs(df, ids_col).groupBy("prev", "next").agg(F.count(F.lit(1)).alias("count"))
+
+
+def bigram_loss(train: DataFrame, heldout: DataFrame, vocab_size: int, ids_col: str = "input_ids") -> DataFrame:
+    """Exact mean token loss of ``heldout`` under the add-one-smoothed bigram model of ``train``.
+
+    Held-out pairs are counted first (a partial aggregate), then joined with the full pair counts and
+    the per-token totals of the training side: no model is collected and no successor is dropped.
+    Returns ``n_examples, n_tokens, eval_loss, perplexity``.
+    """
+    counts = pair_counts(train, ids_col)
+    totals = counts.groupBy("prev").agg(F.sum("count").alias("total"))
+    held = pair_counts(heldout, ids_col).withColumnRenamed("count", "m")
+    scored = (held.join(counts, ["prev", "next"], "left").join(totals, "prev", "left")
+              .select("m", (-F.log((F.coalesce(F.col("count"), F.lit(0)) + 1.0)
+                                   / (F.coalesce(F.col("total"), F.lit(0)) + float(vocab_size)))).alias("nll")))
+    sums = scored.agg(F.sum("m").alias("n_tokens"), F.sum(F.col("m") * F.col("nll")).alias("_nll"))
+    examples = heldout.filter(F.col(ids_col).isNotNull()).agg(F.count(F.lit(1))).scalar()
+    return (sums.select(examples.alias("n_examples"), F.col("n_tokens").cast("bigint"),
+                        (F.col("_nll") / F.col("n_tokens")).alias("eval_loss"))
+            .withColumn("perplexity", F.exp("eval_loss")))
+
+
+def bigram_counts(df: DataFrame, ids_col: str = "input_ids", top_k: int = 50) -> DataFrame:
+    """``prev, next, count`` for the ``top_k`` most frequent successors of every token (the candidates
+    of top-k sampling), plus ``prev_total`` (all successors counted)."""
+    counts = pair_counts(df, ids_col)
     by_prev = Window.partitionBy("prev")
     ranked = (counts.withColumn("prev_total", F.sum("count").over(by_prev))
               .withColumn("_r", F.row_number().over(by_prev.orderBy(F.desc("count"), "next"))))
@@ -93,12 +124,13 @@ class BigramModel:
         return total, n
 
 
-def fit_bigram(spark: SparkSession, df: DataFrame, ids_col: str, vocab_size: int, top_k: int = 32,
+def fit_bigram(spark: SparkSession, df: DataFrame, ids_col: str, vocab_size: int, top_k: int = 50,
                stop_ids: tuple[int, ...] = ()) -> Callable[[], BigramModel]:
-    """Fit pruned bigram counts with Spark and return a factory that rebuilds the model on executors.
+    """Fit a top-k bigram sampler with Spark and return a factory that rebuilds it on executors.
 
-    The pruned table has at most ``vocab_size * top_k`` rows whatever the corpus size, which is the
-    bound that makes collecting and broadcasting it safe.
+    Sampling draws from each token's ``top_k`` most frequent successors (top-k sampling, then top-p);
+    the table has at most ``vocab_size * top_k`` rows whatever the corpus size, which is the bound that
+    makes collecting and broadcasting it safe. Exact scoring uses :func:`bigram_loss` instead.
     """
     table = bigram_counts(df, ids_col, top_k).toPandas()
     if len(table) > vocab_size * top_k:

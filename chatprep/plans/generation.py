@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatprep.functions.chat import DEFAULT_TEMPLATE
-from chatprep.operators.generation import batch_generate, evaluate_loss, fit_bigram
+from chatprep.operators.generation import batch_generate, bigram_loss, evaluate_loss, fit_bigram
 from chatprep.operators.tokens import TokenizerSpec, chat_tokenizer, tokenize
 from chatprep.plans.chat import effective_settings, render_requests
 from chatprep.plans.exports import _sft_splits_from_raw
-from chatprep.sources.tables import read_table
+from chatprep.sources.tables import materialize, read_table
 
 MAX_LEN = 1024
 
@@ -28,11 +28,11 @@ def _spec() -> TokenizerSpec:
 
 
 def fit_standin_model(spark: SparkSession, splits: DataFrame, spec: TokenizerSpec) -> Callable:
-    """Bigram stand-in fitted on the 'train' split's rendered texts."""
+    """Bigram stand-in (top-50 sampling) fitted on the 'train' split's rendered texts."""
     tok = spec.load()
     train = tokenize(splits.filter(F.col("split") == "train"), "text", spec, MAX_LEN)
     stop = (tok.token_to_id(DEFAULT_TEMPLATE.turn_end),)
-    return fit_bigram(spark, train, "input_ids", tok.get_vocab_size(with_added_tokens=True), 32, stop)
+    return fit_bigram(spark, train, "input_ids", tok.get_vocab_size(with_added_tokens=True), 50, stop)
 
 
 def heldout_eval(spark: SparkSession, splits: DataFrame, make_scorer: Callable, spec: TokenizerSpec,
@@ -43,10 +43,13 @@ def heldout_eval(spark: SparkSession, splits: DataFrame, make_scorer: Callable,
 
 
 def heldout_eval_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Render the held-out pairs as chat text, tokenize at 1,024 and report the model's mean loss."""
+    """Render the held-out pairs as chat text, tokenize at 1,024 and report the mean token loss of the
+    bigram stand-in fitted on the training split, scored exactly with joins over the pair counts."""
     spec = _spec()
     splits = _sft_splits_from_raw(spark, table_dir)
-    return heldout_eval(spark, splits, fit_standin_model(spark, splits, spec), spec)
+    tokens = materialize(spark, tokenize(splits, "text", spec, MAX_LEN).select("split", "input_ids"), "heldout-tokens")
+    vocab = spec.load().get_vocab_size(with_added_tokens=True)
+    return bigram_loss(tokens.filter(F.col("split") == "train"), tokens.filter(F.col("split") == "test"), vocab)
 
 
 def generate_replies(requests: DataFrame, prompts: DataFrame, make_model: Callable, spec: TokenizerSpec,

@@ -72,3 +72,14 @@ def test_stream_generation_matches_batch(spark, sf_tiny):
     got = S.reply_generation(spark, f"{sf_tiny}/gen_requests.parquet", prompts, EchoModel, spec,
                              S.StreamPaths(fresh_dir(spark, "gen-stream")))
     assert rows_of(got) == rows_of(gen.generate_replies(reqs, prompts, EchoModel, spec))
+
+
+def test_bigram_loss_exact(spark):
+    train = spark.createDataFrame([([1, 2, 1, 2, 3],), ([1, 3],), (None,)], "input_ids array<int>")
+    held = spark.createDataFrame([([1, 2, 9],), ([4],), (None,)], "input_ids array<int>")
+    from chatprep.operators.generation import bigram_loss
+
+    r = bigram_loss(train, held, 10).collect()[0]
+    # counts: (1,2)=2 (2,1)=1 (2,3)=1 (1,3)=1; totals: 1->3, 2->2; held pairs (1,2), (2,9)
+    want = (-math.log((2 + 1) / (3 + 10)) - math.log((0 + 1) / (2 + 10))) / 2
+    assert r.n_examples == 2 and r.n_tokens == 2 and math.isclose(r.eval_loss, want)
