@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -99,8 +99,6 @@ def head(df: DataFrame, order_col: str, n: int = 5, position: str | None = "posi
     if position is None:
         return top
     # n is a small fixed number, so numbering the already-limited rows is a bounded window.
-    from pyspark.sql import Window
-
     return top.select(
         (F.row_number().over(Window.orderBy(F.col(order_col))) - 1).cast("int").alias(position), *df.columns
     )

@@ -186,7 +186,8 @@ def splits_union_read(spark: SparkSession, table_dir: str) -> DataFrame:
     return back.select("row_id", "question", "answer", "split")
 
 
-def _sft_splits_from_raw(spark: SparkSession, table_dir: str) -> DataFrame:
+def sft_splits_from_tables(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The clean CSV of the pair table, then its rendered 75/15/10 splits (instruction 2)."""
     out = _outputs(spark, "sft")
     export_qa_csv(spark, table_path(table_dir, "qa_raw"), f"{out}/medicalqa_csv")
     return sft_splits(spark, f"{out}/medicalqa_csv", f"{out}/splits", system_prompt(spark, table_dir, 2))
@@ -194,17 +195,17 @@ def _sft_splits_from_raw(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def sft_splits_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """The clean CSV rendered as chat text (instruction 2), split 75/15/10, saved per split."""
-    return _sft_splits_from_raw(spark, table_dir).select("question", "answer", "text", "split")
+    return sft_splits_from_tables(spark, table_dir).select("question", "answer", "text", "split")
 
 
 def sft_packed_job(spark: SparkSession, table_dir: str, spec: TokenizerSpec | None = None) -> DataFrame:
     spec = spec or fast_chat_tokenizer(DEFAULT_TEMPLATE.specials)
-    return sft_packed(_sft_splits_from_raw(spark, table_dir), spec)
+    return sft_packed(sft_splits_from_tables(spark, table_dir), spec)
 
 
 def sft_masked_job(spark: SparkSession, table_dir: str, spec: TokenizerSpec | None = None) -> DataFrame:
     spec = spec or fast_chat_tokenizer(DEFAULT_TEMPLATE.specials)
-    return sft_masked(_sft_splits_from_raw(spark, table_dir), spec, system_prompt(spark, table_dir, 2))
+    return sft_masked(sft_splits_from_tables(spark, table_dir), spec, system_prompt(spark, table_dir, 2))
 
 
 # --- reference SQL -------------------------------------------------------------------------------

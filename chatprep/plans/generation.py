@@ -17,13 +17,13 @@ from chatprep.functions.chat import DEFAULT_TEMPLATE
 from chatprep.operators.generation import batch_generate, bigram_loss, evaluate_loss, fit_bigram
 from chatprep.operators.tokens import TokenizerSpec, chat_tokenizer, tokenize
 from chatprep.plans.chat import effective_settings, render_requests
-from chatprep.plans.exports import _sft_splits_from_raw
+from chatprep.plans.exports import sft_splits_from_tables
 from chatprep.sources.tables import materialize, read_table
 
 MAX_LEN = 1024
 
 
-def _spec() -> TokenizerSpec:
+def default_chat_spec() -> TokenizerSpec:
     return chat_tokenizer(DEFAULT_TEMPLATE.specials)
 
 
@@ -45,8 +45,8 @@ def heldout_eval(spark: SparkSession, splits: DataFrame, make_scorer: Callable,
 def heldout_eval_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Render the held-out pairs as chat text, tokenize at 1,024 and report the mean token loss of the
     bigram stand-in fitted on the training split, scored exactly with joins over the pair counts."""
-    spec = _spec()
-    splits = _sft_splits_from_raw(spark, table_dir)
+    spec = default_chat_spec()
+    splits = sft_splits_from_tables(spark, table_dir)
     tokens = materialize(spark, tokenize(splits, "text", spec, MAX_LEN).select("split", "input_ids"), "heldout-tokens")
     vocab = spec.load().get_vocab_size(with_added_tokens=True)
     return bigram_loss(tokens.filter(F.col("split") == "train"), tokens.filter(F.col("split") == "test"), vocab)
@@ -61,7 +61,7 @@ def generate_replies(requests: DataFrame, prompts: DataFrame, make_model: Callab
 
 
 def reply_generation_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    spec = _spec()
-    model = fit_standin_model(spark, _sft_splits_from_raw(spark, table_dir), spec)
+    spec = default_chat_spec()
+    model = fit_standin_model(spark, sft_splits_from_tables(spark, table_dir), spec)
     return generate_replies(read_table(spark, table_dir, "gen_requests"),
                             read_table(spark, table_dir, "system_prompts"), model, spec)

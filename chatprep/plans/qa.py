@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatprep.functions.text import clean, replace_newlines, strip_space, strip_tags, word_count
+from chatprep.functions.text import WS_CLASS, clean, replace_newlines, strip_space, strip_tags, word_count
 from chatprep.operators.profile import IqrClipper
 from chatprep.operators.rows import dedup_first, drop_incomplete, first_ids
+from chatprep.operators.tokens import prefix_before
 from chatprep.plans.sqltext import WS as WS_CLASS_SQL, clamp, clean as sql_clean, lf, strip, untag, words
+from chatprep.session import fresh_dir
 from chatprep.sources.tables import materialize, read_parquet, read_table, table_path
 from chatprep.sources.versions import new_version
 
@@ -142,8 +144,6 @@ def disposition_job(spark: SparkSession, input_path: str, quarantine_path: str)
 
 def qa_row_disposition(spark: SparkSession, table_dir: str) -> DataFrame:
     """Why each raw row is kept or dropped; dropped rows go to a quarantine table."""
-    from chatprep.session import fresh_dir
-
     return disposition_job(spark, table_path(table_dir, "qa_raw"), fresh_dir(spark, "qa-quarantine"))
 
 
@@ -253,8 +253,6 @@ def source_disposition_summary(spark: SparkSession, table_dir: str) -> DataFrame
 def label_variants(df: DataFrame, col: str) -> DataFrame:
     """Labels that are equal after case folding, trimming and collapsing inner whitespace, but are
     spelled in more than one way: ``normalized, <col>, n_rows, n_variants``."""
-    from chatprep.functions.text import WS_CLASS
-
     norm = F.lower(F.regexp_replace(strip_space(col), f"[{WS_CLASS}]+", " "))
     counted = (df.filter(F.col(col).isNotNull()).groupBy(norm.alias("normalized"), F.col(col))
                .agg(F.count(F.lit(1)).alias("n_rows")))
@@ -290,8 +288,6 @@ def late_rows(df: DataFrame, id_col: str = "row_id", time_col: str = "crawled_at
               rows_per_block: int = 1_000_000) -> DataFrame:
     """Rows ingested late: their ``time_col`` is older than that of some row with a smaller id.
     Returns ``id, time, newest_earlier`` (the latest time among rows ingested before)."""
-    from chatprep.operators.tokens import prefix_before
-
     rows = df.select(id_col, time_col, F.lit(0).alias("_all"))
     walked = prefix_before(rows, "_all", id_col, time_col, "newest_earlier", "max", rows_per_block)
     return walked.filter(F.col(time_col) < F.col("newest_earlier")).select(id_col, time_col, "newest_earlier")

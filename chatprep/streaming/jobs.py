@@ -20,6 +20,8 @@ from chatprep.functions.chat import extract_reply_last
 from chatprep.functions.text import clean, word_count
 from chatprep.operators import logs as L
 from chatprep.plans.sqltext import clean as _sql_clean, words as _sql_words
+from chatprep.plans.exports import sft_splits_from_tables
+from chatprep.plans.generation import default_chat_spec, fit_standin_model, generate_replies
 from chatprep.session import fresh_dir
 from chatprep.sources.keyed import KeyedTable, reduce_by_key
 from chatprep.sources.tables import read_table, table_path
@@ -188,8 +190,6 @@ def reply_generation(spark: SparkSession, source: str, prompts: DataFrame, make_
                      max_files: int | None = None) -> DataFrame:
     """Generate replies for requests as they arrive (the prompt table is a static side of the join)
     and append them to a reply table; the file sink's log keeps a replayed batch from writing twice."""
-    from chatprep.plans.generation import generate_replies
-
     replies = generate_replies(read_stream(spark, source, max_files), prompts, make_model, spec)
     run_until_done(replies.writeStream.format("parquet").option("path", paths.table("replies"))
                    .option("checkpointLocation", paths.checkpoint).outputMode("append"))
@@ -222,11 +222,8 @@ def stream_early_stop_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def stream_reply_generation(spark: SparkSession, table_dir: str) -> DataFrame:
     """Replies generated for streamed requests with the stand-in model fitted on the prepared pairs."""
-    from chatprep.plans.exports import _sft_splits_from_raw
-    from chatprep.plans.generation import _spec, fit_standin_model
-
-    spec = _spec()
-    model = fit_standin_model(spark, _sft_splits_from_raw(spark, table_dir), spec)
+    spec = default_chat_spec()
+    model = fit_standin_model(spark, sft_splits_from_tables(spark, table_dir), spec)
     return reply_generation(spark, table_path(table_dir, "gen_requests"), read_table(spark, table_dir, "system_prompts"),
                             model, spec, StreamPaths(fresh_dir(spark, "generation")))
 
