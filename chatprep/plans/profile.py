@@ -292,3 +292,19 @@ CLEAN_TEXT_COLUMNS_SQL = f"""
 SELECT row_id, {_c('question')} AS question, {_c('answer')} AS answer, {_c('source')} AS source,
        {_c('topic')} AS topic, {_c('lang')} AS lang, crawled_at FROM qa_raw
 """
+
+
+def _ts_text(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN NULL ELSE strftime({c}, '%Y-%m-%d %H:%M:%S') || "
+            f"CASE WHEN microsecond({c}) % 1000000 <> 0 THEN '.' || "
+            f"rtrim(lpad(CAST(microsecond({c}) % 1000000 AS VARCHAR), 6, '0'), '0') ELSE '' END END")
+
+
+QA_LOAD_STRINGS_SQL = f"""
+SELECT row_id, question, answer, source, topic, lang, {_ts_text('crawled_at')} AS crawled_at FROM qa_raw
+"""
+
+STRINGIFY_TIME_COLUMNS_SQL = f"""
+SELECT request_id, prompt_id, user_input, max_new_tokens, temperature, top_p,
+       {_ts_text('requested_at')} AS requested_at FROM gen_requests
+"""

@@ -24,6 +24,8 @@ from tests.conftest import assert_same, duck
     (pr.line_feeds_to_space, pr.LINE_FEEDS_TO_SPACE_SQL),
     (pr.trim_unicode_space, pr.TRIM_UNICODE_SPACE_SQL),
     (pr.clean_text_columns, pr.CLEAN_TEXT_COLUMNS_SQL),
+    (pr.qa_load_strings, pr.QA_LOAD_STRINGS_SQL),
+    (pr.stringify_time_columns, pr.STRINGIFY_TIME_COLUMNS_SQL),
 ])
 def test_matches_sql(spark, sf_small, query, sql):
     assert_same(query(spark, sf_small), duck(sf_small), sql, digits=5)
