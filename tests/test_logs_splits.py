@@ -1,6 +1,8 @@
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chatprep.operators import logs as L
@@ -72,3 +74,12 @@ def test_split_stable_under_repartition(spark):
     a = {r.row_id: r.split for r in split_two(df, "row_id").collect()}
     b = {r.row_id: r.split for r in split_two(df.repartition(13).orderBy(F.rand(7)), "row_id").collect()}
     assert a == b and sum(v == "val" for v in a.values()) == expected_sizes(5000, [0.2])[0] == 1000
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.integers(min_value=1, max_value=400), st.integers(min_value=0, max_value=10_000))
+def test_split_sizes_property(spark, n, seed):
+    df = spark.range(n).withColumnRenamed("id", "row_id")
+    got = {r.split: r["count"] for r in split_three(df, "row_id", seed=seed).groupBy("split").count().collect()}
+    t, v = expected_sizes(n, [0.1, 0.1667])
+    assert (got.get("test", 0), got.get("val", 0), got.get("train", 0)) == (t, v, n - t - v)
