@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatprep.session import fresh_dir
+
 
 def table_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name}.parquet"
@@ -39,11 +41,19 @@ def read_parquet(spark: SparkSession, path: str, spread_small: bool = True) -> D
     return spread(df) if spread_small else df
 
 
+# Frees a query's shuffle files when it ends instead of when the driver happens to collect its garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back: a lineage cut that
-    several outputs can share and that survives the loss of executors, unlike a cache."""
-    from chatprep.session import fresh_dir
-
+    several outputs can share and that survives the loss of executors, unlike a cache. Shuffle files
+    of the write are freed at once."""
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
