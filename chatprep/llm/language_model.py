@@ -24,7 +24,7 @@ from chatprep.session import ship_package
 from chatprep.sources.tables import materialize
 
 BACKOFF = 0.4
-SLICES = 4
+SLICES = 2
 _START = np.uint64(1)  # stands before a text's first word
 
 
@@ -88,9 +88,11 @@ def score_documents(spark: SparkSession, docs: DataFrame, slices: int = SLICES)
         counts = materialize(spark, counts.join(words.toDF("before", "n_before"), "before").select(
             "pair", F.log((F.col("n") - 1) / (F.col("n_before") - 1)).alias("seen")), "pair-counts")
         pairs = docs.mapInArrow(_pairs(place, slices, False), "pair long, word long, doc_id long")
-        joined = pairs.join(counts.hint("shuffle_hash"), "pair", "left")
+        joined = pairs.filter("pair IS NOT NULL").join(counts.hint("shuffle_hash"), "pair", "left")
         backed_off = F.log(F.lit(BACKOFF) * F.coalesce(F.col("n") - 1, F.lit(0.5)) / total)
-        scored = joined.filter("seen IS NOT NULL").select("doc_id", "seen").union(
+        # The condition on the word drops no row; with it, both branches need the same columns of the
+        # exploded pairs and share one exchange.
+        scored = joined.filter("seen IS NOT NULL AND (word IS NOT NULL OR seen IS NULL)").select("doc_id", "seen").union(
             joined.filter("seen IS NULL").select("doc_id", "word").join(known_words.hint("shuffle_hash"), "word", "left")
             .select("doc_id", backed_off))
         part = materialize(spark, scored.groupBy("doc_id").agg(F.count("*").alias("n_words"), F.sum("seen").alias("log_score")), "scores")
