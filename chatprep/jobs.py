@@ -6,7 +6,7 @@
     python -m chatprep.jobs sft-splits --csv medicalqa_csv/ --output splits/ --system "..."
     python -m chatprep.jobs report --tables tables/ --output report/
 
-Outputs are written as new versions of the given folders (see ``chatprep.sources.versions``).
+Output folders must not exist yet; a job never deletes or appends to what it was given.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ import sys
 
 from chatprep.session import build_session
 from chatprep.sources.files import require_path, write_json
-from chatprep.sources.versions import new_version
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -49,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
         from chatprep.plans.qa import prepare_qa
         from chatprep.sources.tables import read_parquet
 
-        prepare_qa(read_parquet(spark, args.input)).write.parquet(new_version(args.output))
+        prepare_qa(read_parquet(spark, args.input)).write.parquet(args.output)
     elif args.job == "export":
         from chatprep.plans.exports import export_qa
 
@@ -65,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "report":
         from chatprep.plans.report import qa_profile_report
 
-        write_json(qa_profile_report(spark, args.tables), new_version(args.output))
+        write_json(qa_profile_report(spark, args.tables), args.output)
     spark.stop()
     return 0
 

@@ -6,21 +6,19 @@ that builds a model object on the executor (once per task); the model must offer
 * ``generate(prompt_ids, max_new_tokens, temperature, top_p, rng) -> list[int]`` (new ids only), and
 * ``nll(ids) -> (sum of negative log-likelihoods, number of predicted tokens)``.
 
-:class:`BigramModel` is such a model: a count-based bigram language model fitted with Spark on
-tokenized text (pair counts are a partial aggregate), keeping each token's ``top_k`` most frequent
-successors as its sampling candidates so that its size is bounded by the vocabulary size, and shipped
-to executors as a broadcast. :func:`bigram_loss` scores held-out text under the full, unpruned bigram
-counts with joins, without any model on the executors.
+:class:`ContextModel` is a small stand-in that can generate: next-token counts by the previous token's
+context class, fitted with Spark on all adjacent pairs. Its size is bounded by the vocabulary, so it
+can be shipped to the executors. :func:`bigram_loss` scores held-out text under full bigram counts with
+joins, without any model on the executors.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatprep.functions.chat import extract_reply_last
@@ -63,82 +61,62 @@ def bigram_loss(train: DataFrame, heldout: DataFrame, vocab_size: int, ids_col:
             .withColumn("perplexity", F.exp("eval_loss")))
 
 
-def bigram_counts(df: DataFrame, ids_col: str = "input_ids", top_k: int = 50) -> DataFrame:
-    """``prev, next, count`` for the ``top_k`` most frequent successors of every token (the candidates
-    of top-k sampling), plus ``prev_total`` (all successors counted)."""
-    counts = pair_counts(df, ids_col)
-    by_prev = Window.partitionBy("prev")
-    ranked = (counts.withColumn("prev_total", F.sum("count").over(by_prev))
-              .withColumn("_r", F.row_number().over(by_prev.orderBy(F.desc("count"), "next"))))
-    return ranked.filter(F.col("_r") <= top_k).drop("_r")
+CONTEXTS = 16
 
 
-class BigramModel:
-    """Sampler and scorer over pruned bigram counts (add-one smoothing over ``vocab_size`` ids)."""
+def context_counts(df: DataFrame, ids_col: str = "input_ids", contexts: int = CONTEXTS) -> DataFrame:
+    """``context, next, count`` over every adjacent pair, where a token's context is its id modulo
+    ``contexts``: at most ``contexts`` rows for each id of the vocabulary, whatever the corpus size."""
+    return pair_counts(df, ids_col).groupBy((F.col("prev") % contexts).cast("int").alias("context"), "next").agg(
+        F.sum("count").alias("count"))
 
-    def __init__(self, prev: np.ndarray, nxt: np.ndarray, count: np.ndarray, totals: dict[int, int],
-                 vocab_size: int, stop_ids: tuple[int, ...] = ()):
-        order = np.lexsort((nxt, prev))
-        self.prev, self.next, self.count = prev[order], nxt[order], count[order].astype(float)
-        self.totals, self.vocab_size, self.stop_ids = totals, vocab_size, set(stop_ids)
 
-    @classmethod
-    def from_pandas(cls, pdf: pd.DataFrame, vocab_size: int, stop_ids: tuple[int, ...] = ()) -> BigramModel:
-        totals = dict(zip(pdf["prev"].astype(int), pdf["prev_total"].astype(int)))
-        return cls(pdf["prev"].to_numpy(np.int64), pdf["next"].to_numpy(np.int64), pdf["count"].to_numpy(np.int64),
-                   totals, vocab_size, stop_ids)
+class ContextModel:
+    """Sampler over next-token counts by context; an unknown context falls back to all counts."""
 
-    def successors(self, token: int) -> tuple[np.ndarray, np.ndarray]:
-        lo, hi = np.searchsorted(self.prev, token, "left"), np.searchsorted(self.prev, token, "right")
-        return self.next[lo:hi], self.count[lo:hi]
+    def __init__(self, table: pd.DataFrame, contexts: int = CONTEXTS, stop_ids: tuple[int, ...] = ()):
+        self.contexts, self.stop_ids = contexts, set(stop_ids)
+        groups = {int(context): group for context, group in table.groupby("context")}
+        groups[-1] = table.groupby("next", as_index=False)["count"].sum()
+        self._sorted = {}
+        for context, group in groups.items():
+            group = group.sort_values(["count", "next"], ascending=[False, True])
+            self._sorted[context] = group["next"].to_numpy(np.int64), group["count"].to_numpy(float)
+        self._chances: dict[tuple[int, float, float], np.ndarray] = {}
+
+    def _cumulative(self, context: int, temperature: float, top_p: float) -> np.ndarray:
+        """Running chances of the most frequent tokens that together reach ``top_p``."""
+        key = context, temperature, top_p
+        if key not in self._chances:
+            logits = np.log(self._sorted[context][1]) / max(temperature, 1e-6)
+            running = np.cumsum(np.exp(logits - logits.max()))
+            kept = running[:int(np.searchsorted(running, top_p * running[-1])) + 1]
+            self._chances[key] = kept / kept[-1]
+        return self._chances[key]
 
     def generate(self, prompt_ids, max_new_tokens: int, temperature: float, top_p: float, rng) -> list[int]:
         out: list[int] = []
-        token = int(prompt_ids[-1]) if len(prompt_ids) else None
-        for _ in range(int(max_new_tokens)):
-            if token is None:
-                break
-            nxt, cnt = self.successors(token)
-            if len(nxt) == 0:
-                break
-            logits = np.log(cnt) / max(float(temperature), 1e-6)
-            p = np.exp(logits - logits.max())
-            p /= p.sum()
-            order = np.argsort(-p, kind="stable")
-            keep = order[: int(np.searchsorted(np.cumsum(p[order]), float(top_p)) + 1)]
-            q = p[keep] / p[keep].sum()
-            token = int(nxt[keep[rng.choice(len(keep), p=q)]])
+        token = int(prompt_ids[-1]) if len(prompt_ids) else -1
+        while len(out) < max_new_tokens and len(self._sorted[-1][0]):
+            context = token % self.contexts if token >= 0 else -1
+            context = context if context in self._sorted else -1
+            running = self._cumulative(context, float(temperature), float(top_p))
+            token = int(self._sorted[context][0][min(np.searchsorted(running, rng.random(), "right"), len(running) - 1)])
             out.append(token)
             if token in self.stop_ids:
                 break
         return out
 
-    def nll(self, ids) -> tuple[float, int]:
-        total, n = 0.0, 0
-        for a, b in zip(ids[:-1], ids[1:]):
-            nxt, cnt = self.successors(int(a))
-            hit = np.nonzero(nxt == int(b))[0]
-            c = float(cnt[hit[0]]) if len(hit) else 0.0
-            total -= math.log((c + 1.0) / (self.totals.get(int(a), 0) + self.vocab_size))
-            n += 1
-        return total, n
-
 
-def fit_bigram(spark: SparkSession, df: DataFrame, ids_col: str, vocab_size: int, top_k: int = 50,
-               stop_ids: tuple[int, ...] = ()) -> Callable[[], BigramModel]:
-    """Fit a top-k bigram sampler with Spark and return a factory that rebuilds it on executors.
+def fit_context_model(spark: SparkSession, df: DataFrame, ids_col: str, stop_ids: tuple[int, ...] = ()) -> Callable[[], ContextModel]:
+    """Count every pair with Spark and return a factory that rebuilds the sampler on executors.
 
-    Sampling draws from each token's ``top_k`` most frequent successors (top-k sampling, then top-p);
-    the table has at most ``vocab_size * top_k`` rows whatever the corpus size, which is the bound that
-    makes collecting and broadcasting it safe. Exact scoring uses :func:`bigram_loss` instead.
+    The collected table is bounded by the vocabulary size times ``CONTEXTS``.
     """
-    table = bigram_counts(df, ids_col, top_k).toPandas()
-    if len(table) > vocab_size * top_k:
-        raise ValueError("bigram table exceeds its bound")
-    shared = spark.sparkContext.broadcast(table)
+    shared = spark.sparkContext.broadcast(context_counts(df, ids_col).toPandas())
 
-    def make() -> BigramModel:
-        return BigramModel.from_pandas(shared.value, vocab_size, stop_ids)
+    def make() -> ContextModel:
+        return ContextModel(shared.value, CONTEXTS, stop_ids)
 
     return make
 

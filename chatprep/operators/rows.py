@@ -52,35 +52,19 @@ def key_counts(df: DataFrame, keys, name: str = "copies") -> DataFrame:
     return df.groupBy(*_as_list(keys)).agg(F.count(F.lit(1)).alias(name))
 
 
-HOT_KEY_SHARE = 1e-4  # a key holding more than this share of all rows is matched map-side
-
-
-def duplicate_rows(df: DataFrame, keys, name: str = "copies", hot_share: float = HOT_KEY_SHARE) -> DataFrame:
+def duplicate_rows(df: DataFrame, keys, name: str = "copies") -> DataFrame:
     """Every row whose key is shared by at least two rows, first included, with the group size.
 
-    Group sizes come from a partially aggregated count. Rows are matched back to their group size
-    in two parts so that a hot key never lands in one task: keys holding more than ``hot_share`` of
-    all rows (at most ``1 / hot_share`` keys, so a table of proven size) are broadcast and matched
-    map-side; only rows of the other keys are shuffled for a join on the key. Null keys are one
-    group (null-safe matching).
+    Group sizes are a partially aggregated count with one row per key, joined back to the rows. The
+    join may be split where a key is hot (adaptive skew join), as each part needs only that key's one
+    count. Null keys are one group (null-safe matching).
     """
     keys = _as_list(keys)
     renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
-    counts = (key_counts(df, keys, "_copies").filter(F.col("_copies") > 1)
-              .select(*[F.col(k).alias(v) for k, v in renamed.items()], "_copies"))
-    total = df.agg(F.count(F.lit(1)).alias("n")).scalar()
-    is_hot = F.col("_copies") > total * F.lit(hot_share)
-    hot = F.broadcast(counts.filter(is_hot))
-    cold = counts.filter(~is_hot)
-
-    def matched(rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
-        return rows.join(groups, [F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()], how)
-
-    columns = [F.col(c) for c in df.columns]
-    hot_rows = matched(df, hot, "inner").select(*columns, F.col("_copies").alias(name))
-    rest = matched(df, hot, "left_anti")
-    cold_rows = matched(rest, cold, "inner").select(*columns, F.col("_copies").alias(name))
-    return hot_rows.unionByName(cold_rows)
+    counts = (key_counts(df, keys, name).filter(F.col(name) > 1)
+              .select(*[F.col(k).alias(v) for k, v in renamed.items()], name))
+    matched = df.join(counts, [F.col(k).eqNullSafe(F.col(v)) for k, v in renamed.items()])
+    return matched.select(*df.columns, name)
 
 
 def keep_longer_than(df: DataFrame, col: str, n: float = 3) -> DataFrame:
@@ -110,5 +94,5 @@ def longest_row(df: DataFrame, col: str, order_col: str) -> DataFrame:
 
 
 def row_at(df: DataFrame, i: int, order_col: str) -> DataFrame:
-    """The row at zero-based position ``i`` in ``order_col`` order."""
-    return df.orderBy(F.col(order_col)).limit(i + 1).orderBy(F.col(order_col).desc()).limit(1)
+    """The row at zero-based position ``i`` in ``order_col`` order; none if there are fewer rows."""
+    return df.orderBy(F.col(order_col)).offset(i).limit(1)

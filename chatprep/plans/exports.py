@@ -1,8 +1,8 @@
 """File-producing jobs: the preparation export, the exploratory export, CSV and split-folder round
 trips, and the training-data steps (render, split, save, tokenize, pack or mask).
 
-Outputs are versioned folders (see :mod:`chatprep.sources.versions`): a rerun writes new versions and
-readers resolve the latest committed one, so nothing is appended to and nothing given is deleted.
+Outputs are written to the given paths, which must not exist yet: any reader finds exactly one run's
+rows there, nothing is appended to, and nothing that a job was given is deleted.
 Each job writes its main result once to a work table under the checkpoint folder and derives every
 file from that table, so the upstream plan runs once however many files are written.
 """
@@ -23,8 +23,7 @@ from chatprep.plans.qa import QA_PREPARE_EXPLORATORY_SQL, QA_PREPARE_SQL, prepar
 from chatprep.session import fresh_dir
 from chatprep.sources.files import (read_all_splits, read_csv, require_path, write_csv, write_messages_jsonl,
                                     write_prompt_response_jsonl, write_splits)
-from chatprep.sources.tables import materialize, read_parquet, spread, table_path
-from chatprep.sources.versions import new_version, resolve
+from chatprep.sources.tables import materialize, read_parquet, table_path
 
 MAX_LEN = 1024
 
@@ -43,9 +42,9 @@ def export_qa(spark: SparkSession, input_path: str, csv_path: str, train_path: s
         require_path(path, what)
     prepared = prepare_qa(read_parquet(spark, input_path)).select("row_id", "question", "answer")
     table = materialize(spark, split_two(prepared, "row_id", val_fraction, seed), "qa-export")
-    write_csv(table.select("question", "answer"), new_version(csv_path))
-    write_messages_jsonl(table.filter(F.col("split") == "train"), new_version(train_path), system)
-    write_messages_jsonl(table.filter(F.col("split") == "val"), new_version(val_path), system)
+    write_csv(table.select("question", "answer"), csv_path)
+    write_messages_jsonl(table.filter(F.col("split") == "train"), train_path, system)
+    write_messages_jsonl(table.filter(F.col("split") == "val"), val_path, system)
     return table
 
 
@@ -55,7 +54,7 @@ def export_qa_csv(spark: SparkSession, input_path: str, csv_path: str) -> None:
     require_path(input_path, "input")
     require_path(csv_path, "CSV output")
     prepared = prepare_qa(read_parquet(spark, input_path))
-    write_csv(prepared.select("question", "answer"), new_version(csv_path))
+    write_csv(prepared.select("question", "answer"), csv_path)
 
 
 def export_qa_exploratory(spark: SparkSession, input_path: str, train_path: str, val_path: str, seed: int = 42,
@@ -67,8 +66,8 @@ def export_qa_exploratory(spark: SparkSession, input_path: str, train_path: str,
         require_path(path, what)
     prepared = prepare_qa_exploratory(read_parquet(spark, input_path)).select("row_id", "question", "answer")
     table = materialize(spark, split_two(prepared, "row_id", val_fraction, seed), "qa-export-exploratory")
-    write_prompt_response_jsonl(table.filter(F.col("split") == "train"), new_version(train_path))
-    write_prompt_response_jsonl(table.filter(F.col("split") == "val"), new_version(val_path))
+    write_prompt_response_jsonl(table.filter(F.col("split") == "train"), train_path)
+    write_prompt_response_jsonl(table.filter(F.col("split") == "val"), val_path)
     return table.select("row_id", F.col("question").alias("prompt"), F.col("answer").alias("response"), "split")
 
 
@@ -79,12 +78,12 @@ def sft_splits(spark: SparkSession, csv_path: str, out_path: str, system: str |
     equal rows are interchangeable, so the split is keyed on their content."""
     require_path(csv_path, "CSV input")
     require_path(out_path, "splits output")
-    pairs = read_csv(spark, resolve(spark, csv_path)).select("question", "answer")
+    pairs = read_csv(spark, csv_path).select("question", "answer")
     text = render_chat([("system", F.lit(system)), ("user", F.col("question")), ("assistant", F.col("answer"))],
                        template)
     rendered = pairs.withColumn("text", text)
     table = materialize(spark, split_three(rendered, ["question", "answer"], 0.1, 0.1667, seed), "sft-splits")
-    write_splits(table, new_version(out_path))
+    write_splits(table, out_path)
     return table
 
 
@@ -120,7 +119,7 @@ def sft_masked(splits: DataFrame, spec: TokenizerSpec, system: str | None, max_l
     assistant = encode_locally(spec, template.header("assistant"))
     ids = F.slice(tokenize_segments(chat_segments(F.lit(system), F.col("question"), F.col("answer"), template), spec),
                   1, max_len)
-    out = spread(splits).withColumn("input_ids", ids)
+    out = splits.withColumn("input_ids", ids)
     labels = response_labels(F.col("input_ids"), user, assistant)
     return out.select(
         "question", "answer", "split", "input_ids",
@@ -165,9 +164,8 @@ def qa_exploratory_export_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def csv_roundtrip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as CSV with byte-order mark and read the folder back as one table of texts."""
-    version = new_version(path)
-    write_csv(df, version)
-    return read_csv(spark, resolve(spark, path))
+    write_csv(df, path)
+    return read_csv(spark, path)
 
 
 def csv_roundtrip_qa(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -180,7 +178,7 @@ def csv_roundtrip_qa(spark: SparkSession, table_dir: str) -> DataFrame:
 def splits_union_read(spark: SparkSession, table_dir: str) -> DataFrame:
     """A 75/15/10 split saved as one JSON folder per split and read back as one table."""
     qa = read_parquet(spark, table_path(table_dir, "qa_raw")).select("row_id", "question", "answer")
-    path = new_version(fresh_dir(spark, "splits-union"))
+    path = fresh_dir(spark, "splits-union")
     write_splits(split_three(qa, "row_id"), path)
     back = read_all_splits(spark, path, "row_id bigint, question string, answer string")
     return back.select("row_id", "question", "answer", "split")

@@ -1,7 +1,7 @@
 """Reply generation and held-out evaluation jobs.
 
 The fine-tuned model itself is outside the engine; these jobs take a model factory. When none is
-given they fit the stand-in :class:`~chatprep.operators.generation.BigramModel` on the training split of
+given they fit the stand-in :class:`~chatprep.operators.generation.ContextModel` on the training split of
 the prepared pairs (rendered as chat text and tokenized with the chat tokenizer), so the whole job -
 render, tokenize, sample or score, decode, cut - runs over the given tables.
 """
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatprep.functions.chat import DEFAULT_TEMPLATE
-from chatprep.operators.generation import batch_generate, bigram_loss, evaluate_loss, fit_bigram
-from chatprep.operators.tokens import TokenizerSpec, chat_tokenizer, tokenize
-from chatprep.plans.chat import effective_settings, render_requests
-from chatprep.plans.exports import sft_splits_from_tables
+from chatprep.operators.generation import batch_generate, bigram_loss, evaluate_loss, fit_context_model
+from chatprep.operators.tokens import TokenizerSpec, chat_tokenizer, tokenize, tokenize_segments
+from chatprep.plans.chat import effective_settings, render_requests, system_prompt
+from chatprep.plans.exports import chat_segments, sft_splits_from_tables
 from chatprep.sources.tables import materialize, read_table
 
 MAX_LEN = 1024
@@ -27,12 +27,12 @@ def default_chat_spec() -> TokenizerSpec:
     return chat_tokenizer(DEFAULT_TEMPLATE.specials)
 
 
-def fit_standin_model(spark: SparkSession, splits: DataFrame, spec: TokenizerSpec) -> Callable:
-    """Bigram stand-in (top-50 sampling) fitted on the 'train' split's rendered texts."""
-    tok = spec.load()
-    train = tokenize(splits.filter(F.col("split") == "train"), "text", spec, MAX_LEN)
-    stop = (tok.token_to_id(DEFAULT_TEMPLATE.turn_end),)
-    return fit_bigram(spark, train, "input_ids", tok.get_vocab_size(with_added_tokens=True), 50, stop)
+def fit_standin_model(spark: SparkSession, splits: DataFrame, spec: TokenizerSpec, system: str | None) -> Callable:
+    """Stand-in sampler fitted on the 'train' split. Headers are encoded as segments of their own, so
+    that the ids before a reply are those that a prompt ends with."""
+    chat = chat_segments(F.lit(system), F.col("question"), F.col("answer"))
+    train = splits.filter(F.col("split") == "train").select(F.slice(tokenize_segments(chat, spec), 1, MAX_LEN).alias("input_ids"))
+    return fit_context_model(spark, train, "input_ids", (spec.load().token_to_id(DEFAULT_TEMPLATE.turn_end),))
 
 
 def heldout_eval(spark: SparkSession, splits: DataFrame, make_scorer: Callable, spec: TokenizerSpec,
@@ -62,6 +62,6 @@ def generate_replies(requests: DataFrame, prompts: DataFrame, make_model: Callab
 
 def reply_generation_job(spark: SparkSession, table_dir: str) -> DataFrame:
     spec = default_chat_spec()
-    model = fit_standin_model(spark, sft_splits_from_tables(spark, table_dir), spec)
+    model = fit_standin_model(spark, sft_splits_from_tables(spark, table_dir), spec, system_prompt(spark, table_dir, 2))
     return generate_replies(read_table(spark, table_dir, "gen_requests"),
                             read_table(spark, table_dir, "system_prompts"), model, spec)

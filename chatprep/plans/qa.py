@@ -21,7 +21,6 @@ from chatprep.operators.tokens import prefix_before
 from chatprep.plans.sqltext import WS as WS_CLASS_SQL, clamp, clean as sql_clean, lf, strip, untag, words
 from chatprep.session import fresh_dir
 from chatprep.sources.tables import materialize, read_parquet, read_table, table_path
-from chatprep.sources.versions import new_version
 
 LENGTHS = ["q_len", "a_len"]
 
@@ -134,11 +133,11 @@ def cleaning_stage_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def disposition_job(spark: SparkSession, input_path: str, quarantine_path: str) -> DataFrame:
-    """Account for every raw row and write the dropped ones, all columns plus ``reason``, to a new
-    version of the quarantine table. Returns ``row_id, reason`` for every row."""
+    """Account for every raw row and write the dropped ones, all columns plus ``reason``, to the new
+    quarantine table. Returns ``row_id, reason`` for every row."""
     # The measured lengths inside row_disposition are written once, so both uses below are cheap.
     disposition = row_disposition(read_parquet(spark, input_path))
-    disposition.filter(F.col("reason") != "kept").write.parquet(new_version(quarantine_path))
+    disposition.filter(F.col("reason") != "kept").write.parquet(quarantine_path)
     return disposition.select("row_id", "reason")
 
 

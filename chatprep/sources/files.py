@@ -55,14 +55,14 @@ def require_path(path: str | None, what: str) -> str:
     return str(path)
 
 
-def write_csv(df: DataFrame, path: str, bom: bool = True, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, bom: bool = True) -> None:
     """Write a headered, fully quoted UTF-8 CSV folder; with ``bom`` every part starts with U+FEFF."""
     require_path(path, "CSV output")
     out = df
     if bom:
         first = df.columns[0]
         out = df.withColumnRenamed(first, BOM + first)
-    out.write.mode(mode).options(**_CSV_WRITE).csv(path)
+    out.write.options(**_CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, paths, schema=None) -> DataFrame:
@@ -84,31 +84,30 @@ def read_csv(spark: SparkSession, paths, schema=None) -> DataFrame:
     ])
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+def write_json(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """JSON Lines folder; nulls written as null."""
     require_path(path, "JSON output")
-    writer = df.write.mode(mode).option("ignoreNullFields", "false").option("encoding", "UTF-8")
+    writer = df.write.option("ignoreNullFields", "false").option("encoding", "UTF-8")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
 
 
 def write_messages_jsonl(df: DataFrame, path: str, system: str, question: str = "question",
-                         answer: str = "answer", mode: str = "overwrite") -> None:
+                         answer: str = "answer") -> None:
     """One ``{"messages": [system, user, assistant]}`` object per row."""
-    write_json(df.select(to_messages(system, F.col(question), F.col(answer)).alias("messages")), path, mode)
+    write_json(df.select(to_messages(system, F.col(question), F.col(answer)).alias("messages")), path)
 
 
-def write_prompt_response_jsonl(df: DataFrame, path: str, question: str = "question", answer: str = "answer",
-                                mode: str = "overwrite") -> None:
+def write_prompt_response_jsonl(df: DataFrame, path: str, question: str = "question", answer: str = "answer",) -> None:
     """One ``{"prompt", "response"}`` object per row, both plain strings."""
     write_json(df.select(F.col(question).cast("string").alias("prompt"),
-                         F.col(answer).cast("string").alias("response")), path, mode)
+                         F.col(answer).cast("string").alias("response")), path)
 
 
-def write_splits(df: DataFrame, path: str, split_col: str = "split", mode: str = "overwrite") -> None:
+def write_splits(df: DataFrame, path: str, split_col: str = "split") -> None:
     """Save a split table as JSON, one folder per split value (``<path>/split=<value>/``)."""
-    write_json(df, path, mode, partition_by=[split_col])
+    write_json(df, path, partition_by=[split_col])
 
 
 def read_all_splits(spark: SparkSession, path: str, schema, split_col: str = "split",

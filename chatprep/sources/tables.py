@@ -11,34 +11,18 @@ def table_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name}.parquet"
 
 
-SPREAD_MIN_BYTES = 256 * 1024
+def read_table(spark: SparkSession, table_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Load the whole table ``<table_dir>/<name>.parquet`` (a file or a folder of part files)."""
+    return read_parquet(spark, table_path(table_dir, name), partitions)
 
 
-def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Spread a table over the cluster's cores when its scan yields fewer partitions than that.
+def read_parquet(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Load a whole Parquet table, keeping its schema.
 
-    A file with one row group is read by one task; the text and tokenizer work that follows is
-    CPU-bound, so a round-robin repartition pays for itself. Lookup tables below ``min_bytes`` (by the
-    optimizer's size estimate) and large tables, which already have many scan splits, are returned
-    unchanged. The check is made at planning time and reads no data.
+    ``partitions`` deals the rows out anew; it pays only for CPU-heavy work on a table in few files.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(target) if size >= min_bytes else df
-
-
-def read_table(spark: SparkSession, table_dir: str, name: str, spread_small: bool = True) -> DataFrame:
-    """Load the whole table ``<table_dir>/<name>.parquet`` (a file or a folder of part files)."""
-    df = spark.read.parquet(table_path(table_dir, name))
-    return spread(df) if spread_small else df
-
-
-def read_parquet(spark: SparkSession, path: str, spread_small: bool = True) -> DataFrame:
-    """Load a whole Parquet table, keeping its schema (spread over the cores if it is one split)."""
     df = spark.read.parquet(path)
-    return spread(df) if spread_small else df
+    return df.repartition(partitions) if partitions else df
 
 
 # Frees a query's shuffle files when it ends instead of when the driver happens to collect its garbage.

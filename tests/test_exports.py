@@ -4,14 +4,13 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from chatprep.operators.tokens import chat_tokenizer
 from chatprep.functions.chat import DEFAULT_TEMPLATE
 from chatprep.plans import exports as ex
 from chatprep.session import fresh_dir
 from chatprep.sources.files import read_csv
-from chatprep.sources.versions import latest_version
 from tests.conftest import assert_same, duck
 
 
@@ -36,28 +35,31 @@ def read_jsonl(folder):
 def test_export_files(spark, sf_tiny):
     out = fresh_dir(spark, "export-test")
     rows = ex.export_qa(spark, f"{sf_tiny}/qa_raw.parquet", f"{out}/csv", f"{out}/train", f"{out}/val", "Sys ạ").collect()
-    csv = read_csv(spark, latest_version(spark, f"{out}/csv")).collect()
+    csv = read_csv(spark, f"{out}/csv").collect()
     assert sorted((r.question, r.answer) for r in csv) == sorted((r.question, r.answer) for r in rows)
-    first = sorted(glob.glob(os.path.join(latest_version(spark, f"{out}/csv"), "part-*")))[0]
+    first = sorted(glob.glob(os.path.join(f"{out}/csv", "part-*")))[0]
     assert open(first, "rb").read(3) == b"\xef\xbb\xbf"
     for split in ("train", "val"):
-        recs = read_jsonl(latest_version(spark, f"{out}/{split}"))
+        recs = read_jsonl(f"{out}/{split}")
         want = sorted((r.question, r.answer) for r in rows if r.split == split)
         assert sorted((m["messages"][1]["content"], m["messages"][2]["content"]) for m in recs) == want
         assert all([x["role"] for x in m["messages"]] == ["system", "user", "assistant"] for m in recs)
         assert all(m["messages"][0]["content"] == "Sys ạ" for m in recs)
     assert sum(r.split == "val" for r in rows) == math.ceil(0.2 * len(rows))
-    raw = open(sorted(glob.glob(os.path.join(latest_version(spark, f"{out}/train"), "part-*")))[0], encoding="utf-8").read()
+    raw = open(sorted(glob.glob(os.path.join(f"{out}/train", "part-*")))[0], encoding="utf-8").read()
     assert "\\u1ea1" not in raw
 
 
-def test_export_rerun_replaces(spark, sf_tiny):
+def test_outputs_hold_one_run(spark, sf_tiny):
     out = fresh_dir(spark, "export-rerun")
     args = (f"{sf_tiny}/qa_raw.parquet", f"{out}/csv", f"{out}/train", f"{out}/val", "S")
-    ex.export_qa(spark, *args)
-    n1 = len(read_csv(spark, latest_version(spark, f"{out}/csv")).collect())
-    ex.export_qa(spark, *args)
-    assert len(read_csv(spark, latest_version(spark, f"{out}/csv")).collect()) == n1
+    rows = ex.export_qa(spark, *args).collect()
+    with pytest.raises(AnalysisException):
+        ex.export_qa(spark, *args)
+    for split in ("train", "val"):
+        found = spark.read.json(f"{out}/{split}")
+        assert found.columns == ["messages"] and found.count() == sum(r.split == split for r in rows)
+    assert read_csv(spark, f"{out}/csv").count() == len(rows)
 
 
 def test_export_fails_before_reading(spark):
@@ -91,5 +93,5 @@ def test_csv_only_export_matches_full_export(spark, sf_tiny):
     out = fresh_dir(spark, "csv-only")
     ex.export_qa_csv(spark, f"{sf_tiny}/qa_raw.parquet", f"{out}/csv")
     full = ex.export_qa(spark, f"{sf_tiny}/qa_raw.parquet", f"{out}/csv2", f"{out}/t", f"{out}/v", "S")
-    a = sorted((r.question, r.answer) for r in read_csv(spark, latest_version(spark, f"{out}/csv")).collect())
+    a = sorted((r.question, r.answer) for r in read_csv(spark, f"{out}/csv").collect())
     assert a == sorted((r.question, r.answer) for r in full.collect())

@@ -1,9 +1,10 @@
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from chatprep.operators.generation import BigramModel, batch_generate, bigram_counts, evaluate_loss
+from chatprep.operators.generation import ContextModel, batch_generate, context_counts, evaluate_loss
 from chatprep.operators.tokens import chat_tokenizer
 from chatprep.functions.chat import DEFAULT_TEMPLATE
 from chatprep.plans import generation as gen
@@ -19,19 +20,19 @@ class EchoModel:
         return float(len(ids)), max(len(ids) - 1, 0)
 
 
-def test_bigram_counts(spark):
-    df = spark.createDataFrame([([1, 2, 1, 2, 3],), ([1, 2],), (None,), ([5],)], "input_ids array<int>")
-    got = {(r.prev, r.next): (r["count"], r.prev_total) for r in bigram_counts(df, top_k=1).collect()}
-    assert got == {(1, 2): (3, 3), (2, 1): (1, 2), (2, 3): (1, 2)} or got == {(1, 2): (3, 3), (2, 1): (1, 2)}
+def test_context_model_counts_every_pair(spark):
+    df = spark.createDataFrame([([1, 2, 1, 2, 3],), ([17, 2],), (None,), ([5],)], "input_ids array<int>")
+    got = {(r.context, r.next): r["count"] for r in context_counts(df, contexts=16).collect()}
+    assert got == {(1, 2): 3, (2, 1): 1, (2, 3): 1}
 
 
-def test_bigram_model_scores_and_samples():
-    pdf = __import__("pandas").DataFrame({"prev": [1, 1, 2], "next": [2, 3, 1], "count": [3, 1, 2], "prev_total": [4, 4, 2]})
-    m = BigramModel.from_pandas(pdf, vocab_size=10, stop_ids=(3,))
-    s, n = m.nll([1, 2, 9])
-    assert n == 2 and math.isclose(s, -math.log(4 / 14) - math.log(1 / 12))
-    out = m.generate([1], 20, 0.7, 0.9, np.random.default_rng(1))
-    assert 0 < len(out) <= 20 and all(t in (1, 2, 3) for t in out)
+def test_context_model_always_answers():
+    table = pd.DataFrame({"context": [1, 1, 2], "next": [2, 3, 1], "count": [3, 1, 2]})
+    model = ContextModel(table, stop_ids=(3,))
+    for last in (1, 2, 9):
+        out = model.generate([last], 20, 0.7, 0.9, np.random.default_rng(last))
+        assert 0 < len(out) <= 20 and set(out) <= {1, 2, 3}
+    assert model.generate([1], 0, 0.7, 0.9, np.random.default_rng(1)) == []
 
 
 def test_generate_independent_of_partitioning(spark):
@@ -41,7 +42,6 @@ def test_generate_independent_of_partitioning(spark):
     a = {r.request_id: (r.decoded_text, r.reply) for r in batch_generate(df, EchoModel, spec).collect()}
     b = {r.request_id: (r.decoded_text, r.reply) for r in batch_generate(df.repartition(7), EchoModel, spec).collect()}
     assert a == b and a[99] == (None, None)
-    assert a[3][1] == "" or a[3][1] is not None
 
 
 def test_evaluate_loss_ratio_of_sums(spark):
@@ -58,7 +58,8 @@ def test_jobs_run(spark, sf_tiny):
     assert len(replies) == n_req
     for x in replies:
         if x.decoded_text is not None:
-            assert x.decoded_text.startswith("system") and x.reply is not None
+            assert x.decoded_text.startswith("system") and x.n_new_tokens > 0
+    assert any(x.reply for x in replies)
 
 
 def test_stream_generation_matches_batch(spark, sf_tiny):

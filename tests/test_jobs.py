@@ -18,7 +18,7 @@ def test_prepare_cli(sf_tiny):
     assert code == 0
     import glob
 
-    assert glob.glob(f"{out}/prepared/v=*/_SUCCESS")
+    assert glob.glob(f"{out}/prepared/_SUCCESS")
 
 
 def test_cli_rejects_empty_path():

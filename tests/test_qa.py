@@ -62,11 +62,10 @@ def test_disposition_covers_input(spark):
 
 def test_quarantine_written(spark, sf_tiny):
     from chatprep.session import fresh_dir
-    from chatprep.sources.versions import latest_version
 
     q = fresh_dir(spark, "quarantine-test")
     disp = qa.disposition_job(spark, f"{sf_tiny}/qa_raw.parquet", q).collect()
-    dropped = spark.read.parquet(latest_version(spark, q)).collect()
+    dropped = spark.read.parquet(q).collect()
     assert sorted(r.row_id for r in dropped) == sorted(r.row_id for r in disp if r.reason != "kept")
     assert len(disp) == spark.read.parquet(f"{sf_tiny}/qa_raw.parquet").count()
     assert {"question", "answer", "crawled_at", "reason"} <= set(dropped[0].asDict())

@@ -1,5 +1,5 @@
 from chatprep.session import checkpoint_root, fresh_dir
-from chatprep.sources.tables import read_table, spread
+from chatprep.sources.tables import read_table
 from chatprep.sources.versions import committed_versions, latest_version, new_version
 
 
@@ -10,14 +10,9 @@ def test_checkpoint_root_is_the_configured_folder(spark):
     assert a != b and a.startswith(root)
 
 
-def test_spread_only_small_single_split_inputs(spark, sf_small):
-    target = spark.sparkContext.defaultParallelism
-    qa = read_table(spark, sf_small, "qa_raw")
-    assert qa.rdd.getNumPartitions() == target
-    prompts = read_table(spark, sf_small, "system_prompts")
-    assert prompts.rdd.getNumPartitions() == 1
-    many = spark.range(0, 1000, 1, target + 3)
-    assert spread(many) is many
+def test_tables_are_dealt_anew_only_on_request(spark, sf_small):
+    assert read_table(spark, sf_small, "qa_raw").rdd.getNumPartitions() == 1
+    assert read_table(spark, sf_small, "qa_raw", partitions=5).rdd.getNumPartitions() == 5
 
 
 def test_versions_pick_latest_committed(spark):
