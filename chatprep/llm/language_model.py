@@ -24,7 +24,7 @@ from chatprep.session import ship_package
 from chatprep.sources.tables import materialize
 
 BACKOFF = 0.4
-SLICES = 2
+SLICES = 3
 _START = np.uint64(1)  # stands before a text's first word
 
 
