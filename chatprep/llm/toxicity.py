@@ -9,7 +9,6 @@ from being taken for abuse.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -68,24 +67,25 @@ class ToxicityModel:
             yield float(1 / (1 + np.exp(-np.clip(total, -40, 40))))
 
 
-def _select(texts: list[set[str]], labels: np.ndarray) -> list[str]:
+def _joined(texts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int32), *texts])
+
+
+def _select(texts: list[np.ndarray], labels: np.ndarray, n_features: int) -> np.ndarray:
     """Features whose share differs between the labels by well more than chance."""
-    counts = [Counter(), Counter()]
-    for present, label in zip(texts, labels):
-        counts[label].update(present)
+    seen = np.array([np.bincount(_joined([t for t, own in zip(texts, labels) if own == label]), minlength=n_features) for label in (0, 1)])
     sizes = np.maximum(np.bincount(labels, minlength=2), 1)
-    names = sorted(f for f in counts[0].keys() | counts[1].keys() if counts[0][f] + counts[1][f] >= MIN_TEXTS)
-    seen = np.array([[counts[0][f], counts[1][f]] for f in names], float).reshape(-1, 2)
-    share = np.clip(seen.sum(1) / sizes.sum(), 1e-9, 1 - 1e-9)
-    deviation = np.abs(seen[:, 1] / sizes[1] - seen[:, 0] / sizes[0]) / np.sqrt(share * (1 - share) * (1 / sizes).sum())
+    share = np.clip(seen.sum(0) / sizes.sum(), 1e-9, 1 - 1e-9)
+    deviation = np.abs(seen[1] / sizes[1] - seen[0] / sizes[0]) / np.sqrt(share * (1 - share) * (1 / sizes).sum())
+    deviation[seen.sum(0) < MIN_TEXTS] = 0
     best = np.argsort(-deviation, kind="stable")[:MAX_FEATURES]
-    return [names[i] for i in best if deviation[i] >= MIN_DEVIATION]
+    return best[deviation[best] >= MIN_DEVIATION]
 
 
-def _pairs(texts: list[set[str]], place: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    found = [(row, place[f]) for row, present in enumerate(texts) for f in present if f in place]
-    rows, columns = np.array(sorted(found), np.int64).reshape(-1, 2).T
-    return rows, columns
+def _pairs(texts: list[np.ndarray], place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and the columns of the ones in a table of texts by chosen features."""
+    rows, columns = np.repeat(np.arange(len(texts)), [len(t) for t in texts]), place[_joined(texts)]
+    return rows[columns >= 0], columns[columns >= 0]
 
 
 def train(texts: Iterable[str | None], labels: Iterable[int], fairness: float = 5.0, decay: float = 1e-4,
@@ -94,23 +94,34 @@ def train(texts: Iterable[str | None], labels: Iterable[int], fairness: float =
 
     Without texts, or with one label only, the score is that label's share everywhere.
     """
-    words = [set(WORD.findall((text or "").lower())) for text in texts]
-    labels = np.fromiter(labels, np.int64, len(words))
+    numbers: dict[str, int] = {}  # of all features
+
+    def coded(words: Iterable[str]) -> np.ndarray:
+        found = dict.fromkeys(f for word in words for f in features(word))
+        return np.fromiter((numbers.setdefault(f, len(numbers)) for f in found), np.int32, len(found))
+
+    present, named, swapped, group_features = [], [], [], set()
+    for row, text in enumerate(texts):
+        words = sorted(set(WORD.findall((text or "").lower())))
+        present.append(coded(words))
+        if groups := [word for word in words if word in _SWAP]:
+            named.append(row)
+            swapped.append(coded(_SWAP.get(word, word) for word in words))
+            group_features.update(coded(groups).tolist())
+    labels = np.fromiter(labels, np.int64, len(present))
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     model = ToxicityModel({}, float(np.log(share / (1 - share))))
     if len(np.unique(labels)) < 2:
         return model
-    present = [{f for word in text for f in features(word)} for text in words]
-    named = [i for i, text in enumerate(words) if text & _SWAP.keys()]
-    swapped = [{f for word in words[i] for f in features(_SWAP.get(word, word))} for i in named]
-    names = _select(present, labels)
     # Names of groups always take part, so that their weights are held together by the penalty.
-    place = {f: i for i, f in enumerate(dict.fromkeys([*names, *[f for i in named for w in sorted(words[i] & _SWAP.keys()) for f in features(w)]]))}
+    chosen = np.union1d(_select(present, labels, len(numbers)), np.array(sorted(group_features), np.int64)).astype(np.int64)
+    place = np.full(len(numbers), -1)
+    place[chosen] = np.arange(len(chosen))
     rows, columns = _pairs(present, place)
-    own_rows, own = _pairs([present[i] for i in named], place)
+    own_rows, own = _pairs([present[row] for row in named], place)
     twin_rows, twin = _pairs(swapped, place)
 
-    n, width = len(words), len(place)
+    n, width = len(present), len(chosen)
     weights, bias = np.zeros(width), model.bias
     speed, power = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, steps + 1):
@@ -123,7 +134,7 @@ def train(texts: Iterable[str | None], labels: Iterable[int], fairness: float =
         speed, power = 0.9 * speed + 0.1 * slope, 0.99 * power + 0.01 * slope**2
         move = 0.05 * (speed / (1 - 0.9**step)) / (np.sqrt(power / (1 - 0.99**step)) + 1e-6)
         weights, bias = weights - move[:-1], bias - move[-1]
-    return ToxicityModel({f: float(weights[i]) for f, i in place.items()}, float(bias))
+    return ToxicityModel({f: float(weights[place[i]]) for f, i in numbers.items() if place[i] >= 0}, float(bias))
 
 
 def _score(model: ToxicityModel):
