@@ -4,6 +4,8 @@
     python -m chatprep.jobs export --input qa_raw.parquet --csv medicalqa_csv/ --train train/ --val val/ --system "..."
     python -m chatprep.jobs disposition --input qa_raw.parquet --quarantine quarantine/
     python -m chatprep.jobs sft-splits --csv medicalqa_csv/ --output splits/ --system "..."
+    python -m chatprep.jobs sft-dataset --csv medicalqa_csv/ --splits splits/ --output packed/ --system "..." --responses-only
+    python -m chatprep.jobs evaluate --splits splits/ --scorer my_models:load_scorer --output loss/
     python -m chatprep.jobs report --tables tables/ --output report/
 
 Output folders must not exist yet; a job never deletes or appends to what it was given.
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from importlib import import_module
 
 from chatprep.session import build_session
 from chatprep.sources.files import require_path, write_json
@@ -34,13 +37,23 @@ def main(argv: list[str] | None = None) -> int:
     s = sub.add_parser("sft-splits", help="render the clean CSV as chat text, split 75/15/10, save per split")
     for a in ("--csv", "--output", "--system"):
         s.add_argument(a, required=True)
+    t = sub.add_parser("sft-dataset", help="the clean CSV as trainer input: splits saved, examples tokenized and packed")
+    for a in ("--csv", "--splits", "--output", "--system"):
+        t.add_argument(a, required=True)
+    t.add_argument("--responses-only", action="store_true", help="label only the replies")
+    t.add_argument("--no-packing", action="store_true", help="one example a row")
+    v = sub.add_parser("evaluate", help="mean token loss of one saved split under a model")
+    for a in ("--splits", "--output"):
+        v.add_argument(a, required=True)
+    v.add_argument("--scorer", required=True, help="module:function that returns the model, called once a task")
+    v.add_argument("--split", default="test")
     r = sub.add_parser("report", help="the profile report of a folder of tables, as JSON")
     r.add_argument("--tables", required=True)
     r.add_argument("--output", required=True)
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
-    for name in ("input", "output", "csv", "train", "val", "quarantine", "tables"):
+    for name in ("input", "output", "csv", "train", "val", "quarantine", "tables", "splits"):
         if hasattr(args, name):
             require_path(getattr(args, name), name)
     spark = build_session(args.master, f"chatprep-{args.job}")
@@ -61,6 +74,18 @@ def main(argv: list[str] | None = None) -> int:
         from chatprep.plans.exports import sft_splits
 
         sft_splits(spark, args.csv, args.output, args.system)
+    elif args.job == "sft-dataset":
+        from chatprep.plans.exports import build_sft_dataset
+
+        build_sft_dataset(spark, args.csv, args.splits, args.system, packing=not args.no_packing,
+                          responses_only=args.responses_only).write.parquet(args.output)
+    elif args.job == "evaluate":
+        from chatprep.plans.generation import default_chat_spec, heldout_eval
+        from chatprep.sources.files import read_all_splits
+
+        module, name = args.scorer.split(":")
+        splits = read_all_splits(spark, args.splits, "question string, answer string, text string")
+        write_json(heldout_eval(splits, getattr(import_module(module), name), default_chat_spec(), args.split), args.output)
     elif args.job == "report":
         from chatprep.plans.report import qa_profile_report
 

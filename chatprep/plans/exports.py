@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from chatprep.functions.chat import DEFAULT_TEMPLATE, ChatTemplate, render_chat
 from chatprep.functions.labels import count_labelled, response_labels
 from chatprep.functions.text import strip_space
+from chatprep.operators.packing import pack_best_fit
 from chatprep.operators.splits import split_three, split_two
-from chatprep.operators.tokens import (TokenizerSpec, encode_locally, fast_chat_tokenizer, pack_best_fit, tokenize,
-                                       tokenize_segments)
+from chatprep.operators.tokens import TokenizerSpec, encode_locally, fast_chat_tokenizer, tokenize, tokenize_segments
 from chatprep.plans.chat import system_prompt
 from chatprep.plans.qa import QA_PREPARE_EXPLORATORY_SQL, QA_PREPARE_SQL, prepare_qa, prepare_qa_exploratory
 from chatprep.session import fresh_dir
@@ -96,10 +96,10 @@ def sft_packed(splits: DataFrame, spec: TokenizerSpec, max_len: int = MAX_LEN) -
     """Tokenize the rendered texts, cut at ``max_len`` and pack each split best fit decreasing.
     Returns ``split, input_ids, example_lengths, n_tokens``."""
     keyed = splits.withColumn("example_id", example_key("question", "answer", "text"))
-    # Tokenized once and written: packing reads its input twice (split sizes, then the packs).
+    # Tokenized once and written, as packing reads its input twice.
     tokens = materialize(splits.sparkSession, tokenize(keyed, "text", spec, max_len)
                          .select("split", "example_id", "input_ids"), "sft-tokens")
-    return pack_best_fit(tokens, max_len, lengths=True).select("split", "input_ids", "example_lengths", "n_tokens")
+    return pack_best_fit(tokens, max_len, lengths=True).drop("example_ids")
 
 
 def chat_segments(system, question, answer, template: ChatTemplate = DEFAULT_TEMPLATE):
@@ -127,15 +127,24 @@ def sft_masked(splits: DataFrame, spec: TokenizerSpec, system: str | None, max_l
         labels.alias("labels")).withColumn("n_label_tokens", count_labelled(F.col("labels")))
 
 
+def sft_masked_packed(splits: DataFrame, spec: TokenizerSpec, system: str | None, max_len: int = MAX_LEN) -> DataFrame:
+    """Examples with reply-only labels, packed best fit decreasing with their labels. Returns ``split,
+    input_ids, labels, example_lengths, n_tokens``."""
+    masked = sft_masked(splits, spec, system, max_len).select(
+        "split", example_key("question", "answer").alias("example_id"), "input_ids", "labels")
+    masked = materialize(splits.sparkSession, masked, "sft-masked")
+    return pack_best_fit(masked, max_len, labels_col="labels", lengths=True).drop("example_ids")
+
+
 def build_sft_dataset(spark: SparkSession, csv_path: str, out_path: str, system: str | None,
                       spec: TokenizerSpec | None = None, packing: bool = True, responses_only: bool = False,
                       max_len: int = MAX_LEN, seed: int = 42) -> DataFrame:
-    """Trainer input from the clean CSV: render, split 75/15/10 and save the splits, then either pack
-    the tokenized examples (``packing``) or tokenize with reply-only labels (``responses_only``)."""
+    """Trainer input from the clean CSV: render, split 75/15/10 and save the splits, then tokenize, with
+    reply-only labels if ``responses_only``, and pack the examples if ``packing``."""
     spec = spec or fast_chat_tokenizer(DEFAULT_TEMPLATE.specials)
     splits = sft_splits(spark, csv_path, out_path, system, seed)
     if responses_only:
-        return sft_masked(splits, spec, system, max_len)
+        return (sft_masked_packed if packing else sft_masked)(splits, spec, system, max_len)
     if packing:
         return sft_packed(splits, spec, max_len)
     keyed = splits.withColumn("example_id", example_key("question", "answer", "text"))
@@ -201,6 +210,12 @@ def sft_packed_job(spark: SparkSession, table_dir: str, spec: TokenizerSpec | No
     return sft_packed(sft_splits_from_tables(spark, table_dir), spec)
 
 
+def sft_masked_packed_job(spark: SparkSession, table_dir: str, spec: TokenizerSpec | None = None) -> DataFrame:
+    """Trainer input for training on replies only, in packed sequences."""
+    spec = spec or fast_chat_tokenizer(DEFAULT_TEMPLATE.specials)
+    return sft_masked_packed(sft_splits_from_tables(spark, table_dir), spec, system_prompt(spark, table_dir, 2))
+
+
 def sft_masked_job(spark: SparkSession, table_dir: str, spec: TokenizerSpec | None = None) -> DataFrame:
     spec = spec or fast_chat_tokenizer(DEFAULT_TEMPLATE.specials)
     return sft_masked(sft_splits_from_tables(spark, table_dir), spec, system_prompt(spark, table_dir, 2))

@@ -35,8 +35,7 @@ def fit_standin_model(spark: SparkSession, splits: DataFrame, spec: TokenizerSpe
     return fit_context_model(spark, train, "input_ids", (spec.load().token_to_id(DEFAULT_TEMPLATE.turn_end),))
 
 
-def heldout_eval(spark: SparkSession, splits: DataFrame, make_scorer: Callable, spec: TokenizerSpec,
-                 split: str = "test") -> DataFrame:
+def heldout_eval(splits: DataFrame, make_scorer: Callable, spec: TokenizerSpec, split: str = "test") -> DataFrame:
     """Mean loss over the held-out split's rendered texts, tokenized and cut at 1,024."""
     held = tokenize(splits.filter(F.col("split") == split), "text", spec, MAX_LEN)
     return evaluate_loss(held.filter(F.col("input_ids").isNotNull()), make_scorer)

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatprep.functions.text import WS_CLASS, clean, replace_newlines, strip_space, strip_tags, word_count
+from chatprep.operators.packing import prefix_before
 from chatprep.operators.profile import IqrClipper
 from chatprep.operators.rows import dedup_first, drop_incomplete, first_ids
-from chatprep.operators.tokens import prefix_before
 from chatprep.plans.sqltext import WS as WS_CLASS_SQL, clamp, clean as sql_clean, lf, strip, untag, words
 from chatprep.session import fresh_dir
 from chatprep.sources.tables import materialize, read_parquet, read_table, table_path
@@ -283,12 +283,11 @@ SELECT normalized, topic, n_rows, n_variants FROM c JOIN v USING (normalized)
 """
 
 
-def late_rows(df: DataFrame, id_col: str = "row_id", time_col: str = "crawled_at",
-              rows_per_block: int = 1_000_000) -> DataFrame:
+def late_rows(df: DataFrame, id_col: str = "row_id", time_col: str = "crawled_at") -> DataFrame:
     """Rows ingested late: their ``time_col`` is older than that of some row with a smaller id.
     Returns ``id, time, newest_earlier`` (the latest time among rows ingested before)."""
     rows = df.select(id_col, time_col, F.lit(0).alias("_all"))
-    walked = prefix_before(rows, "_all", id_col, time_col, "newest_earlier", "max", rows_per_block)
+    walked = prefix_before(rows, "_all", id_col, time_col, "newest_earlier", "max")
     return walked.filter(F.col(time_col) < F.col("newest_earlier")).select(id_col, time_col, "newest_earlier")
 
 

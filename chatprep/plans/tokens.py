@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatprep.functions.labels import contains_marker, count_labelled, response_labels
-from chatprep.operators.tokens import (TokenizerSpec, detokenize, fast_plain_tokenizer, pack_best_fit, pack_concat,
-                                       plain_tokenizer, tokenize, truncation_report)
+from chatprep.operators.packing import pack_best_fit, pack_concat
+from chatprep.operators.tokens import TokenizerSpec, detokenize, fast_plain_tokenizer, plain_tokenizer, tokenize, truncation_report
 from chatprep.sources.tables import read_table
 
 # Ids of the tokenized-example layout (see the module docstring).

@@ -2,6 +2,7 @@ import glob
 import json
 import math
 import os
+from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -95,3 +96,30 @@ def test_csv_only_export_matches_full_export(spark, sf_tiny):
     full = ex.export_qa(spark, f"{sf_tiny}/qa_raw.parquet", f"{out}/csv2", f"{out}/t", f"{out}/v", "S")
     a = sorted((r.question, r.answer) for r in read_csv(spark, f"{out}/csv").collect())
     assert a == sorted((r.question, r.answer) for r in full.collect())
+
+
+def cut_packs(packs, *arrays):
+    """The examples of all packs: their split, then each array's part."""
+    for p in packs:
+        at = 0
+        for n in p.example_lengths:
+            yield p.split, *(tuple(p[name][at:at + n]) for name in arrays)
+            at += n
+
+
+def test_packed_examples_are_the_rendered_texts(spark, sf_tiny):
+    spec = chat_tokenizer(DEFAULT_TEMPLATE.specials)
+    tokenizer = spec.load()
+    splits = ex.sft_splits_from_tables(spark, sf_tiny)
+    rows = splits.collect()
+    want = Counter((r.split, tuple(tokenizer.encode(r.text, add_special_tokens=False).ids[:1024])) for r in rows)
+    assert Counter(cut_packs(ex.sft_packed(splits, spec).collect(), "input_ids")) == want
+
+    answers = Counter()
+    for split, ids, labels in cut_packs(ex.sft_masked_packed(splits, spec, "Made up").collect(), "input_ids", "labels"):
+        kept = [x for x in labels if x != -100]
+        assert all(b in (-100, a) for a, b in zip(ids, labels)) and list(ids[len(ids) - len(kept):]) == kept
+        answers[split, tokenizer.decode(kept, skip_special_tokens=False) if len(ids) < 1024 else None] += 1
+    short = Counter({k: n for k, n in answers.items() if k[1] is not None})
+    assert short and short <= Counter((r.split, r.answer + "<|eot_id|>") for r in rows)
+    assert sum(answers.values()) == len(rows)

@@ -89,7 +89,7 @@ def test_late_rows_across_blocks(spark):
     rng = random.Random(5)
     rows = [(i, rng.randint(0, 10_000)) for i in range(2000)]
     df = spark.createDataFrame(rows, "row_id long, t long").withColumnRenamed("t", "crawled_at")
-    got = {r.row_id: r.newest_earlier for r in qa.late_rows(df, rows_per_block=150).collect()}
+    got = {r.row_id: r.newest_earlier for r in qa.late_rows(df).collect()}
     want, best = {}, None
     for i, t in rows:
         if best is not None and t < best:

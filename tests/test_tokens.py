@@ -1,9 +1,11 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from chatprep.operators.tokens import best_fit_decreasing, pack_best_fit, plain_tokenizer
+from chatprep.operators.packing import pack_best_fit, plan_packs
+from chatprep.operators.tokens import plain_tokenizer
 from chatprep.plans import tokens as tk
 from tests.conftest import assert_same, duck
 
@@ -54,20 +56,35 @@ def test_unlabeled(spark, sf_small):
     assert got == want
 
 
-def test_best_fit_example():
-    bins = best_fit_decreasing([7, 5, 4, 3, 1], [1, 2, 3, 4, 5], 10)
-    assert sorted(sorted([7, 5, 4, 3, 1][i] for i in b) for b in bins) == [[1, 4, 5], [3, 7]]
+def best_fit_loads(lengths, capacity):
+    """Loads of the packs when examples, longest first, join the fullest pack that they fit in."""
+    loads = []
+    for n in sorted(lengths, reverse=True):
+        fitting = [i for i, load in enumerate(loads) if load + n <= capacity]
+        if fitting:
+            loads[max(fitting, key=loads.__getitem__)] += n
+        else:
+            loads.append(n)
+    return sorted(loads)
 
 
-def test_best_fit_properties():
+def test_packs_planned_from_counts_equal_one_by_one_packing():
     rng = random.Random(3)
-    for _ in range(50):
-        lens = [rng.randint(1, 1024) for _ in range(rng.randint(1, 300))]
-        bins = best_fit_decreasing(lens, list(range(len(lens))), 1024)
-        loads = [sum(lens[i] for i in b) for b in bins]
-        assert sorted(i for b in bins for i in b) == list(range(len(lens)))
-        assert max(loads) <= 1024
-        assert all(a + b > 1024 for i, a in enumerate(loads) for b in loads[i + 1:])
+    for capacity in (1, 10, 100, 1024):
+        for _ in range(40):
+            lengths = [rng.randint(1, rng.choice([capacity, capacity // 9 + 1])) for _ in range(rng.randint(1, 300))]
+            loads, placed = Counter(), Counter()
+            for length, start, stop, per_pack, first in plan_packs(Counter(lengths), capacity):
+                assert start == placed[length] and (stop - start) % per_pack == 0
+                placed[length] = stop
+                for rank in range(start, stop):
+                    loads[first + (rank - start) // per_pack] += length
+            assert placed == Counter(lengths) and sorted(loads.values()) == best_fit_loads(lengths, capacity)
+
+
+def test_packing_work_does_not_grow_with_the_number_of_examples():
+    counts = {n: 10**9 + n * 7919 for n in range(1, 1025)}
+    assert len(plan_packs(counts, 1024)) < 50_000
 
 
 def test_pack_queries(spark, sf_small):
@@ -90,12 +107,19 @@ def test_pack_queries(spark, sf_small):
             assert all(a + b > 1024 for i, a in enumerate(loads) for b in loads[i + 1:])
 
 
-def test_pack_groups_bounded(spark):
-    rows = [(i, "train", [1] * (1 + (i * 37) % 700)) for i in range(400)]
+def test_packing_copies_and_odd_rows(spark):
+    rows = [(i, "train", [i] * (1 + (i * 37) % 700)) for i in range(200)] + [(7, "train", [7, 7])] * 300
+    rows += [(None, None, [1] * 1500), (8, None, [2]), (9, "val", []), (9, "val", None)]
     df = spark.createDataFrame(rows, "example_id long, split string, input_ids array<int>")
-    packs = pack_best_fit(df, 1024, group_rows=100).collect()
-    assert sorted(e for p in packs for e in p.example_ids) == list(range(400))
-    assert max(p.n_tokens for p in packs) <= 1024
+    packs = pack_best_fit(df, 1024, lengths=True).collect()
+    assert Counter(e for p in packs for e in p.example_ids) == Counter(e for e, _, ids in rows if ids)
+    for split in ("train", None):
+        lengths = [min(len(ids), 1024) for _, s, ids in rows if s == split and ids]
+        assert sorted(p.n_tokens for p in packs if p.split == split) == best_fit_loads(lengths, 1024)
+    for p in packs:
+        if p.split:
+            assert list(p.input_ids) == [e for e, n in zip(p.example_ids, p.example_lengths) for _ in range(n)]
+    assert pack_best_fit(df.limit(0)).count() == 0
 
 
 def test_tokenize_matches_direct_calls(spark, sf_small):
@@ -128,7 +152,7 @@ def test_packing_efficiency(spark, sf_small):
     raw = spark.read.parquet(f"{sf_small}/token_examples.parquet").collect()
     for split, r in rows.items():
         lens = [min(len(x.input_ids), 1024) for x in raw if x.split == split and x.input_ids]
-        bins = best_fit_decreasing(lens, list(range(len(lens))), 1024)
+        bins = best_fit_loads(lens, 1024)
         assert (r.n_examples, r.n_packs, r.n_tokens) == (len(lens), len(bins), sum(lens))
         assert r.pack_fill >= r.padded_fill and r.sequences_saved == len(lens) - len(bins)
 
@@ -136,13 +160,13 @@ def test_packing_efficiency(spark, sf_small):
 def test_pack_concat_across_blocks(spark):
     import random
 
-    from chatprep.operators.tokens import pack_concat
+    from chatprep.operators.packing import pack_concat
 
     rng = random.Random(11)
     rows = [(i * 7 + rng.randint(0, 6), rng.choice(["train", "val"]), [rng.randint(0, 99) for _ in range(rng.randint(0, 300))])
             for i in range(400)] + [(10_000, "train", None)]
     df = spark.createDataFrame(rows, "example_id long, split string, input_ids array<int>")
-    got = {(r.split, r.pack_index): list(r.input_ids) for r in pack_concat(df, 100, rows_per_block=37).collect()}
+    got = {(r.split, r.pack_index): list(r.input_ids) for r in pack_concat(df, 100).collect()}
     want = {}
     for split in ("train", "val"):
         flat = [t for _, s, ids in sorted(rows) if s == split and ids is not None for t in ids]
