@@ -78,6 +78,23 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (group[i] == i) for i, r in got.items())
 
 
+def test_near_duplicates_among_many_similar_texts(spark):
+    template, texts = prose(50, 150).split(), {}
+    for i in range(300):
+        rng, words = random.Random(i), list(template)
+        for place in rng.sample(range(150), 7):
+            words[place] = f"own{i}"
+        texts[i] = " ".join(words)
+        if i % 20 == 0:
+            words[rng.randrange(150)] = "EDIT"
+            texts[1000 + i] = " ".join(words)
+    sets = {i: shingles(t) for i, t in texts.items()}
+    linked = {(a, b) for a in texts for b in texts if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    assert linked == {(i, 1000 + i) for i in range(0, 300, 20)}
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark, docs(spark, texts)).collect()}
+    assert got == {i: i - 1000 if i >= 1000 else i for i in texts}
+
+
 def test_shards_are_exact_and_uniform(spark):
     out = shuffle_into_shards(spark, docs(spark, [(i, f"t{i}") for i in range(500)] + [(None, None)] * 3), shards=7).collect()
     slots = {shard: sorted(r.slot for r in out if r.shard == shard) for shard in range(7)}
