@@ -95,6 +95,23 @@ def test_near_duplicates_among_many_similar_texts(spark):
     assert got == {i: i - 1000 if i >= 1000 else i for i in texts}
 
 
+def test_near_duplicates_hidden_in_a_large_group(spark):
+    template, texts = prose(51, 300).split(), {}
+    for i in range(2000):
+        words = list(template)
+        for place in random.Random(i).sample(range(300), 4):
+            words[place] = f"own{i}"
+        texts[i] = " ".join(words)
+        if i % 10 == 0:
+            start = random.Random(-i).randrange(5, 280)
+            words[start:start + 14] = ["EDIT"] * 14
+            texts[10_000 + i] = " ".join(words)
+    sets = {i: shingles(t) for i, t in texts.items()}
+    linked = [i for i in range(0, 2000, 10) if 100 * len(sets[i] & sets[10_000 + i]) >= 85 * len(sets[i] | sets[10_000 + i])]
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark, docs(spark, texts)).collect()}
+    assert len(linked) > 150 and [i for i in linked if got[i] != got[10_000 + i]] == []
+
+
 def test_shards_are_exact_and_uniform(spark):
     out = shuffle_into_shards(spark, docs(spark, [(i, f"t{i}") for i in range(500)] + [(None, None)] * 3), shards=7).collect()
     slots = {shard: sorted(r.slot for r in out if r.shard == shard) for shard in range(7)}
