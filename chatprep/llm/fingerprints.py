@@ -20,7 +20,7 @@ from chatprep.llm.words import mix
 from chatprep.session import ship_package
 
 GRAM = 12
-WINDOW = 48
+WINDOW = 8  # short, so that half of a text of a few dozen characters is still recognised
 BLOCK_CHARS = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)

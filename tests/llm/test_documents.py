@@ -182,6 +182,13 @@ def test_winnowing_keeps_shared_passages():
     assert places.tolist() == want and hashes.tolist() == [every[i] for i in want]
 
 
+def test_short_texts_keep_a_fingerprint_when_half_is_replaced():
+    for seed in range(200):
+        text = prose(seed, 30)[:38 + seed % 80]
+        edited = text[:(len(text) + 1) // 2] + prose(1000 + seed, 30)[:len(text) // 2]
+        assert set(winnow(text)[1].tolist()) & set(winnow(edited)[1].tolist())
+
+
 def test_fingerprint_likeness(spark):
     frame = docs(spark, ODD).withColumn("other", F.lit("one"))
     out = fingerprint_texts(spark, frame, {"text": "a", "other": "b"}).withColumn("near", likeness(F.col("a"), F.col("b"))).collect()
