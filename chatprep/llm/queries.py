@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatprep.llm import decontamination, encoding, html_extraction, language_model, near_duplicates, personal_data, quality, sharding, toxicity
+from chatprep.llm import decontamination, encoding, html_extraction, language_model, near_duplicates, personal_data, piece_encoding, quality, sharding, toxicity
 from chatprep.llm.labelled import held_out
 from chatprep.sources.tables import table_path
 
@@ -73,6 +73,15 @@ def encoded_documents(spark: SparkSession, table_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def piece_encoded_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text decoded from them."""
+    docs, model = _table(spark, table_dir, "documents").select("doc_id", "text"), piece_encoding.read_model()
+    coded = piece_encoding.encode_pieces(spark, docs, model).select("doc_id", "ids")
+    return piece_encoding.decode_pieces(spark, coded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def page_texts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The main text of every web page."""
     text = html_extraction.extract_main_text(spark, _table(spark, table_dir, "pages").select("page_id", "url", "html"))
