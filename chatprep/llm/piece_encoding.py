@@ -30,7 +30,6 @@ from chatprep.session import ship_package
 
 MODEL = "piece_bpe_32k.model"
 LONG_WORD = 40  # characters
-TEXT_BYTES = 16 << 20  # worked on at once
 SPACE = "▁"  # how pieces write a space
 _SYMBOLS = 1 << 22  # more than there are pieces and code points
 _NO_PAIR = 1 << 30
@@ -170,7 +169,7 @@ def _encode(model: bytes):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = _Merger(model)
         for batch in batches:
-            for part in slices_by_bytes(batch, "text", TEXT_BYTES):
+            for part in slices_by_bytes(batch, "text"):
                 words, offsets = _words(part.column("text"))
                 words = words.dictionary_encode()
                 coded = merger.encode([word.decode() for word in words.dictionary.to_pylist()]).take(words.indices)
