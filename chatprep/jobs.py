@@ -1,14 +1,16 @@
 """Command-line entry points for the batch jobs (run with ``spark-submit`` or ``python -m``).
 
     python -m chatprep.jobs prepare --input qa_raw.parquet --output prepared/
-    python -m chatprep.jobs export --input qa_raw.parquet --csv medicalqa_csv/ --train train/ --val val/ --system "..."
+    python -m chatprep.jobs export --input qa_raw.parquet --output exports/ --system "..."
+    python -m chatprep.jobs withdraw --input qa_raw.parquet --output exports/ --source some_site --system "..." --changes changes/
     python -m chatprep.jobs disposition --input qa_raw.parquet --quarantine quarantine/
     python -m chatprep.jobs sft-splits --csv medicalqa_csv/ --output splits/ --system "..."
     python -m chatprep.jobs sft-dataset --csv medicalqa_csv/ --splits splits/ --output packed/ --system "..." --responses-only
     python -m chatprep.jobs evaluate --splits splits/ --scorer my_models:load_scorer --output loss/
     python -m chatprep.jobs report --tables tables/ --output report/
 
-Output folders must not exist yet; a job never deletes or appends to what it was given.
+``export`` and ``withdraw`` add a run to their output folder and print where its files are; a run counts once
+all of them are complete. Other output folders must not exist yet. No job deletes or appends to a file.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from importlib import import_module
 
 from chatprep.session import build_session
 from chatprep.sources.files import require_path, write_json
+from chatprep.sources.runs import latest_run
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -27,10 +30,14 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("prepare", help="pairs fit for training, written as Parquet")
     p.add_argument("--input", required=True)
     p.add_argument("--output", required=True)
-    e = sub.add_parser("export", help="prepared CSV plus train/val chat-message JSON Lines")
-    for a in ("--input", "--csv", "--train", "--val", "--system"):
-        e.add_argument(a, required=True)
-    e.add_argument("--seed", type=int, default=42)
+    e = sub.add_parser("export", help="prepared CSV plus train/val chat-message JSON Lines; questions exported before keep their split")
+    w = sub.add_parser("withdraw", help="export again without one source's pairs, and list what changes")
+    for job in (e, w):
+        for a in ("--input", "--output", "--system"):
+            job.add_argument(a, required=True)
+        job.add_argument("--seed", type=int, default=42)
+    w.add_argument("--source", required=True)
+    w.add_argument("--changes", required=True)
     d = sub.add_parser("disposition", help="reason per raw row; dropped rows to a quarantine table")
     d.add_argument("--input", required=True)
     d.add_argument("--quarantine", required=True)
@@ -53,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
-    for name in ("input", "output", "csv", "train", "val", "quarantine", "tables", "splits"):
+    for name in ("input", "output", "csv", "quarantine", "tables", "splits", "changes"):
         if hasattr(args, name):
             require_path(getattr(args, name), name)
     spark = build_session(args.master, f"chatprep-{args.job}")
@@ -65,7 +72,13 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "export":
         from chatprep.plans.exports import export_qa
 
-        export_qa(spark, args.input, args.csv, args.train, args.val, args.system, args.seed)
+        export_qa(spark, args.input, args.output, args.system, args.seed)
+        print(latest_run(spark, args.output))
+    elif args.job == "withdraw":
+        from chatprep.plans.exports import withdraw_source
+
+        withdraw_source(spark, args.input, args.output, args.source, args.system, args.seed).write.parquet(args.changes)
+        print(latest_run(spark, args.output))
     elif args.job == "disposition":
         from chatprep.plans.qa import disposition_job
 

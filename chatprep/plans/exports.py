@@ -1,10 +1,10 @@
 """File-producing jobs: the preparation export, the exploratory export, CSV and split-folder round
 trips, and the training-data steps (render, split, save, tokenize, pack or mask).
 
-Outputs are written to the given paths, which must not exist yet: any reader finds exactly one run's
-rows there, nothing is appended to, and nothing that a job was given is deleted.
-Each job writes its main result once to a work table under the checkpoint folder and derives every
-file from that table, so the upstream plan runs once however many files are written.
+Exports to trainers are written in runs (see ``chatprep.sources.runs``): each run has a folder of its own,
+which counts once all its files are complete. A run that stops midway leaves the one before it in force.
+Other outputs go straight to the given paths, which must not exist yet. Nothing that a job was given is
+appended to or deleted.
 """
 
 from __future__ import annotations
@@ -16,38 +16,81 @@ from chatprep.functions.chat import DEFAULT_TEMPLATE, ChatTemplate, render_chat
 from chatprep.functions.labels import count_labelled, response_labels
 from chatprep.functions.text import strip_space
 from chatprep.operators.packing import pack_best_fit
-from chatprep.operators.splits import split_three, split_two
+from chatprep.operators.splits import split_new, split_three, split_two
 from chatprep.operators.tokens import TokenizerSpec, encode_locally, fast_chat_tokenizer, tokenize, tokenize_segments
 from chatprep.plans.chat import system_prompt
 from chatprep.plans.qa import QA_PREPARE_EXPLORATORY_SQL, QA_PREPARE_SQL, prepare_qa, prepare_qa_exploratory
 from chatprep.session import fresh_dir
 from chatprep.sources.files import (read_all_splits, read_csv, require_path, write_csv, write_messages_jsonl,
                                     write_prompt_response_jsonl, write_splits)
+from chatprep.sources.runs import latest_run, write_run
 from chatprep.sources.tables import materialize, read_parquet, table_path
 
 MAX_LEN = 1024
 
 
-def export_qa(spark: SparkSession, input_path: str, csv_path: str, train_path: str, val_path: str,
-              system: str, seed: int = 42, val_fraction: float = 0.2) -> DataFrame:
-    """The preparation job end to end.
+def export_qa(spark: SparkSession, input_path: str, output_path: str, system: str, seed: int = 42,
+              val_fraction: float = 0.2, without_source: str | None = None) -> DataFrame:
+    """The preparation job end to end, for a first export and for every later one.
 
-    Prepared pairs (see :func:`prepare_qa`) are written as a CSV with byte-order mark (header
-    question,answer), split with exactly ``ceil(val_fraction * n)`` validation rows, and each split is
-    written as chat-message JSON Lines with ``system`` as the system turn. Returns
-    ``row_id, question, answer, split``. Every path is checked before anything is read.
+    Prepared pairs (see :func:`prepare_qa`) are written to a new run under ``output_path``: ``csv`` with
+    byte-order mark and header question,answer; ``train`` and ``val`` with one chat-message object a line
+    and ``system`` as the system turn; and ``questions``, the split of each question exported so far. A question
+    in the latest complete run's table keeps its split, also when another row stands for it now; exactly
+    ``ceil(val_fraction * m)`` of the m new questions go to 'val'. So validation losses of successive
+    trainings stay comparable, and a rerun changes nothing.
+
+    ``without_source`` leaves out the rows of one source. Returns ``row_id, question, answer, split, is_new,
+    question_id``, the last being the digest of the question as scraped. All paths are checked before
+    anything is read.
     """
-    for path, what in ((input_path, "input"), (csv_path, "CSV output"), (train_path, "train output"),
-                       (val_path, "val output")):
-        require_path(path, what)
-    prepared = prepare_qa(read_parquet(spark, input_path)).select("row_id", "question", "answer")
-    table = materialize(spark, split_two(prepared, "row_id", val_fraction, seed), "qa-export")
-    write_csv(table.select("question", "answer"), csv_path)
-    write_messages_jsonl(table.filter(F.col("split") == "train"), train_path, system)
-    write_messages_jsonl(table.filter(F.col("split") == "val"), val_path, system)
+    require_path(input_path, "input")
+    require_path(output_path, "output")
+    raw = read_parquet(spark, input_path)
+    if without_source is not None:
+        raw = raw.filter(~F.col("source").eqNullSafe(without_source))
+    prepared = prepare_qa(raw.withColumn("question_id", F.sha2("question", 256)), carry=["question_id"])
+    prepared = prepared.select("row_id", "question", "answer", "question_id")
+    earlier = latest_run(spark, output_path)
+    if earlier:
+        table = split_new(prepared, spark.read.parquet(f"{earlier}/questions"), "question_id", "row_id", val_fraction, seed)
+    else:
+        table = split_two(prepared, "row_id", val_fraction, seed).withColumn("is_new", F.lit(True))
+    table = table.select("row_id", "question", "answer", "split", "is_new", "question_id")
+
+    def write(run: str) -> None:
+        write_csv(table.select("question", "answer"), f"{run}/csv")
+        write_messages_jsonl(table.filter("split = 'train'"), f"{run}/train", system)
+        write_messages_jsonl(table.filter("split = 'val'"), f"{run}/val", system)
+        questions = table.select("question_id", "row_id", "split")
+        if earlier:  # questions that are out for now may come back
+            gone = spark.read.parquet(f"{earlier}/questions").join(questions, "question_id", "left_anti")
+            questions = questions.unionByName(gone.withColumn("row_id", F.lit(None).cast("long")))
+        questions.write.parquet(f"{run}/questions")
+
+    write_run(spark, output_path, write)
     return table
 
 
+def withdraw_source(spark: SparkSession, input_path: str, output_path: str, source: str, system: str, seed: int = 42) -> DataFrame:
+    """Export again without the pairs of ``source`` (compared exactly), and tell what that changes.
+
+    Other sources' answers to the same questions step in where there are any. One row for each question of
+    the latest complete run or the new one: ``old_row_id, new_row_id, question, answer, split, change``, with
+    ``change`` 'kept' (the same row), 'replaced', 'removed' or 'added'.
+    """
+    require_path(output_path, "output")
+    earlier = latest_run(spark, output_path)
+    if earlier is None:
+        raise ValueError(f"{output_path} has no complete export to take a source out of")
+    new = export_qa(spark, input_path, output_path, system, seed, without_source=source)
+    old = spark.read.parquet(f"{earlier}/questions").filter("row_id IS NOT NULL").select("question_id", F.col("row_id").alias("old_row_id"))
+    both = old.join(new.withColumnRenamed("row_id", "new_row_id"), "question_id", "full")
+    change = (F.when(F.col("new_row_id").isNull(), "removed").when(F.col("old_row_id").isNull(), "added")
+              .when(F.col("old_row_id") == F.col("new_row_id"), "kept").otherwise("replaced"))
+    return both.select("old_row_id", "new_row_id", "question", "answer", "split", change.alias("change"))
+
+
 def export_qa_csv(spark: SparkSession, input_path: str, csv_path: str) -> None:
     """Only the clean CSV of :func:`export_qa` (prepared pairs, header question,answer, byte-order
     mark), for pipelines that need nothing else from the export."""
@@ -65,7 +108,7 @@ def export_qa_exploratory(spark: SparkSession, input_path: str, train_path: str,
     for path, what in ((input_path, "input"), (train_path, "train output"), (val_path, "val output")):
         require_path(path, what)
     prepared = prepare_qa_exploratory(read_parquet(spark, input_path)).select("row_id", "question", "answer")
-    table = materialize(spark, split_two(prepared, "row_id", val_fraction, seed), "qa-export-exploratory")
+    table = split_two(prepared, "row_id", val_fraction, seed)
     write_prompt_response_jsonl(table.filter(F.col("split") == "train"), train_path)
     write_prompt_response_jsonl(table.filter(F.col("split") == "val"), val_path)
     return table.select("row_id", F.col("question").alias("prompt"), F.col("answer").alias("response"), "split")
@@ -82,7 +125,7 @@ def sft_splits(spark: SparkSession, csv_path: str, out_path: str, system: str |
     text = render_chat([("system", F.lit(system)), ("user", F.col("question")), ("assistant", F.col("answer"))],
                        template)
     rendered = pairs.withColumn("text", text)
-    table = materialize(spark, split_three(rendered, ["question", "answer"], 0.1, 0.1667, seed), "sft-splits")
+    table = split_three(rendered, ["question", "answer"], 0.1, 0.1667, seed)
     write_splits(table, out_path)
     return table
 
@@ -160,10 +203,15 @@ def _outputs(spark: SparkSession, name: str) -> str:
 
 def qa_export_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Prepared pairs as CSV, split 80/20, each split as chat-message JSON Lines (instruction 1)."""
-    out = _outputs(spark, "qa-export-out")
-    system = system_prompt(spark, table_dir, 1)
-    return export_qa(spark, table_path(table_dir, "qa_raw"), f"{out}/medicalqa_csv", f"{out}/train_jsonl",
-                     f"{out}/val_jsonl", system)
+    exported = export_qa(spark, table_path(table_dir, "qa_raw"), _outputs(spark, "qa-export-out"), system_prompt(spark, table_dir, 1))
+    return exported.select("row_id", "question", "answer", "split")
+
+
+def source_withdrawal_job(spark: SparkSession, table_dir: str, source: str = "diendan_ykhoa") -> DataFrame:
+    """What changes in the exported training data when ``source`` withdraws its permission."""
+    raw, out, system = table_path(table_dir, "qa_raw"), _outputs(spark, "qa-withdrawal-out"), system_prompt(spark, table_dir, 1)
+    export_qa(spark, raw, out, system)
+    return withdraw_source(spark, raw, out, source, system)
 
 
 def qa_exploratory_export_job(spark: SparkSession, table_dir: str) -> DataFrame:

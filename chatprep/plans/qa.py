@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,10 @@ def measure_clean(df: DataFrame, question: str = "question", answer: str = "answ
 
 
 def prepare_qa(df: DataFrame, id_col: str = "row_id", question: str = "question", answer: str = "answer",
-               min_answer_words: float = 3, whisker: float = 1.5) -> DataFrame:
-    """Pairs fit for training: ``id, question, answer, q_len, a_len`` (lengths clamped, as double)."""
-    base = df.select(id_col, question, answer)
+               min_answer_words: float = 3, whisker: float = 1.5, carry: Sequence[str] = ()) -> DataFrame:
+    """Pairs fit for training: ``id, question, answer, q_len, a_len`` (lengths clamped, as double), and
+    the columns named in ``carry`` unchanged."""
+    base = df.select(id_col, question, answer, *carry)
     deduped = dedup_first(drop_incomplete(base, [question, answer]), question, id_col)
     # Written once: the fences and the filter both read the cleaned, measured rows, and the text
     # cleaning is the expensive part of the job.

@@ -11,6 +11,12 @@ def table_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder, in any storage that Spark reaches."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
+
+
 def read_table(spark: SparkSession, table_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """Load the whole table ``<table_dir>/<name>.parquet`` (a file or a folder of part files)."""
     return read_parquet(spark, table_path(table_dir, name), partitions)

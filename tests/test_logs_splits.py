@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatprep.operators import logs as L
 from chatprep.operators.splits import expected_sizes, split_three, split_two
 from chatprep.plans import logs, splits
-from tests.conftest import assert_same, duck
+from tests.conftest import assert_same, duck, rows_of
 
 
 @pytest.mark.parametrize("query, sql", [
@@ -76,6 +76,28 @@ def test_split_stable_under_repartition(spark):
     assert a == b and sum(v == "val" for v in a.values()) == expected_sizes(5000, [0.2])[0] == 1000
 
 
+@pytest.mark.parametrize("copies", [1, 700, 1000])
+def test_cuts_among_copies_of_a_row(spark, copies):
+    rows = spark.createDataFrame([(f"own {max(i, copies)}",) for i in range(1000)], "text string")
+    found = [split_three(df, "text", seed=seed).groupBy("text", "split").count() for seed in (1, 2) for df in (rows.repartition(5), rows.repartition(16))]
+    for df in found:
+        got = {r.split: r["n"] for r in df.groupBy("split").agg(F.sum("count").alias("n")).collect()}
+        assert got == {"train": 749, "val": 151, "test": 100}
+    assert rows_of(found[0]) == rows_of(found[1]) and rows_of(found[2]) == rows_of(found[3])
+
+
+def test_split_evaluates_its_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    split_three(spark.range(500).mapInArrow(count, "id long"), "id").collect()
+    assert seen.value == 500
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.integers(min_value=1, max_value=400), st.integers(min_value=0, max_value=10_000))
 def test_split_sizes_property(spark, n, seed):
