@@ -100,6 +100,23 @@ def extract_reply_last(c, marker: str = "assistant") -> Column:
     return strip_space(F.substring_index(_col(c), marker, -1))
 
 
+def decoded_prompt(system, user, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
+    """The prompt as it reads when a model's output is decoded without special tokens. A missing system
+    instruction or user input leaves its turn empty."""
+    turns = [F.concat(F.lit(role + template.header_gap), F.coalesce(strip_space(_lit_or_col(content)), F.lit("")))
+             for role, content in (("system", system), ("user", user))]
+    return F.concat(*turns, F.lit("assistant" + template.header_gap))
+
+
+def whole_reply(c, prompt: Column) -> Column:
+    """Trimmed text after ``prompt`` where the text starts with exactly that, else the whole trimmed text.
+
+    Unlike cutting at a marker, this keeps replies that contain the word 'assistant' whole.
+    """
+    text = _col(c)
+    return strip_space(F.when(F.startswith(text, prompt), F.substr(text, F.length(prompt) + 1)).otherwise(text))
+
+
 def _quote_regex(s: str) -> str:
     return "\\Q" + s.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 

@@ -8,6 +8,8 @@ equal in (run, step, logged_at) are the same record.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,3 +106,36 @@ def early_stop(evals: DataFrame, patience=3) -> DataFrame:
     counted = patience_counters(evals).withColumn("_p", p)
     return counted.groupBy("run_id").agg(
         F.min(F.when(F.col("since_best") >= F.col("_p"), F.col("step"))).alias("stop_step"))
+
+
+def loss_gaps(latest: DataFrame) -> DataFrame:
+    """Each evaluation beside the training loss logged since the one before it.
+
+    ``run_id, step, eval_loss, n_train, train_loss, gap``: a training record belongs to the first evaluation
+    at its own step or later, and to none if there is no such one. ``train_loss`` is the mean of those losses
+    that are not NaN (null without any), ``gap`` is how far the evaluation lies above it. One window walks
+    each run backwards, so the evaluation that ends an interval is a running minimum.
+    """
+    x, is_eval = F.col("loss"), F.col("kind") == "eval"
+    backwards = Window.partitionBy("run_id").orderBy(F.desc("step"), "kind").rowsBetween(Window.unboundedPreceding, 0)
+    counted = latest.filter(F.col("kind").isin("eval", "train")).withColumn("_until", F.min(F.when(is_eval, F.col("step"))).over(backwards))
+    losses = F.when(~is_eval & ~F.isnan(x), x)
+    gaps = counted.filter(F.col("_until").isNotNull()).groupBy("run_id", F.col("_until").alias("step")).agg(
+        F.max(F.when(is_eval, F.col("eval_loss"))).alias("eval_loss"), F.count(losses).alias("n_train"), F.avg(losses).alias("train_loss"))
+    return gaps.withColumn("gap", F.col("eval_loss") - F.col("train_loss"))
+
+
+def compare_settings(runs: DataFrame, best: DataFrame, settings: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """One row for each combination of ``settings``, null being a value of its own: how many runs used it,
+    the lowest and mean ``best_eval_loss`` (see :func:`best_checkpoint`) that they reached, and its place
+    among the combinations with the same ``within``. Equal ones share a place; without a scored run there
+    is none."""
+    score = F.col("best_eval_loss")
+    combined = runs.join(best.select("run_id", "best_eval_loss"), "run_id", "left").groupBy(*settings).agg(
+        F.count(F.lit(1)).alias("n_runs"), F.count(score).alias("n_scored"),
+        F.min(F.when(score.isNotNull(), F.struct("best_eval_loss", "run_id"))).alias("_best"), F.avg(score).alias("mean_eval_loss"))
+    # One row for each combination of settings is left, so a group of them is small.
+    order = Window.partitionBy(*within).orderBy(F.col("_best.best_eval_loss").asc_nulls_last())
+    place = F.when(F.col("_best").isNotNull(), F.rank().over(order)).cast("long")
+    return combined.select(*settings, "n_runs", "n_scored", "_best.best_eval_loss", F.col("_best.run_id").alias("best_run_id"),
+                           "mean_eval_loss", place.alias("place"))

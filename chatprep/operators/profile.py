@@ -2,20 +2,25 @@
 histograms, kernel density and box-plot summaries.
 
 Every statistic is a whole-table aggregate with map-side partial aggregation. Quartiles are exact and
-linearly interpolated at position p(n-1) (``percentile``); its state is a value -> count map, which is
-small for word counts. ``approx=True`` variants use ``percentile_approx`` for continuous columns.
+linearly interpolated at position p(n-1). For word counts they come from ``percentile``, whose state is a
+value -> count map and therefore small; for columns with many distinct values, such as losses, use
+``select_quantiles``, which holds no column in a task. ``approx=True`` variants use ``percentile_approx``.
 Fitted fences are applied through a scalar subquery, so fitting and applying stay one lazy plan.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from chatprep.session import ship_package
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -74,15 +79,78 @@ def null_counts(df: DataFrame, table_name: str | None = None) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles and max of each numeric column, one row each."""
+SKETCH = 2000  # a narrower range holds about 4 / SKETCH of the values
+FEW_VALUES = 10_000  # sorted in one task
+
+
+def select_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = QUARTILES) -> dict[str, list[float | None]]:
+    """Exact quantiles of each column, as ``percentile`` gives them, without holding a column in a task.
+
+    The values next to each quantile's position are found by selection: two approximate percentiles close
+    to the position cut the values into parts, one pass counts these, and the part that holds the position
+    is cut again until few values, or copies of one, are left. Nulls are not counted, NaN is the largest
+    value. A column without values gives None.
+    """
+    df = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    first = df.agg(*[f(c).alias(f"{name}_{i}") for i, c in enumerate(cols) for name, f in (("n", F.count), ("lo", F.min), ("hi", F.max))]).first()
+    # A target is a column and a position in its order; its range holds ``n`` values and has ``below`` before it.
+    targets = {}
+    for i, c in enumerate(cols):
+        n = first[f"n_{i}"]
+        for position in {f(p * (n - 1)) for p in probs for f in (math.floor, math.ceil)} if n else ():
+            targets[c, position] = {"lo": first[f"lo_{i}"], "hi": first[f"hi_{i}"], "below": 0, "n": n}
+
+    def inside(key: tuple[str, int], lo: float, hi: float) -> Column:
+        return F.when((F.col(key[0]) >= lo) & (F.col(key[0]) <= hi), F.col(key[0]))
+
+    while wide := {key: t for key, t in targets.items() if t["lo"] != t["hi"] and t["n"] > FEW_VALUES}:
+        guesses = []
+        for key, t in wide.items():
+            share = (key[1] - t["below"]) / t["n"]
+            near = [max(share - 2 / SKETCH, 0.0), min(share + 2 / SKETCH, 1.0)]
+            guesses.append(F.percentile_approx(inside(key, t["lo"], t["hi"]), near, SKETCH))
+        guesses = df.agg(*guesses).first()
+        parts = []
+        for (key, t), (lo, hi) in zip(wide.items(), guesses):
+            x = inside(key, t["lo"], t["hi"])
+            # Each guess is a part of its own, so every round leaves fewer values.
+            for part in (x < lo, x == lo, (x > lo) & (x < hi), (x == hi) & (x > lo), x > hi):
+                parts.append(F.struct(F.count_if(part).alias("n"), F.min(F.when(part, x)).alias("lo"), F.max(F.when(part, x)).alias("hi")))
+        counted = list(df.agg(*parts).first())
+        for i, (key, t) in enumerate(wide.items()):
+            for part in counted[5 * i:5 * i + 5]:
+                if key[1] < t["below"] + part["n"]:
+                    t |= part.asDict()
+                    break
+                t["below"] += part["n"]
+    open_ = {key: t for key, t in targets.items() if t["lo"] != t["hi"]}
+    found = {key: t["lo"] for key, t in targets.items()}
+    if open_:
+        found |= zip(open_, df.agg(*[F.array_sort(F.collect_list(inside(key, t["lo"], t["hi"])))[key[1] - t["below"]] for key, t in open_.items()]).first())
+
+    def interpolated(c: str, n: int, p: float) -> float | None:
+        if not n:
+            return None
+        position = p * (n - 1)
+        low, high = math.floor(position), math.ceil(position)
+        return found[c, low] if low == high else (high - position) * found[c, low] + (position - low) * found[c, high]
+
+    return {c: [interpolated(c, first[f"n_{i}"], p) for p in probs] for i, c in enumerate(cols)}
+
+
+def describe(df: DataFrame, cols: Sequence[str], continuous: bool = False) -> DataFrame:
+    """count, mean, sample std, min, exact quartiles and max of each numeric column, one row each.
+
+    Set ``continuous`` for columns with many distinct values (see :func:`select_quantiles`).
+    """
+    selected = select_quantiles(df, cols) if continuous else {}
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
+        quartiles = F.array(*map(F.lit, selected[c])).cast("array<double>") if continuous else F.percentile(x, F.array(*map(F.lit, QUARTILES)))
         aggs += [
             F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"),
-            F.min(x).alias(f"{c}__min"), F.percentile(x, F.array(*map(F.lit, QUARTILES))).alias(f"{c}__p"),
-            F.max(x).alias(f"{c}__max"),
+            F.min(x).alias(f"{c}__min"), quartiles.alias(f"{c}__p"), F.max(x).alias(f"{c}__max"),
         ]
     wide = df.agg(*aggs).select(*[
         e for c in cols for e in (
@@ -101,9 +169,14 @@ def _quartile_agg(x: Column, approx: bool, accuracy: int) -> Column:
 
 
 def iqr_bounds_wide(df: DataFrame, cols: Sequence[str], whisker: float = 1.5, approx: bool = False,
-                    accuracy: int = 10000) -> DataFrame:
-    """One row with ``<col>__q1``, ``__q3``, ``__lower`` and ``__upper`` for every column, in one pass."""
-    qs = df.agg(*[_quartile_agg(F.col(c).cast("double"), approx, accuracy).alias(f"{c}__qs") for c in cols])
+                    accuracy: int = 10000, continuous: bool = False) -> DataFrame:
+    """One row with ``<col>__q1``, ``__q3``, ``__lower`` and ``__upper`` for every column, in one pass, or
+    by selection for ``continuous`` columns."""
+    if continuous:
+        selected = select_quantiles(df, cols, [0.25, 0.75])
+        qs = df.sparkSession.range(1).select(*[F.array(*map(F.lit, selected[c])).cast("array<double>").alias(f"{c}__qs") for c in cols])
+    else:
+        qs = df.agg(*[_quartile_agg(F.col(c).cast("double"), approx, accuracy).alias(f"{c}__qs") for c in cols])
     out = []
     for c in cols:
         q1 = F.col(f"{c}__qs")[0].cast("double")
@@ -114,13 +187,14 @@ def iqr_bounds_wide(df: DataFrame, cols: Sequence[str], whisker: float = 1.5, ap
 
 
 def iqr_bounds(df: DataFrame, cols: Sequence[str], whisker: float = 1.5, approx: bool = False,
-               accuracy: int = 10000) -> DataFrame:
+               accuracy: int = 10000, continuous: bool = False) -> DataFrame:
     """Box-plot fences per column: ``measure, q1, q3, lower, upper``.
 
     ``lower = q1 - whisker*(q3 - q1)`` and ``upper = q3 + whisker*(q3 - q1)``. With ``approx`` the
     quartiles come from ``percentile_approx`` (rank error about n/accuracy, values taken from the data).
+    Set ``continuous`` for columns with many distinct values (see :func:`select_quantiles`).
     """
-    return _stack(iqr_bounds_wide(df, cols, whisker, approx, accuracy), cols, ["q1", "q3", "lower", "upper"])
+    return _stack(iqr_bounds_wide(df, cols, whisker, approx, accuracy, continuous), cols, ["q1", "q3", "lower", "upper"])
 
 
 def clamp(x: Column, lower: Column, upper: Column) -> Column:
@@ -201,33 +275,46 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
 
 
+def _sum_kernels(points: int):
+    """For each measure in a task, the kernels of its values summed at each grid point."""
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {}
+        for batch in batches:
+            for measure, group in batch.groupby("measure"):
+                lo, hi, h = group[["lo", "hi", "h"]].iloc[0]
+                grid, total = np.linspace(lo, hi, points), sums.setdefault(measure, np.zeros(points))
+                for at in range(0, len(group), 1000):
+                    part = group.iloc[at:at + 1000]
+                    total += part["k"].to_numpy(float) @ np.exp(-0.5 * ((grid - part["v"].to_numpy()[:, None]) / h) ** 2)
+        yield pd.DataFrame({"measure": list(sums), "sums": list(sums.values())})
+    return add
+
+
 def density(df: DataFrame, cols: Sequence[str], points: int = 200, bins: int = 30) -> DataFrame:
     """Gaussian kernel density on a grid from min to max, with Scott's bandwidth s * n^(-1/5).
 
     ``measure, point, x, density, scaled``; ``scaled`` is the density times n * (max - min) / bins,
     the overlay on a ``bins``-bin histogram. A measure with zero spread or fewer than two values has
-    no rows. The sum runs over distinct values weighted by their counts, so each value meets each
-    grid point once however often it repeats.
+    no rows. Values are counted first; then each task sums one array of ``points`` numbers for its
+    values of a measure, and only these arrays are shuffled.
     """
+    ship_package(df.sparkSession)
     long = to_long(df, cols).filter(F.col("v").isNotNull())
     stats = (long.groupBy("measure")
              .agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"),
                   F.max("v").alias("hi"))
              .filter((F.col("n") >= 2) & (F.col("s") > 0))
              .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
-    values = long.groupBy("measure", "v").agg(F.count(F.lit(1)).alias("k"))
-    step = (F.col("hi") - F.col("lo")) / (points - 1)
-    contrib = (values.join(F.broadcast(stats), "measure")
-               .select("measure", "n", "h", "lo", "hi", F.posexplode(F.transform(
-                   F.sequence(F.lit(0), F.lit(points - 1)),
-                   lambda j: F.col("k") * F.exp(-F.pow(F.col("lo") + j * step - F.col("v"), 2)
-                                                / (2 * F.col("h") * F.col("h"))))).alias("point", "w")))
-    norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
-    return (contrib.groupBy("measure", "point", "n", "h", "lo", "hi").agg(F.sum("w").alias("sw"))
-            .select("measure", F.col("point").cast("int").alias("point"),
-                    (F.col("lo") + F.col("point") * step).alias("x"),
-                    (F.col("sw") / norm).alias("density"),
-                    (F.col("sw") / norm * F.col("n") * (F.col("hi") - F.col("lo")) / bins).alias("scaled")))
+    values = long.groupBy("measure", "v").agg(F.count(F.lit(1)).alias("k")).join(F.broadcast(stats), "measure")
+    sums = values.select("measure", "v", "k", "lo", "hi", "h").mapInPandas(
+        _sum_kernels(points), "measure string, sums array<double>")
+    summed = sums.groupBy("measure").agg(*[F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(points)]).select(
+        "measure", F.posexplode(F.array(*[f"s{i}" for i in range(points)])).alias("point", "sw"))
+    x = F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1)
+    density_ = F.col("sw") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
+    return summed.join(F.broadcast(stats), "measure").select(
+        "measure", F.col("point").cast("int").alias("point"), x.alias("x"), density_.alias("density"),
+        (density_ * F.col("n") * (F.col("hi") - F.col("lo")) / bins).alias("scaled"))
 
 
 def box_summary(long: DataFrame, group_cols: Sequence[str], whisker: float = 1.5) -> DataFrame:

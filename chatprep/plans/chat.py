@@ -57,10 +57,9 @@ def effective_settings(requests: DataFrame) -> DataFrame:
 
 def latest_outputs(outputs: DataFrame) -> DataFrame:
     """Per (request, model) the output with the latest ``sampled_at``, ties to the larger output_id."""
-    rec = F.struct("sampled_at", "output_id", "decoded_text")
+    rec = F.struct("sampled_at", "output_id", "decoded_text", "n_new_tokens")
     return (outputs.groupBy("request_id", "model_tag").agg(F.max(rec).alias("_o"))
-            .select("request_id", "model_tag", F.col("_o.output_id").alias("output_id"),
-                    F.col("_o.decoded_text").alias("decoded_text")))
+            .select("request_id", "model_tag", "_o.output_id", "_o.decoded_text", "_o.n_new_tokens"))
 
 
 # --- queries -----------------------------------------------------------------------------------

@@ -94,6 +94,20 @@ def training_metrics_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return training_report(read_table(spark, table_dir, "train_logs"), fresh_dir(spark, "training-report"))
 
 
+SETTINGS = ["base_model", "dataset_tag", "learning_rate", "num_epochs", "packing", "max_seq_length"]
+
+
+def overfit_gap(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each validation loss against the training loss since the evaluation before it: a gap that widens
+    shows where a run begins to overfit."""
+    return L.loss_gaps(_latest(spark, table_dir))
+
+
+def settings_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Training settings by the validation loss that their runs reached, to choose those of the next run."""
+    return L.compare_settings(read_table(spark, table_dir, "train_runs"), best_checkpoint_step(spark, table_dir), SETTINGS, SETTINGS[:2])
+
+
 # --- reference SQL -------------------------------------------------------------------------------
 
 _LATEST = """
@@ -153,6 +167,21 @@ SELECT t.run_id, t.base_model, t.status, coalesce(n_train, 0) AS n_train, coales
        last_loss, best_step, best_eval_loss, stop_step
 FROM train_runs t LEFT JOIN a USING (run_id) LEFT JOIN b USING (run_id) LEFT JOIN s USING (run_id)"""
 
+OVERFIT_GAP_SQL = f"""WITH {_LATEST},
+  e AS (SELECT run_id, step, eval_loss, lag(step) OVER (PARTITION BY run_id ORDER BY step) AS since FROM l WHERE kind = 'eval'),
+  t AS (SELECT run_id, step, loss FROM l WHERE kind = 'train' AND NOT isnan(loss)),
+  g AS (SELECT e.run_id, e.step, e.eval_loss, count(t.loss) AS n_train, avg(t.loss) AS train_loss
+        FROM e LEFT JOIN t ON t.run_id = e.run_id AND t.step <= e.step AND (e.since IS NULL OR t.step > e.since) GROUP BY ALL)
+SELECT *, eval_loss - train_loss AS gap FROM g"""
+
+SETTINGS_COMPARISON_SQL = f"""WITH {_LATEST}, {_BEST},
+  c AS (SELECT {', '.join(SETTINGS)}, count(*) AS n_runs, count(best_eval_loss) AS n_scored, min(best_eval_loss) AS best_eval_loss,
+               arg_min(run_id, (best_eval_loss, run_id)) FILTER (WHERE best_eval_loss IS NOT NULL) AS best_run_id,
+               avg(best_eval_loss) AS mean_eval_loss FROM train_runs LEFT JOIN b USING (run_id) GROUP BY ALL)
+SELECT *, CASE WHEN best_eval_loss IS NOT NULL THEN 1 + (
+         SELECT count(*) FROM c o WHERE o.base_model = c.base_model AND o.dataset_tag IS NOT DISTINCT FROM c.dataset_tag
+         AND o.best_eval_loss < c.best_eval_loss) END AS place FROM c"""
+
 STREAM_EARLY_STOP_ALERTS_SQL = f"""
 SELECT run_id, CAST(p AS INTEGER) AS patience, stop_step FROM (
   SELECT s.run_id, t.early_stopping_patience AS p, s.stop_step

@@ -94,6 +94,16 @@ def null_counts(spark: SparkSession, table_dir: str) -> DataFrame:
             .unionByName(P.null_counts(read_table(spark, table_dir, "train_logs"), "train_logs")))
 
 
+LOG_VALUES = ["loss", "eval_loss", "learning_rate", "grad_norm"]
+
+
+def log_value_describe(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Summary statistics of the trainer log's numbers, NaN left out, to see which losses and gradient norms
+    are out of the ordinary. Their values hardly repeat, so the quartiles are found by selection."""
+    logs = read_table(spark, table_dir, "train_logs")
+    return P.describe(logs.select(*[F.when(~F.isnan(c), F.col(c)).alias(c) for c in LOG_VALUES]), LOG_VALUES, continuous=True)
+
+
 def duplicate_question_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every row whose exact raw question is shared, with the group size."""
     return duplicate_rows(_raw(spark, table_dir).select("row_id", "question", "answer"), "question")
@@ -308,3 +318,9 @@ STRINGIFY_TIME_COLUMNS_SQL = f"""
 SELECT request_id, prompt_id, user_input, max_new_tokens, temperature, top_p,
        {_ts_text('requested_at')} AS requested_at FROM gen_requests
 """
+
+
+LOG_VALUE_DESCRIBE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS measure, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min, quantile_cont(x, 0.25) AS p25, "
+    f"quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max FROM (SELECT {c} AS x FROM train_logs WHERE NOT isnan({c}))"
+    for c in LOG_VALUES)

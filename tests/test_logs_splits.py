@@ -1,4 +1,5 @@
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from chatprep.operators import logs as L
 from chatprep.operators.splits import expected_sizes, split_three, split_two
 from chatprep.plans import logs, splits
-from tests.conftest import assert_same, duck, rows_of
+from tests.conftest import _norm, assert_same, duck, rows_of
 
 
 @pytest.mark.parametrize("query, sql", [
@@ -20,6 +21,8 @@ from tests.conftest import assert_same, duck, rows_of
     (logs.best_checkpoint_step, logs.BEST_CHECKPOINT_STEP_SQL),
     (logs.early_stop_step, logs.EARLY_STOP_STEP_SQL),
     (logs.run_summary, logs.RUN_SUMMARY_SQL),
+    (logs.overfit_gap, logs.OVERFIT_GAP_SQL),
+    (logs.settings_comparison, logs.SETTINGS_COMPARISON_SQL),
     (splits.split_train_val, splits.SPLIT_TRAIN_VAL_SQL),
     (splits.split_train_val_test, splits.SPLIT_TRAIN_VAL_TEST_SQL),
 ])
@@ -62,6 +65,35 @@ def test_stop_against_brute_force(spark, sf_small):
     assert got == {k: brute_stop(sorted(v), 2) for k, v in by_run.items()}
 
 
+def test_gaps_against_brute_force(spark):
+    nan, records = float("nan"), []
+    for run in range(30):
+        rng = random.Random(run)
+        for step in rng.sample(range(60), 40):
+            kind = rng.choice(["train", "train", "eval", "both"])
+            loss, eval_loss = rng.choice([1.0, 2.5, nan, rng.random()]), rng.choice([3.0, rng.random(), nan])
+            records += [(run, step, loss, None)] if kind != "eval" else []
+            records += [(run, step, rng.choice([None, 9.0]), eval_loss)] if kind != "train" else []
+    latest = L.with_kind(spark.createDataFrame(records, "run_id long, step long, loss double, eval_loss double"))
+    want = []
+    for run, step, _, eval_loss in records:
+        if eval_loss is not None:
+            since = max((s for r, s, _, e in records if r == run and e is not None and s < step), default=-1)
+            losses = [x for r, s, x, e in records if r == run and e is None and since < s <= step and not math.isnan(x)]
+            mean = sum(losses) / len(losses) if losses else None
+            want.append((run, step, eval_loss, len(losses), mean, None if mean is None else eval_loss - mean))
+    assert rows_of(L.loss_gaps(latest)) == sorted((tuple(_norm(x) for x in row) for row in want), key=repr)
+
+
+def test_settings_with_nulls_and_ties(spark):
+    runs = spark.createDataFrame([(1, "m", None, 1), (2, "m", None, 1), (3, "m", None, 2), (4, "m", None, None), (5, "m", "d", 1), (6, "m", None, 3), (7, "m", None, 4)],
+                                 "run_id long, model string, tag string, epochs int")
+    best = spark.createDataFrame([(1, 0.5), (2, 0.5), (3, 0.5), (4, 0.4), (5, 0.9), (6, None)], "run_id long, best_eval_loss double")
+    got = {(r.tag, r.epochs): tuple(r)[3:] for r in L.compare_settings(runs, best, ["model", "tag", "epochs"], ["model", "tag"]).collect()}
+    assert got == {(None, 1): (2, 2, 0.5, 1, 0.5, 2), (None, 2): (1, 1, 0.5, 3, 0.5, 2), (None, None): (1, 1, 0.4, 4, 0.4, 1),
+                   ("d", 1): (1, 1, 0.9, 5, 0.9, 1), (None, 3): (1, 0, None, None, None, None), (None, 4): (1, 0, None, None, None, None)}
+
+
 @pytest.mark.parametrize("n, sizes", [(10, (7, 2, 1)), (100, (74, 16, 10)), (1000, (749, 151, 100))])
 def test_three_way_sizes(spark, n, sizes):
     df = spark.range(n).withColumnRenamed("id", "row_id")

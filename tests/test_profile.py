@@ -1,7 +1,10 @@
 import math
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from chatprep.operators import profile as P
 from chatprep.plans import profile as pr
 from tests.conftest import assert_same, duck
 
@@ -9,6 +12,7 @@ from tests.conftest import assert_same, duck
 @pytest.mark.parametrize("query, sql", [
     (pr.iqr_fences, pr.IQR_FENCES_SQL),
     (pr.length_describe, pr.LENGTH_DESCRIBE_SQL),
+    (pr.log_value_describe, pr.LOG_VALUE_DESCRIBE_SQL),
     (pr.length_histogram, pr.LENGTH_HISTOGRAM_SQL),
     (pr.length_density, pr.LENGTH_DENSITY_SQL),
     (pr.length_box_summary, pr.LENGTH_BOX_SUMMARY_SQL),
@@ -31,6 +35,31 @@ def test_matches_sql(spark, sf_small, query, sql):
     assert_same(query(spark, sf_small), duck(sf_small), sql, digits=5)
 
 
+@pytest.mark.parametrize("few, sketch", [(10_000, 2000), (20, 50), (1, 8)])
+def test_selected_quantiles_are_exact(spark, monkeypatch, few, sketch):
+    monkeypatch.setattr(P, "FEW_VALUES", few)
+    monkeypatch.setattr(P, "SKETCH", sketch)
+    rng = random.Random(few)
+    rows = [(rng.random(), math.exp(rng.gauss(0, 40)), float(rng.choice([1, 1, 1, 2, 7])), 5.0, None, rng.gauss(0, 1) if i % 3 else None) for i in range(800)]
+    df = spark.createDataFrame(rows, "even double, skewed double, repeated double, constant double, none double, sparse double").repartition(7)
+    probs = [0.0, 0.25, 0.5, 0.77, 1.0]
+    want = df.agg(*[F.percentile(c, F.array(*map(F.lit, probs))) for c in df.columns]).first()
+    got = P.select_quantiles(df, df.columns, probs)
+    for c, values in zip(df.columns, want):
+        assert got[c] == (pytest.approx(values, rel=1e-12) if values else [None] * len(probs))
+
+
+def test_density_shuffles_one_array_a_task(spark):
+    values = [random.Random(i).gauss(3, 2) for i in range(800)]
+    df = spark.createDataFrame([(v, 1.0) for v in values], "x double, constant double").repartition(6)
+    got = {r.point: (r.x, r.density) for r in P.density(df, ["x", "constant"], points=50).collect()}
+    mean = sum(values) / len(values)
+    h = math.sqrt(sum((v - mean) ** 2 for v in values) / (len(values) - 1)) * len(values) ** -0.2
+    assert len(got) == 50
+    for x, found in got.values():
+        assert found == pytest.approx(sum(math.exp(-((x - v) / h) ** 2 / 2) for v in values) / len(values) / h / math.sqrt(2 * math.pi))
+
+
 def test_column_profile(spark, sf_small):
     got = pr.column_profile(spark, sf_small).orderBy("position").collect()
     assert [r.column_name for r in got] == ["row_id", "question", "answer", "source", "topic", "lang", "crawled_at"]
