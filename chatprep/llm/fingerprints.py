@@ -12,9 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from chatprep.llm.words import mix
 from chatprep.session import ship_package
@@ -68,46 +67,61 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarra
     return (_LOW - (keys & _LOW)).astype(np.int64), keys >> np.uint64(32)
 
 
+def likeness(one: np.ndarray, two: np.ndarray) -> float:
+    """Share of the smaller fingerprint's distinct hashes that the other one has too, from 0 to 1.
+
+    Two empty fingerprints are alike (1); an empty one and another are not (0).
+    """
+    one, two = np.unique(one), np.unique(two)
+    if not len(one) or not len(two):
+        return float(len(one) == len(two))
+    return len(np.intersect1d(one, two, assume_unique=True)) / min(len(one), len(two))
+
+
 @lru_cache(maxsize=4)  # neighbouring rows often hold one text twice
-def _written(text: str | None) -> str:
-    places, hashes = winnow(text or "")
+def _winnowed(text: str) -> tuple[np.ndarray, np.ndarray]:
+    return winnow(text)
+
+
+def _written(text: str) -> str:
+    places, hashes = _winnowed(text)
     return " ".join(map("%08x@%d".__mod__, zip(hashes.tolist(), places.tolist())))
 
 
-def _fingerprints(columns: dict[str, str]):
+def _fingerprints(columns: dict[str, str], alike: dict[str, tuple[str, str]]):
+    used = [*dict.fromkeys([*columns, *(name for pair in alike.values() for name in pair)])]
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                rows = zip(*[part.column(source).to_pylist() for source in columns])
-                prints = list(zip(*[[_written(text) for text in row] for row in rows]))
-                part = part.select([c for c in part.schema.names if c not in columns])
-                for name, values in zip(columns.values(), prints):
-                    part = part.append_column(name, pa.array(values, pa.string()))
+            for at in range(0, batch.num_rows, 100):
+                part, prints, near = batch.slice(at, 100), {name: [] for name in columns}, {name: [] for name in alike}
+                for row in zip(*[part.column(name).to_pylist() for name in used]):
+                    texts = {name: text or "" for name, text in zip(used, row)}
+                    for name, found in prints.items():
+                        found.append(_written(texts[name]))
+                    for name, (one, two) in alike.items():
+                        near[name].append(likeness(_winnowed(texts[one])[1], _winnowed(texts[two])[1]))
+                part = part.select([c for c in part.schema.names if c not in used])
+                for name, values in prints.items():
+                    part = part.append_column(columns[name], pa.array(values, pa.string()))
+                for name, values in near.items():
+                    part = part.append_column(name, pa.array(values, pa.float64()))
                 yield part
     return add
 
 
-def fingerprint_texts(spark: SparkSession, df: DataFrame, columns: dict[str, str]) -> DataFrame:
+def fingerprint_texts(spark: SparkSession, df: DataFrame, columns: dict[str, str], alike: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Replace text columns by their fingerprints; ``columns`` maps each text's name to the new name.
 
-    A fingerprint lists the selected grams as ``hash@place`` in order of place. Equal texts have equal
-    fingerprints; null and empty texts have an empty one. All rows and other columns are kept.
+    A fingerprint lists the selected grams as ``hash@place`` in order of place. ``alike`` names columns to
+    add with the likeness of two texts' fingerprints; its texts are dropped, too. Equal texts have equal
+    fingerprints; null and empty texts have an empty one. All rows and other columns are kept, but for
+    those that have a new column's name.
     """
     ship_package(spark)
-    kept = [f for f in df.schema.fields if f.name not in columns]
-    schema = StructType([*kept, *[StructField(name, StringType()) for name in columns.values()]])
-    return df.mapInArrow(_fingerprints(columns), schema)
-
-
-def likeness(one: Column, two: Column) -> Column:
-    """Share of the smaller fingerprint's distinct hashes that the other one has too, from 0 to 1.
-
-    Two empty fingerprints are alike (1); an empty one and another are not (0).
-    """
-    def hashes(fingerprint: Column) -> Column:
-        return F.array_distinct(F.regexp_extract_all(fingerprint, F.lit("([0-9a-f]{8})@"), F.lit(1)))
-
-    a, b = hashes(one), hashes(two)
-    smaller = F.least(F.size(a), F.size(b))
-    return F.when(one == two, 1.0).when(smaller == 0, 0.0).otherwise(F.size(F.array_intersect(a, b)) / smaller)
+    alike = alike or {}
+    used = {*columns, *(name for pair in alike.values() for name in pair)}
+    df = df.drop(*[name for name in (*columns.values(), *alike) if name not in used])
+    kept = [f for f in df.schema.fields if f.name not in used]
+    schema = StructType([*kept, *[StructField(name, StringType()) for name in columns.values()], *[StructField(name, DoubleType()) for name in alike]])
+    return df.mapInArrow(_fingerprints(columns, alike), schema)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from chatprep.llm.components import connected_components
 from chatprep.llm.decontamination import find_leaks
 from chatprep.llm.encoding import decode_ids, encode_texts, read_vocabulary
-from chatprep.llm.fingerprints import GRAM, WINDOW, fingerprint_texts, likeness, winnow
+from chatprep.llm.fingerprints import GRAM, WINDOW, fingerprint_texts, winnow
 from chatprep.llm.language_model import score_documents
+from chatprep.llm import near_duplicates as near_duplicates_module
 from chatprep.llm.near_duplicates import near_duplicates
 from chatprep.llm.personal_data import find_personal_data, mask_personal_data
 from chatprep.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards
@@ -112,6 +113,21 @@ def test_near_duplicates_hidden_in_a_large_group(spark):
     assert len(linked) > 150 and [i for i in linked if got[i] != got[10_000 + i]] == []
 
 
+def test_long_texts_with_a_common_passage_are_not_compared(spark, monkeypatch):
+    passage, compared = prose(60, 60), []
+    texts = {i: prose(100 + i, 2500) + " " + passage + " " + prose(200 + i, 2500) for i in range(40)}
+    texts[50] = texts[0] + " EDIT"
+    confirm = near_duplicates_module._links
+
+    def counted(spark, pairs, *args):
+        compared.append(pairs.count())
+        return confirm(spark, pairs, *args)
+
+    monkeypatch.setattr(near_duplicates_module, "_links", counted)
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark, docs(spark, texts)).collect()}
+    assert got == {i: 0 if i == 50 else i for i in texts} and sum(compared) <= 2
+
+
 def test_shards_are_exact_and_uniform(spark):
     out = shuffle_into_shards(spark, docs(spark, [(i, f"t{i}") for i in range(500)] + [(None, None)] * 3), shards=7).collect()
     slots = {shard: sorted(r.slot for r in out if r.shard == shard) for shard in range(7)}
@@ -189,10 +205,19 @@ def test_short_texts_keep_a_fingerprint_when_half_is_replaced():
         assert set(winnow(text)[1].tolist()) & set(winnow(edited)[1].tolist())
 
 
-def test_fingerprint_likeness(spark):
-    frame = docs(spark, ODD).withColumn("other", F.lit("one"))
-    out = fingerprint_texts(spark, frame, {"text": "a", "other": "b"}).withColumn("near", likeness(F.col("a"), F.col("b"))).collect()
-    assert len(out) == len(ODD) and [r.near for r in out][:6] == [0, 0, 0, 1, 1, 1]
+def test_fingerprint_likeness_matches_brute_force(spark):
+    rows = [*ODD, *((100 + i, prose(i, 5 * i)[:i * 7] + prose(99, 40)) for i in range(30))]
+    frame = docs(spark, rows).withColumn("other", F.lit(prose(99, 60))).withColumn("print", F.lit("replaced"))
+    out = fingerprint_texts(spark, frame, {"text": "print"}, {"near": ("text", "other"), "same": ("other", "other")}).collect()
+    assert len(out) == len(rows) and all(r.same == 1 for r in out)
+
+    def hashes(text):
+        return {int(h) for h in winnow(text or "")[1]}
+
+    other = hashes(prose(99, 60))
+    want = sorted((len(mine & other) / min(len(mine), len(other)) if mine else 0.0) for mine in (hashes(text) for _, text in rows))
+    assert sorted(r.near for r in out) == want and len(set(want)) > 5
+    assert all(len(r.print.split()) == len(winnow(dict(rows)[r.doc_id])[0]) for r in out if r.doc_id and r.doc_id >= 100)
 
 
 def test_language_model_matches_brute_force(spark):
