@@ -34,10 +34,15 @@ class ChatTemplate:
     header_end: str = "<|end_header_id|>"
     turn_end: str = "<|eot_id|>"
     header_gap: str = "\n\n"
+    system_prefix: str = ""  # stands before the system instruction, as the date lines of newer templates do
 
     def header(self, role: str) -> str:
         return f"{self.header_start}{role}{self.header_end}{self.header_gap}"
 
+    def opening(self, role: str) -> str:
+        """What precedes a turn's content."""
+        return self.header(role) + (self.system_prefix if role == "system" else "")
+
     @property
     def specials(self) -> list[str]:
         return [self.bos, self.header_start, self.header_end, self.turn_end]
@@ -62,7 +67,7 @@ def to_messages(system, question, answer=None) -> Column:
 
 def render_turn(role: str, content, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
     """One rendered turn: header, trimmed content, end of turn. Null content gives null."""
-    return F.concat(F.lit(template.header(role)), strip_space(_lit_or_col(content)), F.lit(template.turn_end))
+    return F.concat(F.lit(template.opening(role)), strip_space(_lit_or_col(content)), F.lit(template.turn_end))
 
 
 def render_chat(turns: list[tuple[str, object]], template: ChatTemplate = DEFAULT_TEMPLATE,
@@ -88,7 +93,8 @@ def render_messages(messages, template: ChatTemplate = DEFAULT_TEMPLATE, generat
         _col(messages),
         F.lit(template.bos),
         lambda acc, m: F.concat(acc, F.lit(template.header_start), m["role"], F.lit(template.header_end),
-                                F.lit(template.header_gap), strip_space(m["content"]), F.lit(template.turn_end)),
+                                F.lit(template.header_gap), F.when(m["role"] == "system", template.system_prefix).otherwise(""),
+                                strip_space(m["content"]), F.lit(template.turn_end)),
     )
     if generation_prompt:
         body = F.concat(body, F.lit(template.header("assistant")))

@@ -4,6 +4,7 @@
     python -m chatprep.jobs export --input qa_raw.parquet --output exports/ --system "..."
     python -m chatprep.jobs withdraw --input qa_raw.parquet --output exports/ --source some_site --system "..." --changes changes/
     python -m chatprep.jobs disposition --input qa_raw.parquet --quarantine quarantine/
+    python -m chatprep.jobs training-data --input qa_raw.parquet --splits splits/ --output packed/ --system "..."
     python -m chatprep.jobs sft-splits --csv medicalqa_csv/ --output splits/ --system "..."
     python -m chatprep.jobs sft-dataset --csv medicalqa_csv/ --splits splits/ --output packed/ --system "..." --responses-only
     python -m chatprep.jobs evaluate --splits splits/ --scorer my_models:load_scorer --output loss/
@@ -41,6 +42,10 @@ def main(argv: list[str] | None = None) -> int:
     d = sub.add_parser("disposition", help="reason per raw row; dropped rows to a quarantine table")
     d.add_argument("--input", required=True)
     d.add_argument("--quarantine", required=True)
+    raw = sub.add_parser("training-data", help="raw pairs as packed training sequences with reply-only labels; splits saved")
+    for a in ("--input", "--splits", "--output", "--system"):
+        raw.add_argument(a, required=True)
+    raw.add_argument("--system-prefix", default="", help="text to put before the system instruction")
     s = sub.add_parser("sft-splits", help="render the clean CSV as chat text, split 75/15/10, save per split")
     for a in ("--csv", "--output", "--system"):
         s.add_argument(a, required=True)
@@ -83,6 +88,10 @@ def main(argv: list[str] | None = None) -> int:
         from chatprep.plans.qa import disposition_job
 
         disposition_job(spark, args.input, args.quarantine)
+    elif args.job == "training-data":
+        from chatprep.plans.exports import training_data
+
+        training_data(spark, args.input, args.splits, args.output, args.system, args.system_prefix)
     elif args.job == "sft-splits":
         from chatprep.plans.exports import sft_splits
 

@@ -9,6 +9,8 @@ appended to or deleted.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,16 +118,21 @@ def export_qa_exploratory(spark: SparkSession, input_path: str, train_path: str,
 
 def sft_splits(spark: SparkSession, csv_path: str, out_path: str, system: str | None, seed: int = 42,
                template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """The training-data steps: read the clean CSV (every value text), render each pair as
-    chat text, split 75/15/10 with exact sizes and save each split as JSON. Repeated rows stay;
-    equal rows are interchangeable, so the split is keyed on their content."""
+    """The training-data steps from the clean CSV (every value text); see :func:`save_sft_splits`."""
     require_path(csv_path, "CSV input")
+    return save_sft_splits(read_csv(spark, csv_path), out_path, system, seed, template)
+
+
+def save_sft_splits(pairs: DataFrame, out_path: str, system: str | None, seed: int = 42,
+                    template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """Render each pair as chat text, split 75/15/10 with exact sizes and save each split as JSON.
+
+    Repeated rows stay; equal rows are interchangeable, so a pair's split depends on its content only.
+    """
     require_path(out_path, "splits output")
-    pairs = read_csv(spark, csv_path).select("question", "answer")
     text = render_chat([("system", F.lit(system)), ("user", F.col("question")), ("assistant", F.col("answer"))],
                        template)
-    rendered = pairs.withColumn("text", text)
-    table = split_three(rendered, ["question", "answer"], 0.1, 0.1667, seed)
+    table = split_three(pairs.select("question", "answer", text.alias("text")), ["question", "answer"], 0.1, 0.1667, seed)
     write_splits(table, out_path)
     return table
 
@@ -149,7 +156,8 @@ def chat_segments(system, question, answer, template: ChatTemplate = DEFAULT_TEM
     """The rendered chat as separate texts: markers, each role header, each trimmed content."""
     parts = [F.lit(template.bos)]
     for role, content in (("system", system), ("user", question), ("assistant", answer)):
-        parts += [F.lit(template.header(role)), strip_space(content), F.lit(template.turn_end)]
+        prefix = F.lit(template.system_prefix if role == "system" else "")
+        parts += [F.lit(template.header(role)), F.concat(prefix, strip_space(content)), F.lit(template.turn_end)]
     return F.array(*parts)
 
 
@@ -170,10 +178,11 @@ def sft_masked(splits: DataFrame, spec: TokenizerSpec, system: str | None, max_l
         labels.alias("labels")).withColumn("n_label_tokens", count_labelled(F.col("labels")))
 
 
-def sft_masked_packed(splits: DataFrame, spec: TokenizerSpec, system: str | None, max_len: int = MAX_LEN) -> DataFrame:
+def sft_masked_packed(splits: DataFrame, spec: TokenizerSpec, system: str | None, max_len: int = MAX_LEN,
+                      template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Examples with reply-only labels, packed best fit decreasing with their labels. Returns ``split,
     input_ids, labels, example_lengths, n_tokens``."""
-    masked = sft_masked(splits, spec, system, max_len).select(
+    masked = sft_masked(splits, spec, system, max_len, template).select(
         "split", example_key("question", "answer").alias("example_id"), "input_ids", "labels")
     masked = materialize(splits.sparkSession, masked, "sft-masked")
     return pack_best_fit(masked, max_len, labels_col="labels", lengths=True).drop("example_ids")
@@ -194,6 +203,19 @@ def build_sft_dataset(spark: SparkSession, csv_path: str, out_path: str, system:
     return tokenize(keyed, "text", spec, max_len)
 
 
+def training_data(spark: SparkSession, input_path: str, splits_path: str, output_path: str, system: str | None,
+                  system_prefix: str = "", spec: TokenizerSpec | None = None, seed: int = 42) -> DataFrame:
+    """From raw pairs to the trainer's input: prepare the pairs, save the rendered splits as JSON, then write
+    packed sequences with reply-only labels to ``output_path``. Returns these sequences."""
+    for path, what in ((input_path, "input"), (splits_path, "splits output"), (output_path, "output")):
+        require_path(path, what)
+    template = replace(DEFAULT_TEMPLATE, system_prefix=system_prefix)
+    splits = save_sft_splits(prepare_qa(read_parquet(spark, input_path)), splits_path, system, seed, template)
+    packed = sft_masked_packed(splits, spec or fast_chat_tokenizer(template.specials), system, template=template)
+    packed.write.parquet(output_path)
+    return spark.read.schema(packed.schema).parquet(output_path)
+
+
 # --- queries -----------------------------------------------------------------------------------
 
 
@@ -264,6 +286,12 @@ def sft_masked_packed_job(spark: SparkSession, table_dir: str, spec: TokenizerSp
     return sft_masked_packed(sft_splits_from_tables(spark, table_dir), spec, system_prompt(spark, table_dir, 2))
 
 
+def training_data_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Packed training sequences with reply-only labels, from the raw pairs in one go (instruction 2)."""
+    out = _outputs(spark, "training-data")
+    return training_data(spark, table_path(table_dir, "qa_raw"), f"{out}/splits", f"{out}/packed", system_prompt(spark, table_dir, 2))
+
+
 def sft_masked_job(spark: SparkSession, table_dir: str, spec: TokenizerSpec | None = None) -> DataFrame:
     spec = spec or fast_chat_tokenizer(DEFAULT_TEMPLATE.specials)
     return sft_masked(sft_splits_from_tables(spark, table_dir), spec, system_prompt(spark, table_dir, 2))

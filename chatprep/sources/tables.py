@@ -11,10 +11,20 @@ def table_path(table_dir: str, name: str) -> str:
     return f"{table_dir.rstrip('/')}/{name}.parquet"
 
 
+def _file_system(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder, in any storage that Spark reaches."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
+    files, found = _file_system(spark, path)
+    return bool(files.exists(found))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    files, found = _file_system(spark, path)
+    return bool(files.exists(found)) and bool(files.getFileStatus(found).isFile())
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str, partitions: int | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ progress in a checkpoint folder, and runs until the available input is processed
 (``availableNow``); started again with the same checkpoint it continues where it stopped.
 
 * Append-only results use the file sink, whose commit log makes a replayed batch write nothing twice.
-* Results that change as data arrives (first occurrences, latest log versions, best checkpoints) are
-  keyed tables upserted from ``foreachBatch``; a replayed batch merges to the same table.
+* Where later rows can replace earlier ones (first occurrences, latest log versions), each micro-batch is
+  added to a table that shows one row for each key; a replayed batch changes nothing there. Curves, best
+  checkpoints and stops are computed from its current rows.
 """
 
 from __future__ import annotations
@@ -24,9 +25,8 @@ from chatprep.plans.exports import sft_splits_from_tables
 from chatprep.plans.chat import system_prompt
 from chatprep.plans.generation import default_chat_spec, fit_standin_model, generate_replies
 from chatprep.session import fresh_dir
-from chatprep.sources.keyed import KeyedTable, reduce_by_key
-from chatprep.sources.tables import read_table, table_path
-from chatprep.sources.versions import is_file, path_exists
+from chatprep.sources.batches import BatchTable
+from chatprep.sources.tables import is_file, path_exists, read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -44,14 +44,14 @@ class StreamPaths:
 
 
 def read_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files at ``source`` (a folder, or a single file, which is read
-    as its folder filtered to that file name)."""
+    """A streaming read of the Parquet files at ``source``: a folder, a pattern of folders, or a
+    single file, which is read as its folder filtered to that file name."""
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if is_file(spark, source):
-        folder, name = source.rstrip("/").rsplit("/", 1)
+        folder, name = source.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
@@ -81,108 +81,75 @@ def reply_extraction(spark: SparkSession, source: str, paths: StreamPaths, max_f
 def qa_clean_ingest(spark: SparkSession, source: str, paths: StreamPaths, max_files: int | None = None) -> DataFrame:
     """Keep, per exact raw question, the cleaned row with the smallest row_id, however late it comes.
 
-    Each micro-batch is reduced to one row per question, cleaned and measured, then upserted into a
-    table keyed by the raw question.
+    Returns ``row_id, question, answer, q_words, a_words`` and ``batch``, the micro-batch that brought the row.
     """
-    table = KeyedTable(spark, paths.table("first_pairs"), ["raw_question"], "row_id", "min")
+    table = BatchTable(paths.table("first_pairs"), ["raw_question"], "row_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         complete = batch.filter(F.col("question").isNotNull() & F.col("answer").isNotNull())
-        firsts = reduce_by_key(complete.select("row_id", F.col("question").alias("raw_question"), "answer"),
-                               ["raw_question"], "row_id", "min")
-        cleaned = firsts.select("raw_question", "row_id", clean("raw_question").alias("question"),
-                                clean("answer").alias("answer"))
-        table.upsert(cleaned.withColumns({"q_words": word_count("question"), "a_words": word_count("answer")}))
+        table.add(complete.select(F.col("question").alias("raw_question"), "row_id", "answer", F.lit(batch_id).cast("bigint").alias("batch")))
 
     run_until_done(read_stream(spark, source, max_files).writeStream.foreachBatch(merge)
                    .option("checkpointLocation", paths.checkpoint))
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], "row_id bigint, question string, answer string, q_words bigint, a_words bigint")
-    return current.select("row_id", "question", "answer", "q_words", "a_words")
+    firsts = table.rows(spark)
+    if firsts is None:
+        return spark.createDataFrame([], "row_id bigint, question string, answer string, q_words bigint, a_words bigint, batch bigint")
+    cleaned = firsts.select("row_id", clean("raw_question").alias("question"), clean("answer").alias("answer"), "batch")
+    return cleaned.select("row_id", "question", "answer", word_count("question").alias("q_words"), word_count("answer").alias("a_words"), "batch")
 
 
 # --- training logs ------------------------------------------------------------------------------
 
-LOG_KEY = ["run_id", "step", "kind"]
+def _log_records(paths: StreamPaths) -> BatchTable:
+    return BatchTable(paths.table("records"), L.KEY, "logged_at", "max")
 
 
-def _merge_logs(table: KeyedTable, batch: DataFrame) -> None:
-    records = L.with_kind(batch).filter(F.col("kind").isin("train", "eval"))
-    table.upsert(reduce_by_key(records, LOG_KEY, "logged_at", "max"))
+def _ingest_logs(spark: SparkSession, source: str, paths: StreamPaths, max_files: int | None, kinds: list[str], then=None) -> DataFrame:
+    """Add arriving records of the given kinds; returns the latest version of each, late ones included."""
+    table = _log_records(paths)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        records = L.with_kind(batch).filter(F.col("kind").isin(kinds))
+        table.add(records)
+        if then:
+            then(table.rows(spark).join(records.select("run_id").distinct(), "run_id", "left_semi"))
+
+    run_until_done(read_stream(spark, source, max_files).writeStream.foreachBatch(merge)
+                   .option("checkpointLocation", paths.checkpoint))
+    current = table.rows(spark)
+    return L.with_kind(spark.read.parquet(source).limit(0)) if current is None else current
 
 
 def train_curves(spark: SparkSession, source: str, paths: StreamPaths, max_files: int | None = None) -> DataFrame:
     """Keep every run's curves current: latest version per (run, step, kind), late records included."""
-    table = KeyedTable(spark, paths.table("curve_records"), LOG_KEY, "logged_at", "max", bucket_keys=["run_id"])
-    run_until_done(read_stream(spark, source, max_files).writeStream
-                   .foreachBatch(lambda b, i: _merge_logs(table, b)).option("checkpointLocation", paths.checkpoint))
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], "run_id bigint, step bigint, loss double, eval_loss double")
-    return L.train_vs_eval(current)
+    return L.train_vs_eval(_ingest_logs(spark, source, paths, max_files, ["train", "eval"]))
 
 
 def best_checkpoints(spark: SparkSession, source: str, paths: StreamPaths, max_files: int | None = None) -> DataFrame:
     """Track each run's best checkpoint; a newer version of an evaluation replaces the old one."""
-    table = KeyedTable(spark, paths.table("eval_records"), LOG_KEY, "logged_at", "max", bucket_keys=["run_id"])
-    best = KeyedTable(spark, paths.table("best"), ["run_id"], "_version", "max")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        evals = batch.filter(F.col("eval_loss").isNotNull())
-        _merge_logs(table, evals)
-        runs = evals.select("run_id").distinct()
-        touched = table.read_touched(runs)
-        if touched is None:
-            return
-        current = L.eval_curve(touched).join(runs, "run_id", "left_semi")
-        best.upsert(L.best_checkpoint(current).withColumn("_version", F.lit(int(batch_id)).cast("bigint")))
-
-    run_until_done(read_stream(spark, source, max_files).writeStream.foreachBatch(merge)
-                   .option("checkpointLocation", paths.checkpoint))
-    current = best.read()
-    if current is None:
-        return spark.createDataFrame([], "run_id bigint, best_step bigint, best_eval_loss double")
-    return current.select("run_id", "best_step", "best_eval_loss")
+    return L.best_checkpoint(L.eval_curve(_ingest_logs(spark, source, paths, max_files, ["eval"])))
 
 
 def early_stop_alerts(spark: SparkSession, source: str, runs: DataFrame, paths: StreamPaths,
                       max_files: int | None = None) -> DataFrame:
-    """One alert per run once its evaluations go ``patience`` steps without a new best.
+    """Runs whose evaluations have gone ``patience`` steps without a new best: ``run_id, patience, stop_step``.
 
-    The current stop state of the runs touched by a batch is recomputed from the evaluation table and
-    upserted into an alert-state table; runs alerted for the first time are appended to an alert log
-    (an anti-join with the log, so a replayed batch adds nothing).
+    With each micro-batch, the runs that it touches are walked anew, and those that stop for the first time
+    are added to the table ``alerts_log`` (by an anti-join with it, so a replayed batch adds nothing).
     """
-    table = KeyedTable(spark, paths.table("eval_records"), LOG_KEY, "logged_at", "max", bucket_keys=["run_id"])
-    state = KeyedTable(spark, paths.table("alert_state"), ["run_id"], "_version", "max")
-    patience = runs.select("run_id", F.col("early_stopping_patience").cast("int").alias("patience")).filter(
-        F.col("patience").isNotNull())
+    patience = runs.select("run_id", F.col("early_stopping_patience").cast("int").alias("patience")).filter("patience IS NOT NULL")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        evals = batch.filter(F.col("eval_loss").isNotNull())
-        _merge_logs(table, evals)
-        touched = evals.select("run_id").distinct()
-        rows = table.read_touched(touched)
-        if rows is None:
-            return
-        current = L.eval_curve(rows).join(touched, "run_id", "left_semi").join(patience, "run_id")
-        stops = L.early_stop(current, F.col("patience")).join(patience, "run_id")
-        state.upsert(stops.select("run_id", "patience", "stop_step",
-                                  F.lit(int(batch_id)).cast("bigint").alias("_version")))
-        alerted = state.read().filter(F.col("stop_step").isNotNull())
-        log_path = paths.table("alerts_log")
-        fresh = alerted
-        if path_exists(spark, log_path):
-            fresh = alerted.join(spark.read.parquet(log_path).select("run_id"), "run_id", "left_anti")
-        fresh.select("run_id", "patience", "stop_step").write.mode("append").parquet(log_path)
+    def stops(records: DataFrame) -> DataFrame:
+        found = L.early_stop(L.eval_curve(records).join(patience, "run_id"), F.col("patience")).filter("stop_step IS NOT NULL")
+        return found.join(patience, "run_id").select("run_id", "patience", "stop_step")
 
-    run_until_done(read_stream(spark, source, max_files).writeStream.foreachBatch(merge)
-                   .option("checkpointLocation", paths.checkpoint))
-    current = state.read()
-    if current is None:
-        return spark.createDataFrame([], "run_id bigint, patience int, stop_step bigint")
-    return current.filter(F.col("stop_step").isNotNull()).select("run_id", "patience", "stop_step")
+    def alert(records: DataFrame) -> None:
+        log, fresh = paths.table("alerts_log"), stops(records)
+        if path_exists(spark, log):
+            fresh = fresh.join(spark.read.parquet(log).select("run_id"), "run_id", "left_anti")
+        fresh.write.mode("append").parquet(log)
+
+    return stops(_ingest_logs(spark, source, paths, max_files, ["eval"], alert))
 
 
 # --- reply generation: append-only ---------------------------------------------------------------
@@ -205,7 +172,7 @@ def stream_reply_extraction(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def stream_qa_clean_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
-    return qa_clean_ingest(spark, table_path(table_dir, "qa_raw"), StreamPaths(fresh_dir(spark, "qa-ingest")))
+    return qa_clean_ingest(spark, table_path(table_dir, "qa_raw"), StreamPaths(fresh_dir(spark, "qa-ingest"))).drop("batch")
 
 
 def stream_train_curves(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -178,3 +178,16 @@ def test_packed_examples_are_the_rendered_texts(spark, sf_tiny):
     short = Counter({k: n for k, n in answers.items() if k[1] is not None})
     assert short and short <= Counter((r.split, r.answer + "<|eot_id|>") for r in rows)
     assert sum(answers.values()) == len(rows)
+
+
+def test_training_data_from_raw_pairs(spark, sf_tiny):
+    out, spec = fresh_dir(spark, "training-data"), chat_tokenizer(DEFAULT_TEMPLATE.specials)
+    packs = ex.training_data(spark, f"{sf_tiny}/qa_raw.parquet", f"{out}/splits", f"{out}/packed", "S", "Made-up date. ", spec).collect()
+    saved = spark.read.json(f"{out}/splits").collect()
+    assert Counter((r.question, r.answer, r.split) for r in saved) == Counter((r.question, r.answer, r.split) for r in ex.sft_splits_job(spark, sf_tiny).collect())
+    assert all("system<|end_header_id|>\n\nMade-up date. S<|eot_id|>" in r.text for r in saved)
+    examples = list(cut_packs(packs, "input_ids", "labels"))
+    assert Counter(split for split, *_ in examples) == Counter(r.split for r in saved)
+    texts = {r.text for r in saved}
+    short = [spec.load().decode(list(ids), skip_special_tokens=False) for _, ids, _ in examples if len(ids) < 1024]
+    assert short and set(short) <= texts

@@ -47,6 +47,18 @@ def test_reply_extraction(spark, sf_small):
     assert rows_of(got) == rows_of(chat.extract_reply_last_query(spark, sf_small))
 
 
+def test_late_files_and_a_replayed_batch(spark, sf_small):
+    """The newest records come first, and the second run takes every file again, as if its progress were lost."""
+    tmp, files, live = split_into_files(spark, f"{sf_small}/train_logs.parquet", 4, F.desc("logged_at"))
+    paths = S.StreamPaths(fresh_dir(spark, "stream-run"))
+    feed(tmp, files, live, 2)
+    S.train_curves(spark, live, paths, 1)
+    feed(tmp, files, live, 4)
+    replay = S.StreamPaths(paths.root)
+    os.rename(paths.checkpoint, f"{paths.root}/_lost")
+    assert rows_of(S.train_curves(spark, live, replay, 1)) == rows_of(logs.train_vs_eval_curve(spark, sf_small))
+
+
 def test_train_curves(spark, sf_small):
     got = run_twice(spark, f"{sf_small}/train_logs.parquet", "logged_at",
                     lambda src, p: S.train_curves(spark, src, p, 1))
@@ -85,7 +97,7 @@ def test_qa_clean_ingest(spark, sf_small):
     want = dedup_first(raw, "question", "row_id").select(
         "row_id", clean("question").alias("question"), clean("answer").alias("answer"))
     want = want.select("*", word_count("question").alias("q_words"), word_count("answer").alias("a_words"))
-    assert rows_of(got) == rows_of(want)
+    assert rows_of(got.drop("batch")) == rows_of(want)
 
 
 def test_single_file_queries(spark, sf_tiny):
