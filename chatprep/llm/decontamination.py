@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatprep.llm.words import hash_words, runs_of_words
+from chatprep.llm.columns import slices_by_bytes
+from chatprep.llm.words import BASE, INVERSE, hash_words, powers, runs_of_words
 from chatprep.session import ship_package
 
 SEED = 4
 MIN_COVERAGE = 0.6
 BLOCK_BYTES = 32 << 20
+LISTED_PLACES = 1 << 20  # pairs of texts that match at more places are tiled without listing them
 _RESULT = "doc_id long, item_id long, coverage double, tiles array<struct<item_word:int,doc_word:int,words:int>>"
 
 
@@ -51,13 +53,68 @@ def tile(item_places: np.ndarray, doc_places: np.ndarray, seed: int = SEED) -> l
     return tiles
 
 
+class _Runs:
+    """Hashes of all runs of any length in a text, and which words no tile covers yet."""
+
+    def __init__(self, words: np.ndarray):
+        self.sums = np.append(np.uint64(0), np.cumsum(words * powers(BASE, len(words))))
+        self.shifts = powers(INVERSE, len(words))
+        self.covered = np.zeros(len(words), bool)
+
+    def free(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and hashes of the runs without covered words."""
+        covered = np.append(0, np.cumsum(self.covered))
+        places = np.flatnonzero(covered[length:] == covered[:-length])
+        return places, (self.sums[places + length] - self.sums[places]) * self.shifts[places]
+
+
+def tile_repetitive(item: np.ndarray, doc: np.ndarray, seed: int = SEED) -> list[tuple[int, int, int]]:
+    """The tiles that :func:`tile` finds, from the word hashes of both texts.
+
+    The length of each tile is found by bisection, so memory grows with the texts and not with the
+    number of places where they match.
+    """
+    item_runs, doc_runs, tiles = _Runs(item), _Runs(doc), []
+
+    def first_match(length: int) -> tuple[int, int] | None:
+        places, hashes = item_runs.free(length)
+        doc_places, doc_hashes = doc_runs.free(length)
+        if not len(places) or not len(doc_places):
+            return None
+        known, first = np.unique(hashes, return_index=True)
+        at = np.minimum(np.searchsorted(known, doc_hashes), len(known) - 1)
+        hits = np.flatnonzero(known[at] == doc_hashes)
+        if not len(hits):
+            return None
+        item_at = first[at[hits]].min()
+        return int(places[item_at]), int(doc_places[hits[np.argmax(first[at[hits]] == item_at)]])
+
+    longest = min(len(item), len(doc))
+    while longest >= seed and (best := first_match(seed)):
+        low, high = seed, longest
+        while low < high:
+            middle = (low + high + 1) // 2
+            if found := first_match(middle):
+                low, best = middle, found
+            else:
+                high = middle - 1
+        longest = low
+        tiles.append((*best, longest))
+        item_runs.covered[best[0]:best[0] + longest] = doc_runs.covered[best[1]:best[1] + longest] = True
+    return tiles
+
+
 def _matches(runs: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of a place in ``runs`` and a place in the sorted ``seeds`` with equal hashes."""
-    low = np.searchsorted(seeds, runs, side="left")
-    hit = np.flatnonzero((low < len(seeds)) & (seeds[np.minimum(low, len(seeds) - 1)] == runs))
-    counts = np.searchsorted(seeds, runs[hit], side="right") - low[hit]
-    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.repeat(hit, counts), np.repeat(low[hit], counts) + within
+    """All pairs of a place in ``runs`` and a place in ``seeds`` with equal hashes."""
+    order = np.argsort(seeds, kind="stable")
+    low = np.searchsorted(seeds, runs, side="left", sorter=order)
+    counts = np.searchsorted(seeds, runs, side="right", sorter=order) - low
+    return np.repeat(np.arange(len(runs)), counts), order[_ranges(low, counts)]
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` consecutive numbers from each start."""
+    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
 
 
 def _leaks(ids: pa.Array, texts: pa.Array, min_coverage: float):
@@ -65,30 +122,42 @@ def _leaks(ids: pa.Array, texts: pa.Array, min_coverage: float):
     words, offsets = hash_words(texts)
     n_words = np.diff(offsets)
     runs, run_offsets = runs_of_words(words, offsets, SEED)
-    owner = np.repeat(np.arange(len(texts)), np.diff(run_offsets))
-    place = np.arange(len(runs)) - run_offsets[owner]
-    order = np.argsort(runs, kind="stable")
-    runs, owner, place = runs[order], owner[order], place[order]
+    # Each different run, the passages that hold it and how often they do.
+    known, run = np.unique(runs, return_inverse=True)
+    holders, repeats = np.unique(run * len(texts) + np.repeat(np.arange(len(texts)), np.diff(run_offsets)), return_counts=True)
+    first_holder = np.searchsorted(holders, np.arange(len(known) + 1) * len(texts))
+
+    def candidates(doc: np.ndarray, run: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Document, passage and number of matching places of pairs that may reach the coverage."""
+        in_doc, times = np.unique(doc * len(known) + run, return_counts=True)
+        starts, counts = first_holder[in_doc % len(known)], np.diff(first_holder)[in_doc % len(known)]
+        at = _ranges(starts, counts)
+        pairs, pair = np.unique(np.repeat(in_doc // len(known), counts) * len(texts) + holders[at] % len(texts), return_inverse=True)
+        places = np.bincount(pair, repeats[at] * np.repeat(times, counts), len(pairs))
+        # Tiles cover only words of matching runs.
+        likely = np.bincount(pair, repeats[at], len(pairs)) * SEED >= min_coverage * n_words[pairs % len(texts)]
+        return zip((pairs // len(texts))[likely].tolist(), (pairs % len(texts))[likely].tolist(), places[likely].tolist())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                doc_words, doc_offsets = hash_words(part.column(1))
+            for part in slices_by_bytes(batch, "text") if len(known) else []:
+                doc_words, doc_offsets = hash_words(part.column("text"))
                 doc_runs, doc_run_offsets = runs_of_words(doc_words, doc_offsets, SEED)
-                in_docs, in_items = _matches(doc_runs, runs) if len(runs) else (np.empty(0, int), np.empty(0, int))
-                doc = np.searchsorted(doc_run_offsets, in_docs, side="right") - 1
-                item = owner[in_items]
-                pair_order = np.lexsort((item, doc))
-                cuts = np.flatnonzero(np.diff(doc[pair_order]) | np.diff(item[pair_order])) + 1
-                for pair in np.split(pair_order, cuts) if len(pair_order) else []:
-                    d, i = doc[pair[0]], item[pair[0]]
-                    tiles = tile(place[in_items[pair]], in_docs[pair] - doc_run_offsets[d], SEED)
+                at = np.minimum(np.searchsorted(known, doc_runs), len(known) - 1)
+                hits = np.flatnonzero(known[at] == doc_runs)
+                bounds = np.searchsorted(hits, doc_run_offsets)
+                for d, i, places in candidates(np.repeat(np.arange(part.num_rows), np.diff(bounds)), at[hits]):
+                    if places <= LISTED_PLACES:
+                        own = hits[bounds[d]:bounds[d + 1]]
+                        in_doc, in_item = _matches(doc_runs[own], runs[run_offsets[i]:run_offsets[i + 1]])
+                        tiles = tile(in_item, own[in_doc] - doc_run_offsets[d], SEED)
+                    else:
+                        tiles = tile_repetitive(words[offsets[i]:offsets[i + 1]], doc_words[doc_offsets[d]:doc_offsets[d + 1]], SEED)
                     tiles = [(a, b, min(n, int(n_words[i]))) for a, b, n in tiles]
                     coverage = sum(n for _, _, n in tiles) / n_words[i]
                     if coverage >= min_coverage:
-                        found.append((part.column(0)[int(d)].as_py(), ids[int(i)].as_py(), float(coverage),
+                        found.append((part.column("doc_id")[d].as_py(), ids[i].as_py(), float(coverage),
                                       [dict(zip(("item_word", "doc_word", "words"), t)) for t in tiles]))
             columns = list(zip(*found)) or [[], [], [], []]
             yield pa.RecordBatch.from_arrays(

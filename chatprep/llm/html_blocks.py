@@ -12,7 +12,7 @@ BLOCK_TAGS = frozenset(
     "frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html iframe legend li main menu nav ol optgroup option p pre search section "
     "select summary table tbody td tfoot th thead title tr ul".split())
 # Elements whose content is not text of the page.
-_RAW_TAGS = frozenset("script style template noscript svg math object textarea xmp".split())
+_RAW_TAGS = frozenset("script style template noscript svg textarea".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # What an opening element closes, as its end tag may be left out.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},

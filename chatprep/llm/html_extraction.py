@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from chatprep.llm.columns import schema_with
+from chatprep.llm.columns import schema_with, slices_by_bytes
 from chatprep.llm.html_blocks import Block, read_blocks
 from chatprep.llm.words import hash_words
 from chatprep.session import ship_package
@@ -26,7 +26,7 @@ from chatprep.session import ship_package
 PATH_SLOTS, WORD_SLOTS, MEASURES = 128, 32, 6
 WIDTH = PATH_SLOTS + WORD_SLOTS + MEASURES
 UNITS = 12
-PAGES_AT_ONCE = 64
+BLOCKS_AT_ONCE = 1 << 14  # of padded pages; a longer page is labelled alone
 _ENDS = (".", "!", "?", "…", "。")
 
 
@@ -122,8 +122,10 @@ class BlockLabeller:
         """For each page, how likely each of its blocks is main text."""
         out = [np.zeros(0, np.float32)] * len(pages)
         order = sorted((i for i, page in enumerate(pages) if len(page)), key=lambda i: len(pages[i]))
-        for at in range(0, len(order), PAGES_AT_ONCE):
-            chosen = order[at:at + PAGES_AT_ONCE]
+        while order:
+            # Longest first; the pages after it are padded to its length.
+            at_once = max(1, BLOCKS_AT_ONCE // len(pages[order[-1]]))
+            chosen, order = order[-at_once:], order[:-at_once]
             x, lengths = self._batch([pages[i] for i in chosen])
             _, chance = self._context(x, lengths)
             for column, i in enumerate(chosen):
@@ -221,8 +223,7 @@ def trained_labeller(pages: int = 1200, seed: int = 3) -> BlockLabeller:
 def _extract(labeller: BlockLabeller):
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in slices_by_bytes(batch, "html"):
                 pages = [read_blocks(html) for html in part.column("html").to_pylist()]
                 chances = labeller.label(vectorize(pages))
                 texts = ["\n\n".join(block.text for block, chance in zip(blocks, own) if chance >= 0.5) for blocks, own in zip(pages, chances)]

@@ -5,8 +5,9 @@ word before it, ``count(pair) / count(previous word)``, or, where the pair occur
 own frequency times ``BACKOFF``. The occurrence being scored is left out of all counts; otherwise every
 pair would count as known.
 
-Counts are tables keyed by 64-bit hashes, exploded pairs are joined with them on the hash, and the
-logarithms are summed for each document. The hash space is worked through in ``slices``, one after the
+Counts are tables keyed by 64-bit hashes. Exploded pairs are joined with the counts of those that occur
+more than once; a pair that occurs once is scored where it is counted. The logarithms are summed for
+each document. The hash space is worked through in ``slices``, one after the
 other, so that only one slice of the pairs lies in shuffle files at a time.
 """
 
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatprep.llm.columns import slices_by_bytes
 from chatprep.llm.words import hash_words, mix
 from chatprep.session import ship_package
 from chatprep.sources.tables import materialize
@@ -49,21 +51,22 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pairs(place: int, slices: int, counting: bool):
-    """Pairs of one slice: for counting with their first word, for scoring with document and last word."""
+    """Pairs of one slice with their documents; for counting, equal ones are put together and keep their words."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for part in slices_by_bytes(batch, "text"):
                 words, before, text = _with_starts(part.column("text"))
                 pair = mix(before * np.uint64(3) + mix(words))
                 mine = np.flatnonzero(pair % np.uint64(slices) == place)
-                pair, words, before, text = pair[mine], words[mine], before[mine], text[mine]
                 if counting:
-                    pair, first, n = np.unique(pair, return_index=True, return_counts=True)
-                    yield _longs(pair=pair, before=before[first], n=n)
+                    mine = mine[np.argsort(pair[mine])]
+                    first = np.flatnonzero(np.append(True, np.diff(pair[mine]) != 0)[:len(mine)])
+                    n = np.diff(np.append(first, len(mine)))
+                    mine = mine[first]
+                    out = _longs(pair=pair[mine], before=before[mine], word=words[mine], n=n)
                 else:
-                    ids = part.column("doc_id").take(pa.array(text))
-                    yield _longs(pair=pair, word=words).append_column("doc_id", ids)
+                    out = _longs(pair=pair[mine])
+                yield out.append_column("doc_id", part.column("doc_id").take(pa.array(text[mine])))
     return explode
 
 
@@ -79,24 +82,23 @@ def score_documents(spark: SparkSession, docs: DataFrame, slices: int = SLICES)
     words = materialize(spark, docs.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(
         F.sum("n").alias("n")), "word-counts")
     total = words.agg(F.sum("n")).first()[0] or 1
-    known_words = words.filter("n > 1")
 
-    sums = None
+    def summed(scored: DataFrame) -> DataFrame:
+        return scored.groupBy("doc_id").agg(F.count("*").alias("n_words"), F.sum("score").alias("log_score"))
+
+    sums = docs.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("log_score"))
     for place in range(slices):
-        counts = (docs.select("text").mapInArrow(_pairs(place, slices, True), "pair long, before long, n long")
-                  .groupBy("pair").agg(F.sum("n").alias("n"), F.first("before").alias("before")).filter("n > 1"))
-        counts = materialize(spark, counts.join(words.toDF("before", "n_before"), "before").select(
-            "pair", F.log((F.col("n") - 1) / (F.col("n_before") - 1)).alias("seen")), "pair-counts")
-        pairs = docs.mapInArrow(_pairs(place, slices, False), "pair long, word long, doc_id long")
-        joined = pairs.filter("pair IS NOT NULL").join(counts.hint("shuffle_hash"), "pair", "left")
-        backed_off = F.log(F.lit(BACKOFF) * F.coalesce(F.col("n") - 1, F.lit(0.5)) / total)
-        # The condition on the word drops no row; with it, both branches need the same columns of the
-        # exploded pairs and share one exchange.
-        scored = joined.filter("seen IS NOT NULL AND (word IS NOT NULL OR seen IS NULL)").select("doc_id", "seen").union(
-            joined.filter("seen IS NULL").select("doc_id", "word").join(known_words.hint("shuffle_hash"), "word", "left")
-            .select("doc_id", backed_off))
-        part = materialize(spark, scored.groupBy("doc_id").agg(F.count("*").alias("n_words"), F.sum("seen").alias("log_score")), "scores")
-        sums = part if sums is None else sums.union(part)
-    empty = docs.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("log_score"))
-    return sums.union(empty).groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score")).withColumn(
+        counts = docs.mapInArrow(_pairs(place, slices, True), "pair long, before long, word long, n long, doc_id long").groupBy("pair").agg(
+            F.sum("n").alias("n"), *[F.first(c).alias(c) for c in ("before", "word", "doc_id")])
+        # A pair that occurs once has one document, which the count already names; it backs off to its word.
+        known = F.col("n") > 1
+        counts = counts.select("pair", "n", F.when(known, F.col("before")).otherwise(F.col("word")).alias("word"), F.when(~known, F.col("doc_id")).alias("doc_id"))
+        others = F.col("n_word") - 1
+        score = F.when(known, F.log((F.col("n") - 1) / others)).otherwise(F.log(F.lit(BACKOFF) * F.greatest(others, F.lit(0.5)) / total))
+        counts = materialize(spark, counts.join(words.withColumnRenamed("n", "n_word"), "word").select(
+            F.when(known, F.col("pair")).alias("pair"), "doc_id", score.alias("score")), "pair-scores")
+        occurrences = docs.mapInArrow(_pairs(place, slices, False), "pair long, doc_id long")
+        seen = occurrences.join(counts.filter("pair IS NOT NULL").select("pair", "score").hint("shuffle_hash"), "pair")
+        sums = sums.union(materialize(spark, summed(seen).union(summed(counts.filter("pair IS NULL"))), "scores"))
+    return sums.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score")).withColumn(
         "mean_log_score", F.try_divide("log_score", "n_words"))

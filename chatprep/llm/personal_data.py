@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. They are the
 seeds of a bootstrap: the words before and after a seed form a lexical pattern, patterns are scored by
 the share of their instances that are known, instances by the patterns that bring them up, and what
-confident patterns bring up is known in the next round. All of it is done with built-in expressions.
+confident patterns bring up is known in the next round. Random-looking strings that are assigned to a name,
+such as access tokens, are seeds too. All of it is done with built-in expressions.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ _HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20
 _SIGNS = "A-Za-z._@+-"
 MENTION = rf"(?<![0-9{_SIGNS}])(?=[{_SIGNS}]*+[0-9])[0-9{_SIGNS}]{{5,}}[A-Za-z0-9]"
 CONTEXT_CHARS = 64
+# A seed without a fixed kind: letters mixed with digits, assigned to a name.
+SECRET = r"^(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A-Za-z0-9_-]{20,}$"
+_ASSIGNED = r"[\p{L}\p{N}_]\s*[=:]\s*[\"']?$"
 
 ROUNDS = 3
 MIN_INSTANCES = 3
@@ -90,37 +94,44 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[of_kind(rank, kind) for rank, kind in enumerate(KINDS)]))
 
 
+def _pattern(context: Column) -> Column:
+    """A word and the signs next to it, in small letters, with any number as 0 and any white space as one space."""
+    return F.regexp_replace(F.regexp_replace(F.lower(context), "[0-9]+", "0"), r"\s+", " ")
+
+
 def _mentions(text: Column, base: Column) -> Column:
-    """Possible identifiers with the words around them; ``known`` marks those that are fixed kinds."""
-    def in_context(span: Column, known: Column) -> Column:
+    """Possible identifiers with the words and signs around them; ``known`` marks seeds, ``fixed`` those of fixed kinds."""
+    def in_context(span: Column, fixed: bool) -> Column:
         before = F.substring(text, F.greatest(span["start"] + 1 - CONTEXT_CHARS, F.lit(1)), F.least(span["start"], F.lit(CONTEXT_CHARS)))
         after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
         return F.struct(
-            span["start"].alias("start"), span["end"].alias("end"), F.xxhash64(span["value"]).alias("instance"), known.alias("known"),
-            F.array(F.concat(F.lower(F.regexp_extract(before, r"(\p{L}+)[^\p{L}]*$", 1)), F.lit(" _")),
-                    F.concat(F.lit("_ "), F.lower(F.regexp_extract(after, r"^[^\p{L}]*(\p{L}+)", 1)))).alias("patterns"))
+            span["start"].alias("start"), span["end"].alias("end"), F.xxhash64(span["value"]).alias("instance"), F.lit(fixed).alias("fixed"),
+            (F.lit(fixed) | (span["value"].rlike(SECRET) & before.rlike(_ASSIGNED))).alias("known"),
+            F.array(F.concat(_pattern(F.regexp_extract(before, r"\p{L}+[^\p{L}]*$", 0)), F.lit("_")),
+                    F.concat(F.lit("_"), _pattern(F.regexp_extract(after, r"^[^\p{L}]*\p{L}+", 0)))).alias("patterns"))
 
     other = F.filter(spans(text, MENTION, "context", len(KINDS)),
                      lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return F.concat(F.transform(base, lambda s: in_context(s, F.lit(True))), F.transform(other, lambda s: in_context(s, F.lit(False))))
+    return F.concat(F.transform(base, lambda s: in_context(s, True)), F.transform(other, lambda s: in_context(s, False)))
 
 
 def _bootstrap(spark: SparkSession, mentions: DataFrame) -> DataFrame:
-    """Instances that confident patterns bring up: ``instance``.
+    """Known instances and those that confident patterns bring up: ``instance``.
 
     ``mentions`` holds the edges of the pattern-instance graph (``pattern, instance, known``).
     """
     edges = materialize(spark, mentions.groupBy("pattern", "instance").agg(F.max("known").alias("known")), "contexts")
-    found = None
+    seeds = edges.filter("known").select("instance")
+    found = seeds.distinct()
     for _ in range(ROUNDS):
-        now = edges if found is None else edges.join(found.withColumn("new", F.lit(True)), "instance", "left").select(
-            "pattern", "instance", (F.col("known") | F.col("new").isNotNull()).alias("known"))
+        now = edges.join(found.withColumn("new", F.lit(True)), "instance", "left").select(
+            "pattern", "instance", F.col("new").isNotNull().alias("known"))
         patterns = now.groupBy("pattern").agg(F.sum(F.col("known").cast("long")).alias("hits"), F.count("*").alias("n")).filter(
             F.col("hits") >= MIN_INSTANCES).select("pattern", ((F.col("hits") - 0.5) / F.col("n")).alias("confidence")).filter(
             F.col("confidence") >= MIN_CONFIDENCE)
         missed = F.exp(F.sum(F.log(1 - F.col("confidence"))))
         found = materialize(spark, edges.filter("NOT known").join(patterns, "pattern").groupBy("instance").agg(
-            (1 - missed).alias("score")).filter(F.col("score") >= MIN_SCORE).select("instance"), "instances")
+            (1 - missed).alias("score")).filter(F.col("score") >= MIN_SCORE).select("instance").union(seeds).distinct(), "instances")
     return found
 
 
@@ -129,8 +140,8 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     ``spans`` is an array of ``start, rank, end, kind`` in order of place, then kind; places are code
     points, ends exclusive. The fixed kinds (``email``, ``ip``, ``card``, ``phone``) are found by
-    pattern alone; spans of the kind ``context`` are identifiers of other forms that the bootstrap
-    adds, and never overlap the fixed ones. ``text_key`` identifies the text, so spans can be joined
+    pattern alone; spans of the kind ``context`` are secrets assigned to a name and identifiers of other
+    forms that the bootstrap adds; they never overlap the fixed ones. ``text_key`` identifies the text, so spans can be joined
     back to it. Null and empty texts have no spans; repeated rows and null ids are kept as they are;
     other columns are not read; an empty table gives an empty result.
     """
@@ -143,7 +154,7 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     mentions = rows.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
     found = _bootstrap(spark, mentions.select(F.explode("patterns").alias("pattern"), "instance", "known"))
     span = F.struct("start", F.lit(len(KINDS)).alias("rank"), "end", F.lit("context").alias("kind"))
-    added = mentions.filter("NOT known").join(found, "instance", "left_semi").groupBy("row").agg(F.collect_list(span).alias("added"))
+    added = mentions.filter("NOT fixed").join(found, "instance", "left_semi").groupBy("row").agg(F.collect_list(span).alias("added"))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     base = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
     return rows.join(added, "row", "left").select(
@@ -173,5 +184,6 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     masked = F.aggregate("spans", start, replace, lambda state: F.concat(
         F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
-    keyed = docs.withColumn("text_key", text_key(text.cast("string")))
-    return keyed.join(found, "text_key", "left").withColumn("text", F.coalesce(masked, text)).select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("own"), "text", text_key(text.cast("string")).alias("text_key"))
+    return keyed.join(found, "text_key", "left").select(
+        *[F.coalesce(masked, text).alias(c) if c == "text" else F.col("own")[c].alias(c) for c in docs.columns])

@@ -33,7 +33,6 @@ _SWAP = {term: terms[(i + 1) % len(terms)] for terms in IDENTITY_TERMS for i, te
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
 MIN_TEXTS = 8
-MAX_FEATURES = 4000
 MIN_DEVIATION = 3.5
 MAX_ROWS = 8000
 WORD_TABLE_ROWS = 500_000
@@ -78,8 +77,7 @@ def _select(texts: list[np.ndarray], labels: np.ndarray, n_features: int) -> np.
     share = np.clip(seen.sum(0) / sizes.sum(), 1e-9, 1 - 1e-9)
     deviation = np.abs(seen[1] / sizes[1] - seen[0] / sizes[0]) / np.sqrt(share * (1 - share) * (1 / sizes).sum())
     deviation[seen.sum(0) < MIN_TEXTS] = 0
-    best = np.argsort(-deviation, kind="stable")[:MAX_FEATURES]
-    return best[deviation[best] >= MIN_DEVIATION]
+    return np.flatnonzero(deviation >= MIN_DEVIATION)
 
 
 def _pairs(texts: list[np.ndarray], place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

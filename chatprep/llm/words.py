@@ -7,17 +7,16 @@ depend on the length of a text.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_VALUE = np.arange(1, 257, dtype=np.uint64)
-_VALUE[ord("A") + np.arange(26)] = _VALUE[ord("a") + np.arange(26)]
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -35,6 +34,11 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+@lru_cache(maxsize=2)
+def _block_powers(base: np.uint64, count: int) -> np.ndarray:
+    return powers(base, count)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and each text's offset in them; null counts as empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -46,13 +50,18 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def _in_words(part: np.ndarray) -> np.ndarray:
+    """Which bytes are not white space."""
+    return (part != 0x20) & (part - np.uint8(0x09) > 4)
+
+
 def _blocks(data: np.ndarray):
     """Cut the buffer into blocks that end at white space."""
     start = 0
     while start < len(data):
         stop = start + BLOCK_BYTES
         while stop < len(data):
-            gaps = np.flatnonzero(_SPACE[data[stop:stop + BLOCK_BYTES]])
+            gaps = np.flatnonzero(~_in_words(data[stop:stop + BLOCK_BYTES]))
             if len(gaps):
                 stop += int(gaps[0])
                 break
@@ -67,7 +76,7 @@ def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for start, stop in _blocks(data):
         part = data[start:stop]
-        inside = ~_SPACE[part]
+        inside = _in_words(part)
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         texts = offsets[np.searchsorted(offsets, start):np.searchsorted(offsets, stop)] - start
@@ -75,11 +84,13 @@ def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         begins = np.flatnonzero(first)
         if not len(begins):
             continue
-        at = np.flatnonzero(inside)
-        bounds = np.searchsorted(at, begins)
-        place = at - np.repeat(begins, np.diff(np.append(bounds, len(at))))
-        values = _VALUE[part[at]] * powers(_BASE, int(place.max()) + 1)[place]
-        hashes.append(mix(np.add.reduceat(values, bounds)))
+        # A word's hash is a polynomial of its bytes: a difference of running sums over the block, shifted
+        # to the word's own start. White space counts as zero.
+        size = 1 << max(12, (len(part) - 1).bit_length())
+        small = part + (part - np.uint8(ord("A")) < 26) * np.uint8(32)
+        sums = np.append(np.cumsum((small + np.uint8(1)) * inside * _block_powers(BASE, size)[:len(part)]), np.uint64(0))
+        bounds = sums[begins - 1]
+        hashes.append(mix((np.append(bounds[1:], sums[len(part) - 1]) - bounds) * _block_powers(INVERSE, size)[begins]))
         places.append(begins + start)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(places), offsets)
 
@@ -96,6 +107,6 @@ def runs_of_words(words: np.ndarray, offsets: np.ndarray, length: int) -> tuple[
     left = np.repeat(offsets[1:], n_runs) - starts
     padded = np.append(words, np.zeros(length, np.uint64))
     total = np.zeros(len(starts), np.uint64)
-    for k, power in enumerate(powers(_BASE, length)):
+    for k, power in enumerate(powers(BASE, length)):
         total += np.where(k < left, padded[starts + k], np.uint64(0)) * power
     return mix(total, length), out_offsets

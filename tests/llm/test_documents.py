@@ -5,11 +5,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chatprep.llm.components import connected_components
-from chatprep.llm.decontamination import find_leaks
+from chatprep.llm.decontamination import SEED, _matches, find_leaks, tile, tile_repetitive
 from chatprep.llm.encoding import decode_ids, encode_texts, read_vocabulary
 from chatprep.llm.fingerprints import GRAM, WINDOW, fingerprint_texts, winnow
 from chatprep.llm.language_model import score_documents
@@ -17,6 +18,7 @@ from chatprep.llm import near_duplicates as near_duplicates_module
 from chatprep.llm.near_duplicates import near_duplicates
 from chatprep.llm.personal_data import find_personal_data, mask_personal_data
 from chatprep.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards
+from chatprep.llm.words import runs_of_words
 
 SCHEMA = "doc_id long, text string, key string, row string, n long"  # with names that operators use themselves
 
@@ -136,8 +138,6 @@ def test_shards_are_exact_and_uniform(spark):
 
 
 def test_hypergeometric_draws():
-    import numpy as np
-
     rng = np.random.default_rng(2)
     drawn = np.array([draw_hypergeometric(rng, 30, 70, 20) for _ in range(4000)])
     assert abs(drawn.mean() - 6) < 0.15 and abs(drawn.var() - 20 * 0.3 * 0.7 * 80 / 99) < 0.3
@@ -157,6 +157,38 @@ def test_leaks_survive_reordering(spark):
     assert found.keys() == {(10, 1), (11, 1)} and found[10, 1].coverage == 1.0 and len(found[11, 1].tiles) == 2
 
 
+def greedy_tiles(item, doc):
+    """Tiles by comparing all places, the longest first."""
+    item, doc, tiles = list(item), list(doc), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for d in range(len(doc)):
+                n = 0
+                while i + n < len(item) and d + n < len(doc) and item[i + n] == doc[d + n] is not None:
+                    n += 1
+                best = max(best, (n, -i, -d))
+        n, i, d = best[0], -best[1], -best[2]
+        if n < SEED:
+            return tiles
+        tiles.append((i, d, n))
+        item[i:i + n] = doc[d:d + n] = [None] * n
+
+
+def test_tiles_match_brute_force():
+    rng = np.random.default_rng(8)
+    for size in (1, 2, 3, 6) * 10:
+        item, doc = rng.integers(1, size + 1, rng.integers(4, 25)).astype(np.uint64), rng.integers(1, size + 1, rng.integers(4, 50)).astype(np.uint64)
+        in_doc, in_item = _matches(*[runs_of_words(words, np.array([0, len(words)]), SEED)[0] for words in (doc, item)])
+        assert tile(in_item, in_doc) == tile_repetitive(item, doc) == greedy_tiles(item.tolist(), doc.tolist())
+
+
+def test_leaks_in_a_document_that_repeats_one_word(spark):
+    benchmark = spark.createDataFrame([(1, "a " * 100), (2, "b " * 100)], "item_id long, text string")
+    found = find_leaks(spark, docs(spark, {1: "a " * 1_000_000, 2: "b " * 50}), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.coverage) for r in found] == [(1, 1, 1.0)]
+
+
 def test_personal_data_places_and_masks(spark):
     text = "é Write to a.b+c@mail.example.com, call +1 (555) 010-9999 or 10.0.0.255; card 4111 1111 1111 1111, not 999.1.1.1 or 4111 1111 1111 1112."
     frame = docs(spark, [(1, text), (1, text), (2, None), (3, ""), (4, "1" * 20_000), (5, "a" * 20_000 + "@")])
@@ -174,6 +206,16 @@ def test_context_finds_other_identifiers(spark):
     assert got[100] == ["context"] and got[101] == []
 
 
+def test_assigned_secrets_teach_their_context(spark):
+    # All secrets are made up for the test.
+    rows = [(i, f'x{i} token = "{random.Random(i).getrandbits(160):040x}" end') for i in range(20)]
+    rows += [(100, 'y token = "k7f3q9" z'), (101, 'y flavour = "k7f3q8" z'), (102, "release 2024-01-17 of k7f3q7")]
+    frame = docs(spark, rows).withColumn("spans", F.lit("own"))
+    got = {r.doc_id: [(s.kind, s.end - s.start) for s in r.spans] for r in find_personal_data(spark, frame).collect()}
+    assert all(got[i] == [("context", 40)] for i in range(20) if any(c.isalpha() for c in rows[i][1][-46:-6]))
+    assert got[100] == [("context", 6)] and got[101] == got[102] == []
+
+
 def test_encoding_matches_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
