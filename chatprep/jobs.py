@@ -8,6 +8,7 @@
     python -m chatprep.jobs sft-splits --csv medicalqa_csv/ --output splits/ --system "..."
     python -m chatprep.jobs sft-dataset --csv medicalqa_csv/ --splits splits/ --output packed/ --system "..." --responses-only
     python -m chatprep.jobs evaluate --splits splits/ --scorer my_models:load_scorer --output loss/
+    python -m chatprep.jobs score-file --csv heldout.csv --scorer my_models:load_scorer --system "..." --output loss/
     python -m chatprep.jobs report --tables tables/ --output report/
 
 ``export`` and ``withdraw`` add a run to their output folder and print where its files are; a run counts once
@@ -59,6 +60,10 @@ def main(argv: list[str] | None = None) -> int:
         v.add_argument(a, required=True)
     v.add_argument("--scorer", required=True, help="module:function that returns the model, called once a task")
     v.add_argument("--split", default="test")
+    f = sub.add_parser("score-file", help="mean token loss of a CSV file of pairs under a model")
+    for a in ("--csv", "--output", "--system"):
+        f.add_argument(a, required=True)
+    f.add_argument("--scorer", required=True, help="module:function that returns the model, called once a task")
     r = sub.add_parser("report", help="the profile report of a folder of tables, as JSON")
     r.add_argument("--tables", required=True)
     r.add_argument("--output", required=True)
@@ -108,6 +113,11 @@ def main(argv: list[str] | None = None) -> int:
         module, name = args.scorer.split(":")
         splits = read_all_splits(spark, args.splits, "question string, answer string, text string")
         write_json(heldout_eval(splits, getattr(import_module(module), name), default_chat_spec(), args.split), args.output)
+    elif args.job == "score-file":
+        from chatprep.plans.generation import default_chat_spec, score_file
+
+        module, name = args.scorer.split(":")
+        write_json(score_file(spark, args.csv, getattr(import_module(module), name), default_chat_spec(), args.system), args.output)
     elif args.job == "report":
         from chatprep.plans.report import qa_profile_report
 

@@ -4,7 +4,7 @@ The engine contains no neural model. :func:`batch_generate` and :func:`evaluate_
 that builds a model object on the executor (once per task); the model must offer
 
 * ``generate(prompt_ids, max_new_tokens, temperature, top_p, rng) -> list[int]`` (new ids only), and
-* ``nll(ids) -> (sum of negative log-likelihoods, number of predicted tokens)``.
+* ``nll(ids) -> (sum of negative log-likelihoods, number of predicted tokens)``; every id but the first is predicted.
 
 :class:`ContextModel` is a small stand-in that can generate: next-token counts by the previous token's
 context class, fitted with Spark on all adjacent pairs. Its size is bounded by the vocabulary, so it
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatprep.functions.chat import extract_reply_last
+from chatprep.functions.text import strip_space
 from chatprep.operators.tokens import TokenizerSpec, _load_tokenizer
 from chatprep.session import ship_package
 
@@ -108,6 +109,29 @@ class ContextModel:
         return out
 
 
+class TokenFrequencies:
+    """Scores every id by its add-one-smoothed frequency, whatever stands before it."""
+
+    def __init__(self, ids: np.ndarray, counts: np.ndarray, vocab_size: int):
+        seen = np.zeros(vocab_size)
+        seen[ids] = counts
+        self._losses = np.log(seen.sum() + vocab_size) - np.log(seen + 1)
+
+    def nll(self, ids) -> tuple[float, int]:
+        return float(self._losses[np.asarray(ids[1:], np.int64)].sum()), max(len(ids) - 1, 0)
+
+
+def fit_token_frequencies(spark: SparkSession, df: DataFrame, vocab_size: int, ids_col: str = "input_ids") -> Callable[[], TokenFrequencies]:
+    """Count all ids with Spark and return a factory for executors; the counts have one row for each id of the vocabulary."""
+    counts = df.select(F.explode(ids_col).alias("id")).groupBy("id").count().toPandas()
+    shared = spark.sparkContext.broadcast((counts["id"].to_numpy(np.int64), counts["count"].to_numpy(np.int64)))
+
+    def make() -> TokenFrequencies:
+        return TokenFrequencies(*shared.value, vocab_size)
+
+    return make
+
+
 def fit_context_model(spark: SparkSession, df: DataFrame, ids_col: str, stop_ids: tuple[int, ...] = ()) -> Callable[[], ContextModel]:
     """Count every pair with Spark and return a factory that rebuilds the sampler on executors.
 
@@ -122,10 +146,13 @@ def fit_context_model(spark: SparkSession, df: DataFrame, ids_col: str, stop_ids
 
 
 def batch_generate(df: DataFrame, make_model: Callable, spec: TokenizerSpec, key_col: str = "request_id",
-                   prompt_col: str = "prompt", seed: int = 0, marker: str = "assistant") -> DataFrame:
+                   prompt_col: str = "prompt", seed: int = 0, marker: str = "assistant", new_only: bool = False) -> DataFrame:
     """Generate a reply for every prompt: tokenize, sample new ids, decode the whole sequence without
     special tokens and cut the reply after the last ``marker``.
 
+    With ``new_only`` just the new ids are decoded, and all of their text is the reply: one that contains
+    the marker stays whole.
+
     Needs ``max_new_tokens``, ``temperature`` and ``top_p`` columns. Each row's sampler is seeded by
     ``(seed, key)``, so replies do not depend on partitioning or batch size. Returns ``key, decoded_text,
     n_new_tokens, reply``; a null prompt gives nulls.
@@ -146,19 +173,20 @@ def batch_generate(df: DataFrame, make_model: Callable, spec: TokenizerSpec, key
                 ids = tok.encode(prompt, add_special_tokens=False).ids
                 rng = np.random.default_rng([int(seed) & 0xFFFFFFFF, int(key) & 0xFFFFFFFFFFFFFFFF])
                 new = model.generate(ids, int(m), float(t), float(p), rng)
-                texts.append(tok.decode(ids + new, skip_special_tokens=True))
+                texts.append(tok.decode(new if new_only else ids + new, skip_special_tokens=True))
                 counts.append(len(new))
             yield pd.DataFrame({key_col: pdf[key_col], "decoded_text": texts,
                                 "n_new_tokens": pd.array(counts, dtype="Int32")})
 
     key_type = df.schema[key_col].dataType.simpleString()
     out = df.select(*cols).mapInPandas(run, f"{key_col} {key_type}, decoded_text string, n_new_tokens int")
-    return out.withColumn("reply", extract_reply_last("decoded_text", marker))
+    return out.withColumn("reply", strip_space("decoded_text") if new_only else extract_reply_last("decoded_text", marker))
 
 
 def evaluate_loss(df: DataFrame, make_scorer: Callable, ids_col: str = "input_ids") -> DataFrame:
     """Mean token loss of a held-out table: ``sum(nll) / sum(tokens)`` over all examples, which does not
-    depend on batching. Returns ``n_examples, n_tokens, eval_loss, perplexity``."""
+    depend on batching. Returns ``n_examples, n_tokens, eval_loss, perplexity``; without any predicted
+    token, the last two are null."""
 
     ship_package(df.sparkSession)
 
@@ -169,7 +197,7 @@ def evaluate_loss(df: DataFrame, make_scorer: Callable, ids_col: str = "input_id
             yield pd.DataFrame({"nll_sum": [a for a, _ in pairs], "n_tokens": [b for _, b in pairs]})
 
     per_row = df.select(ids_col).mapInPandas(score, "nll_sum double, n_tokens long")
-    return (per_row.agg(F.count(F.lit(1)).alias("n_examples"), F.sum("n_tokens").alias("n_tokens"),
+    return (per_row.agg(F.count(F.lit(1)).alias("n_examples"), F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("n_tokens"),
                         F.sum("nll_sum").alias("_nll"))
-            .select("n_examples", "n_tokens", (F.col("_nll") / F.col("n_tokens")).alias("eval_loss"))
+            .select("n_examples", "n_tokens", F.try_divide("_nll", "n_tokens").alias("eval_loss"))
             .withColumn("perplexity", F.exp("eval_loss")))

@@ -13,11 +13,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatprep.functions.chat import DEFAULT_TEMPLATE
+from chatprep.functions.chat import DEFAULT_TEMPLATE, render_chat
 from chatprep.operators.generation import batch_generate, bigram_loss, evaluate_loss, fit_context_model
 from chatprep.operators.tokens import TokenizerSpec, chat_tokenizer, tokenize, tokenize_segments
 from chatprep.plans.chat import effective_settings, render_requests, system_prompt
 from chatprep.plans.exports import chat_segments, sft_splits_from_tables
+from chatprep.sources.files import read_csv, require_path
 from chatprep.sources.tables import materialize, read_table
 
 MAX_LEN = 1024
@@ -41,6 +42,23 @@ def heldout_eval(splits: DataFrame, make_scorer: Callable, spec: TokenizerSpec,
     return evaluate_loss(held.filter(F.col("input_ids").isNotNull()), make_scorer)
 
 
+def pair_tokens(pairs: DataFrame, spec: TokenizerSpec, system: str | None) -> DataFrame:
+    """Each pair as chat text, tokenized and cut at 1,024: ``input_ids``."""
+    text = render_chat([("system", F.lit(system)), ("user", F.col("question")), ("assistant", F.col("answer"))])
+    return tokenize(pairs.select(text.alias("text")), "text", spec, MAX_LEN).select("input_ids")
+
+
+def score_file(spark: SparkSession, csv_path: str, make_scorer: Callable, spec: TokenizerSpec, system: str | None) -> DataFrame:
+    """Mean loss of a model over a CSV file of pairs that was kept apart from training: ``n_examples, n_scored, mean_loss``.
+
+    The file has the columns ``question`` and ``answer``. Every row counts, repeated and empty ones included.
+    Each id but an example's first is scored, those of the system and user turns too.
+    """
+    pairs = read_csv(spark, require_path(csv_path, "held-out CSV"))
+    return evaluate_loss(pair_tokens(pairs, spec, system), make_scorer).select(
+        "n_examples", F.col("n_tokens").alias("n_scored"), F.col("eval_loss").alias("mean_loss"))
+
+
 def heldout_eval_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Render the held-out pairs as chat text, tokenize at 1,024 and report the mean token loss of the
     bigram stand-in fitted on the training split, scored exactly with joins over the pair counts."""

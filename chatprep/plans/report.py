@@ -1,7 +1,7 @@
 """The whole profile of the pair table as one long table.
 
 Rows are ``section, item, value``: ``value`` is a JSON object with that item's numbers. Sections:
-shape, head, columns, nulls, duplicates, describe, longest, histogram, box and stage_counts (rows
+shape, head, columns, nulls, duplicates, describe, longest, histogram, density, box and stage_counts (rows
 after each exploratory cleaning step). The measured rows (first row per question, raw word counts) are written
 once to a work table and every section reads that table or the raw one.
 """
@@ -47,6 +47,7 @@ def profile_report(spark: SparkSession, raw: DataFrame) -> DataFrame:
         _section(P.describe(measured, LENGTHS), "describe", "measure"),
         _section(longest, "longest", "measure"),
         _section(P.histogram(measured, LENGTHS, 30), "histogram", F.concat_ws(":", "measure", "bin")),
+        _section(P.density(measured, LENGTHS, 200, 30), "density", F.concat_ws(":", "measure", "point")),
         _section(P.box_summary(box_long(measured), ["stage", "measure"]), "box", F.concat_ws(":", "stage", "measure")),
         _section(counts, "stage_counts", F.lit("qa_raw")),
     ]

@@ -2,12 +2,14 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from chatprep.operators.generation import ContextModel, batch_generate, context_counts, evaluate_loss
+from chatprep.operators.generation import ContextModel, batch_generate, context_counts, evaluate_loss, fit_token_frequencies
 from chatprep.operators.tokens import chat_tokenizer
 from chatprep.functions.chat import DEFAULT_TEMPLATE
 from chatprep.plans import generation as gen
+from chatprep.sources.files import write_csv
 
 
 class EchoModel:
@@ -84,3 +86,39 @@ def test_bigram_loss_exact(spark):
     # counts: (1,2)=2 (2,1)=1 (2,3)=1 (1,3)=1; totals: 1->3, 2->2; held pairs (1,2), (2,9)
     want = (-math.log((2 + 1) / (3 + 10)) - math.log((0 + 1) / (2 + 10))) / 2
     assert r.n_examples == 2 and r.n_tokens == 2 and math.isclose(r.eval_loss, want)
+
+
+class Uniform:
+    """Gives each of eight ids the same probability."""
+
+    def nll(self, ids):
+        return max(len(ids) - 1, 0) * math.log(8), max(len(ids) - 1, 0)
+
+
+def test_file_scores_count_every_row(spark, tmp_path):
+    # Pairs made up for the test.
+    pairs = spark.createDataFrame([("a, \"b\"\n c", "d"), ("", ""), ("", ""), ("e", "f " * 3000)], "question string, answer string")
+    write_csv(pairs, f"{tmp_path}/pairs")
+    spec = gen.default_chat_spec()
+    lengths = [len(r.input_ids) for r in gen.pair_tokens(pairs, spec, "Help.").collect()]
+    got = gen.score_file(spark, f"{tmp_path}/pairs", Uniform, spec, "Help.").first()
+    assert (got.n_examples, got.n_scored) == (4, sum(lengths) - 4) and max(lengths) == 1024
+    assert got.mean_loss == pytest.approx(math.log(8))
+    write_csv(pairs.limit(0), f"{tmp_path}/none")
+    assert tuple(gen.score_file(spark, f"{tmp_path}/none", Uniform, spec, None).first()) == (0, 0, None)
+
+
+def test_token_frequencies_match_their_definition(spark):
+    ids = spark.createDataFrame([([1, 2, 2],), ([4],), (None,)], "input_ids array<int>")
+    loss, n = fit_token_frequencies(spark, ids, 5)().nll([3, 2, 0])
+    assert n == 2 and loss == pytest.approx(-math.log(3 / 9) - math.log(1 / 9))
+
+
+def test_only_new_tokens_are_decoded(spark):
+    frame = spark.createDataFrame([(1, "say assistant", 2, 0.0, 1.0), (2, None, 2, 0.0, 1.0)],
+                                  "request_id long, prompt string, max_new_tokens int, temperature double, top_p double")
+    spec = chat_tokenizer(DEFAULT_TEMPLATE.specials)
+    got = {r.request_id: r for r in batch_generate(frame, EchoModel, spec, new_only=True).collect()}
+    last = spec.load().encode("say assistant", add_special_tokens=False).ids[-1]
+    assert got[1].decoded_text == spec.load().decode([last] * 2) and got[1].reply == got[1].decoded_text.strip() != ""
+    assert got[2].reply is None
