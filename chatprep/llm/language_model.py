@@ -89,7 +89,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, slices: int = SLICES)
     sums = docs.select("doc_id", F.lit(0).cast("long").alias("n_words"), F.lit(0.0).alias("log_score"))
     for place in range(slices):
         counts = docs.mapInArrow(_pairs(place, slices, True), "pair long, before long, word long, n long, doc_id long").groupBy("pair").agg(
-            F.sum("n").alias("n"), *[F.first(c).alias(c) for c in ("before", "word", "doc_id")])
+            F.sum("n").alias("n"), *[F.max(c).alias(c) for c in ("before", "word", "doc_id")])
         # A pair that occurs once has one document, which the count already names; it backs off to its word.
         known = F.col("n") > 1
         counts = counts.select("pair", "n", F.when(known, F.col("before")).otherwise(F.col("word")).alias("word"), F.when(~known, F.col("doc_id")).alias("doc_id"))
