@@ -1,18 +1,25 @@
-"""Reply-only training labels as array expressions (evaluated in the JVM, no Python worker).
+"""Reply-only training labels.
 
 A position keeps its id when it lies after the end of an assistant header and before the start of the
 next user header (or the end); headers, system and user text and padding get ``ignore`` (-100).
-Header positions are found with one scan per marker; the labels are then built run by run.
+Labels are computed with numpy over the ids of many rows at once, in time linear in their number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
+
+from chatprep.session import ship_package
 
 IGNORE_INDEX = -100
+ROWS_AT_ONCE = 500
 
 
 def _match_at(ids: Column, i: Column, marker: Sequence[int]) -> Column:
@@ -30,38 +37,41 @@ def marker_starts(ids: Column, marker: Sequence[int]) -> Column:
         F.filter(positions, lambda i: _match_at(ids, i, marker)))
 
 
+def _starts(ids: np.ndarray, offsets: np.ndarray, marker: Sequence[int]) -> np.ndarray:
+    """Places in ``ids`` where ``marker`` starts and ends within one row."""
+    at = np.flatnonzero(ids[:max(len(ids) - len(marker) + 1, 0)] == marker[0])
+    for k, m in enumerate(marker):
+        at = at[ids[at + k] == m]
+    return at[at + len(marker) <= offsets[np.searchsorted(offsets, at, "right")]]
+
+
+def _labels(rows: pa.Array, user: Sequence[int], assistant: Sequence[int], pad_id: int | None, ignore: int) -> pa.Array:
+    values = rows.flatten()
+    offsets = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)))
+    ids = pc.fill_null(values.cast(pa.int64()), -1).to_numpy(zero_copy_only=False)
+    replies = np.setdiff1d(_starts(ids, offsets, assistant) + len(assistant), offsets)  # a header at a row's end opens nothing
+    replies = np.setdiff1d(replies, ends := _starts(ids, offsets, user))
+    # Each place where a reply can begin or end holds until the next one.
+    cuts = np.unique(np.concatenate([offsets, replies, ends]))
+    inside = np.repeat(np.isin(cuts[:-1], replies), np.diff(cuts))
+    if pad_id is not None:
+        inside &= ids != pad_id
+    labels = pc.if_else(pa.array(inside), values, pa.scalar(ignore, values.type))
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), labels, mask=rows.is_null())
+
+
 def response_labels(ids: Column, user_marker: Sequence[int], assistant_marker: Sequence[int],
                     pad_id: int | None = None, ignore: int = IGNORE_INDEX) -> Column:
-    """Labels equal to ``ids`` inside assistant replies and ``ignore`` elsewhere; null ids give null.
-
-    The sequence is cut at the few positions where the state can change (just after an assistant
-    header, at the start of a user header); each run between two cuts is either copied with ``slice``
-    or filled with ``ignore``. Lambda results are not cached by Spark, so the per-run work touches
-    only the short header lists, keeping the whole cost linear in the sequence length.
-    """
-    n = F.size(ids)
-    a_first = F.transform(marker_starts(ids, assistant_marker), lambda s: s + len(assistant_marker))
-    u_starts = marker_starts(ids, user_marker)
-    cuts = F.array_sort(F.array_distinct(F.filter(
-        F.concat(F.array(F.lit(0)), a_first, u_starts), lambda b: b < n)))
-    runs = F.transform(cuts, lambda b, j: F.struct(b.alias("start"), F.coalesce(F.get(cuts, j + 1), n).alias("end")))
-
-    def inside(p: Column) -> Column:
-        last_a = F.array_max(F.filter(a_first, lambda a: a <= p))
-        last_u = F.array_max(F.filter(u_starts, lambda u: u <= p))
-        return last_a.isNotNull() & (last_u.isNull() | (last_u < last_a))
-
-    def keep(x: Column) -> Column:
-        if pad_id is None:
-            return x
-        return F.when(x == F.lit(int(pad_id)), F.lit(ignore)).otherwise(x)
-
-    def run_labels(r: Column) -> Column:
-        length = r["end"] - r["start"]
-        return F.when(inside(r["start"]), F.transform(F.slice(ids, r["start"] + 1, length), keep)).otherwise(
-            F.array_repeat(F.lit(ignore), length))
-
-    return F.when(n == 0, F.array().cast("array<int>")).otherwise(F.flatten(F.transform(runs, run_labels)))
+    """Labels equal to ``ids`` inside assistant replies and ``ignore`` elsewhere; null ids give null."""
+    ship_package(SparkSession.getActiveSession())
+
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                yield _labels(batch.slice(at, ROWS_AT_ONCE), user_marker, assistant_marker, pad_id, ignore)
+
+    return label(ids)
 
 
 def count_labelled(labels: Column, ignore: int = IGNORE_INDEX) -> Column:

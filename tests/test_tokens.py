@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -187,3 +188,14 @@ def test_fast_chat_tokenizer_gives_same_ids(spark, sf_small):
     for h in ("user", "assistant"):
         header = DEFAULT_TEMPLATE.header(h)
         assert _encode_ids(slow.load(), slow, [header]) == _encode_ids(fast.load(), fast, [header])
+
+
+def test_labels_of_long_examples_take_linear_time(spark):
+    turn = [*tk.USER_HEADER, 1, *tk.ASSISTANT_HEADER, 2, tk.TURN_END_ID]
+    rows = [(1, "train", turn * 4000), (2, "train", [*tk.USER_HEADER, *tk.ASSISTANT_HEADER]), (3, "val", [2, None, *tk.ASSISTANT_HEADER, None, 2])]
+    df = spark.createDataFrame(rows, "example_id long, split string, input_ids array<int>")
+    began = time.monotonic()
+    got = {r.example_id: r for r in tk.label_examples(df).collect()}
+    assert time.monotonic() - began < 60
+    for i, _, ids in rows:
+        assert list(got[i].labels) == brute_labels(ids)
