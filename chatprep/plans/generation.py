@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chatprep.functions.chat import DEFAULT_TEMPLATE, render_chat
 from chatprep.operators.generation import batch_generate, bigram_loss, evaluate_loss, fit_context_model
-from chatprep.operators.tokens import TokenizerSpec, chat_tokenizer, tokenize, tokenize_segments
+from chatprep.operators.tokens import TokenizerSpec, chat_tokenizer, encode_locally, fast_chat_tokenizer, tokenize, tokenize_segments
 from chatprep.plans.chat import effective_settings, render_requests, system_prompt
 from chatprep.plans.exports import chat_segments, sft_splits_from_tables
 from chatprep.sources.files import read_csv, require_path
@@ -28,12 +28,18 @@ def default_chat_spec() -> TokenizerSpec:
     return chat_tokenizer(DEFAULT_TEMPLATE.specials)
 
 
+def encoding_spec() -> TokenizerSpec:
+    """Gives the same ids as :func:`default_chat_spec`, but several times faster; it is not for decoding."""
+    return fast_chat_tokenizer(DEFAULT_TEMPLATE.specials)
+
+
 def fit_standin_model(spark: SparkSession, splits: DataFrame, spec: TokenizerSpec, system: str | None) -> Callable:
     """Stand-in sampler fitted on the 'train' split. Headers are encoded as segments of their own, so
     that the ids before a reply are those that a prompt ends with."""
     chat = chat_segments(F.lit(system), F.col("question"), F.col("answer"))
     train = splits.filter(F.col("split") == "train").select(F.slice(tokenize_segments(chat, spec), 1, MAX_LEN).alias("input_ids"))
-    return fit_context_model(spark, train, "input_ids", (spec.load().token_to_id(DEFAULT_TEMPLATE.turn_end),))
+    # Written, as counting reads the ids more than once.
+    return fit_context_model(spark, materialize(spark, train, "train-tokens"), "input_ids", tuple(encode_locally(spec, DEFAULT_TEMPLATE.turn_end)))
 
 
 def heldout_eval(splits: DataFrame, make_scorer: Callable, spec: TokenizerSpec, split: str = "test") -> DataFrame:
@@ -62,10 +68,9 @@ def score_file(spark: SparkSession, csv_path: str, make_scorer: Callable, spec:
 def heldout_eval_job(spark: SparkSession, table_dir: str) -> DataFrame:
     """Render the held-out pairs as chat text, tokenize at 1,024 and report the mean token loss of the
     bigram stand-in fitted on the training split, scored exactly with joins over the pair counts."""
-    spec = default_chat_spec()
     splits = sft_splits_from_tables(spark, table_dir)
-    tokens = materialize(spark, tokenize(splits, "text", spec, MAX_LEN).select("split", "input_ids"), "heldout-tokens")
-    vocab = spec.load().get_vocab_size(with_added_tokens=True)
+    tokens = materialize(spark, tokenize(splits, "text", encoding_spec(), MAX_LEN).select("split", "input_ids"), "heldout-tokens")
+    vocab = default_chat_spec().load().get_vocab_size(with_added_tokens=True)
     return bigram_loss(tokens.filter(F.col("split") == "train"), tokens.filter(F.col("split") == "test"), vocab)
 
 
@@ -78,7 +83,6 @@ def generate_replies(requests: DataFrame, prompts: DataFrame, make_model: Callab
 
 
 def reply_generation_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    spec = default_chat_spec()
-    model = fit_standin_model(spark, sft_splits_from_tables(spark, table_dir), spec, system_prompt(spark, table_dir, 2))
+    model = fit_standin_model(spark, sft_splits_from_tables(spark, table_dir), encoding_spec(), system_prompt(spark, table_dir, 2))
     return generate_replies(read_table(spark, table_dir, "gen_requests"),
-                            read_table(spark, table_dir, "system_prompts"), model, spec)
+                            read_table(spark, table_dir, "system_prompts"), model, default_chat_spec())

@@ -2,11 +2,13 @@ import random
 import time
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chatprep.operators.packing import pack_best_fit, plan_packs
-from chatprep.operators.tokens import plain_tokenizer
+from chatprep.operators import tokens as operators
+from chatprep.operators.tokens import fast_plain_tokenizer, plain_tokenizer
 from chatprep.plans import tokens as tk
 from tests.conftest import assert_same, duck
 
@@ -190,6 +192,25 @@ def test_fast_chat_tokenizer_gives_same_ids(spark, sf_small):
         assert _encode_ids(slow.load(), slow, [header]) == _encode_ids(fast.load(), fast, [header])
 
 
+@pytest.mark.parametrize("spec", [plain_tokenizer(), fast_plain_tokenizer()])
+def test_large_batches_are_encoded_part_by_part(spec, monkeypatch):
+    monkeypatch.setattr(operators, "AT_ONCE", 100)
+    texts = ["one two three " * n if n % 5 else None for n in range(30)] + ["", "x" * 500]
+    want = [None if t is None else spec.load().encode(t) for t in texts]
+    want = [ids if ids is None or isinstance(ids, list) else ids.ids for ids in want]
+    parts = list(operators._encode_udf(spec, 50).func(iter([pa.array(texts), pa.array([], pa.string())])))
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert [r["input_ids"] for r in rows] == [ids and ids[:50] for ids in want]
+    assert [r["n_tokens"] for r in rows] == [None if ids is None else len(ids) for ids in want]
+    assert len(parts) > 20
+
+    segments = [None if t is None else ["head", t, "head"] for t in texts] + [["a", None], []]
+    parts = list(operators._encode_segments_udf(spec).func(iter([pa.array(segments)])))
+    head = want_head if isinstance(want_head := spec.load().encode("head"), list) else want_head.ids
+    assert [r for p in parts for r in p.to_pylist()] == [None if ids is None else head + ids + head for ids in want] + [None, []]
+    assert len(parts) > 20
+
+
 def test_labels_of_long_examples_take_linear_time(spark):
     turn = [*tk.USER_HEADER, 1, *tk.ASSISTANT_HEADER, 2, tk.TURN_END_ID]
     rows = [(1, "train", turn * 4000), (2, "train", [*tk.USER_HEADER, *tk.ASSISTANT_HEADER]), (3, "val", [2, None, *tk.ASSISTANT_HEADER, None, 2])]
