@@ -63,13 +63,15 @@ def bigram_loss(train: DataFrame, heldout: DataFrame, vocab_size: int, ids_col:
 
 
 CONTEXTS = 16
+KEPT_CHANCES = 200  # tables of chances that a sampler keeps; each has up to one number for each id of the vocabulary
+ROWS_AT_ONCE = 500
 
 
 def context_counts(df: DataFrame, ids_col: str = "input_ids", contexts: int = CONTEXTS) -> DataFrame:
     """``context, next, count`` over every adjacent pair, where a token's context is its id modulo
     ``contexts``: at most ``contexts`` rows for each id of the vocabulary, whatever the corpus size."""
-    return pair_counts(df, ids_col).groupBy((F.col("prev") % contexts).cast("int").alias("context"), "next").agg(
-        F.sum("count").alias("count"))
+    return token_pairs(df, ids_col).groupBy((F.col("prev") % contexts).cast("int").alias("context"), "next").agg(
+        F.count(F.lit(1)).alias("count"))
 
 
 class ContextModel:
@@ -89,6 +91,8 @@ class ContextModel:
         """Running chances of the most frequent tokens that together reach ``top_p``."""
         key = context, temperature, top_p
         if key not in self._chances:
+            if len(self._chances) >= KEPT_CHANCES:
+                self._chances.clear()
             logits = np.log(self._sorted[context][1]) / max(temperature, 1e-6)
             running = np.cumsum(np.exp(logits - logits.max()))
             kept = running[:int(np.searchsorted(running, top_p * running[-1])) + 1]
@@ -163,7 +167,7 @@ def batch_generate(df: DataFrame, make_model: Callable, spec: TokenizerSpec, key
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = make_model()
         tok = _load_tokenizer(spec)
-        for pdf in batches:
+        for pdf in (batch[at:at + ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE)):
             texts, counts = [], []
             for key, prompt, m, t, p in pdf[cols].itertuples(index=False):
                 if prompt is None:
