@@ -23,7 +23,7 @@ from chatprep.operators import logs as L
 from chatprep.plans.sqltext import clean as _sql_clean, words as _sql_words
 from chatprep.plans.exports import sft_splits_from_tables
 from chatprep.plans.chat import system_prompt
-from chatprep.plans.generation import default_chat_spec, fit_standin_model, generate_replies
+from chatprep.plans.generation import default_chat_spec, encoding_spec, fit_standin_model, generate_replies
 from chatprep.session import fresh_dir
 from chatprep.sources.batches import BatchTable
 from chatprep.sources.tables import is_file, path_exists, read_table, table_path
@@ -190,10 +190,9 @@ def stream_early_stop_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def stream_reply_generation(spark: SparkSession, table_dir: str) -> DataFrame:
     """Replies generated for streamed requests with the stand-in model fitted on the prepared pairs."""
-    spec = default_chat_spec()
-    model = fit_standin_model(spark, sft_splits_from_tables(spark, table_dir), spec, system_prompt(spark, table_dir, 2))
+    model = fit_standin_model(spark, sft_splits_from_tables(spark, table_dir), encoding_spec(), system_prompt(spark, table_dir, 2))
     return reply_generation(spark, table_path(table_dir, "gen_requests"), read_table(spark, table_dir, "system_prompts"),
-                            model, spec, StreamPaths(fresh_dir(spark, "generation")))
+                            model, default_chat_spec(), StreamPaths(fresh_dir(spark, "generation")))
 
 
 # --- reference SQL (final results once the whole input has arrived) -------------------------------
