@@ -174,7 +174,7 @@ def sft_masked(splits: DataFrame, spec: TokenizerSpec, system: str | None, max_l
     labels = response_labels(F.col("input_ids"), user, assistant)
     return out.select(
         "question", "answer", "split", "input_ids",
-        F.transform("input_ids", lambda x: F.lit(1)).alias("attention_mask"),
+        F.when(F.col("input_ids").isNotNull(), F.array_repeat(F.lit(1), F.size("input_ids"))).alias("attention_mask"),
         labels.alias("labels")).withColumn("n_label_tokens", count_labelled(F.col("labels")))
 
 
