@@ -68,7 +68,7 @@ def export_qa(spark: SparkSession, input_path: str, output_path: str, system: st
         if earlier:  # questions that are out for now may come back
             gone = spark.read.parquet(f"{earlier}/questions").join(questions, "question_id", "left_anti")
             questions = questions.unionByName(gone.withColumn("row_id", F.lit(None).cast("long")))
-        questions.write.parquet(f"{run}/questions")
+        questions.write.option("compression", "zstd").parquet(f"{run}/questions")
 
     write_run(spark, output_path, write)
     return table

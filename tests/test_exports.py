@@ -191,3 +191,11 @@ def test_training_data_from_raw_pairs(spark, sf_tiny):
     texts = {r.text for r in saved}
     short = [spec.load().decode(list(ids), skip_special_tokens=False) for _, ids, _ in examples if len(ids) < 1024]
     assert short and set(short) <= texts
+
+
+def test_written_rows_take_little_room(spark):
+    from chatprep.sources.tables import materialize
+
+    rows = materialize(spark, spark.createDataFrame([(1, "a")], "id long, text string"), "compressed")
+    assert [tuple(r) for r in rows.collect()] == [(1, "a")]
+    assert all(name.endswith(".zstd.parquet") for name in rows.inputFiles())
