@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from chatprep.llm.decontamination import SEED, _matches, find_leaks, tile, tile_
 from chatprep.llm.encoding import decode_ids, encode_texts, read_vocabulary
 from chatprep.llm.fingerprints import GRAM, WINDOW, fingerprint_texts, winnow
 from chatprep.llm.language_model import score_documents
+from chatprep.llm import encoding as encoding_module
 from chatprep.llm import near_duplicates as near_duplicates_module
 from chatprep.llm.near_duplicates import near_duplicates
 from chatprep.llm.personal_data import find_personal_data, mask_personal_data
@@ -290,3 +292,20 @@ def test_odd_and_empty_tables(spark):
         assert encode_texts(spark, frame, vocabulary).count() == len(rows)
         assert score_documents(spark, frame).count() == len({i for i, _ in rows})
         assert find_leaks(spark, frame, benchmark).count() == 0
+
+
+def test_common_shingles_are_counted_in_all_texts(spark):
+    frame = docs(spark, enumerate(["a b c d e"] * 9 + ["f g h i j"] * 2 + ["k l m n o"]))
+    signed = frame.mapInArrow(near_duplicates_module._signatures, near_duplicates_module._SIGNATURE)
+    assert sorted(near_duplicates_module._common_shingles(spark, frame, signed)["n"].to_pylist()) == [2, 9]
+
+
+def test_word_table_may_be_started_anew(monkeypatch):
+    texts = [f"word{i % 7} Other, {i} <|endoftext|>x" if i % 4 else None for i in range(40)] + ["", " "]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    vocabulary = read_vocabulary()
+    want = [ids for b in encoding_module._encode(vocabulary)(iter([batch])) for ids in b["ids"].to_pylist()]
+    assert want == [encoding_module._tokenizer(vocabulary).encode(t or "", add_special_tokens=False).ids for t in texts]
+    monkeypatch.setattr(encoding_module, "WORD_TABLE_ROWS", 5)
+    monkeypatch.setattr(encoding_module, "ROWS_AT_ONCE", 3)
+    assert [ids for b in encoding_module._encode(vocabulary)(iter([batch])) for ids in b["ids"].to_pylist()] == want
