@@ -296,8 +296,8 @@ def test_odd_and_empty_tables(spark):
 
 def test_common_shingles_are_counted_in_all_texts(spark):
     frame = docs(spark, enumerate(["a b c d e"] * 9 + ["f g h i j"] * 2 + ["k l m n o"]))
-    signed = frame.mapInArrow(near_duplicates_module._signatures, near_duplicates_module._SIGNATURE)
-    assert sorted(near_duplicates_module._common_shingles(spark, frame, signed)["n"].to_pylist()) == [2, 9]
+    counts = near_duplicates_module._shingle_counts(spark, frame)
+    assert sorted(counts[counts > 0].tolist()) == [1, 2, 9]
 
 
 def test_word_table_may_be_started_anew(monkeypatch):
