@@ -45,9 +45,15 @@ def _starts(ids: np.ndarray, offsets: np.ndarray, marker: Sequence[int]) -> np.n
     return at[at + len(marker) <= offsets[np.searchsorted(offsets, at, "right")]]
 
 
-def _labels(rows: pa.Array, user: Sequence[int], assistant: Sequence[int], pad_id: int | None, ignore: int) -> pa.Array:
+def _offsets(lengths: pa.Array) -> np.ndarray:
+    return np.cumsum(np.append(0, pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False)))
+
+
+def _labels(rows: pa.Array, lengths: pa.Array | None, user: Sequence[int], assistant: Sequence[int], pad_id: int | None,
+            ignore: int) -> pa.Array:
     values = rows.flatten()
-    offsets = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)))
+    row_offsets = _offsets(pc.list_value_length(rows))
+    offsets = row_offsets if lengths is None else _offsets(lengths.flatten())
     ids = pc.fill_null(values.cast(pa.int64()), -1).to_numpy(zero_copy_only=False)
     replies = np.setdiff1d(_starts(ids, offsets, assistant) + len(assistant), offsets)  # a header at a row's end opens nothing
     replies = np.setdiff1d(replies, ends := _starts(ids, offsets, user))
@@ -57,21 +63,27 @@ def _labels(rows: pa.Array, user: Sequence[int], assistant: Sequence[int], pad_i
     if pad_id is not None:
         inside &= ids != pad_id
     labels = pc.if_else(pa.array(inside), values, pa.scalar(ignore, values.type))
-    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), labels, mask=rows.is_null())
+    return pa.ListArray.from_arrays(pa.array(row_offsets.astype(np.int32)), labels, mask=rows.is_null())
 
 
 def response_labels(ids: Column, user_marker: Sequence[int], assistant_marker: Sequence[int],
-                    pad_id: int | None = None, ignore: int = IGNORE_INDEX) -> Column:
-    """Labels equal to ``ids`` inside assistant replies and ``ignore`` elsewhere; null ids give null."""
+                    pad_id: int | None = None, ignore: int = IGNORE_INDEX, lengths: Column | None = None) -> Column:
+    """Labels equal to ``ids`` inside assistant replies and ``ignore`` elsewhere; null ids give null.
+
+    Where ``ids`` joins several examples, ``lengths`` is the array of their lengths; each is labelled on its own.
+    """
     ship_package(SparkSession.getActiveSession())
+    lengths_missing = lengths is None
 
     @F.arrow_udf(ArrayType(IntegerType()))
-    def label(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def label(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            for at in range(0, len(batch), ROWS_AT_ONCE):
-                yield _labels(batch.slice(at, ROWS_AT_ONCE), user_marker, assistant_marker, pad_id, ignore)
+            rows, joined = (batch, None) if lengths_missing else batch
+            for at in range(0, len(rows), ROWS_AT_ONCE):
+                part = None if joined is None else joined.slice(at, ROWS_AT_ONCE)
+                yield _labels(rows.slice(at, ROWS_AT_ONCE), part, user_marker, assistant_marker, pad_id, ignore)
 
-    return label(ids)
+    return label(ids) if lengths_missing else label(ids, lengths)
 
 
 def count_labelled(labels: Column, ignore: int = IGNORE_INDEX) -> Column:

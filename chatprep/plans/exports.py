@@ -161,31 +161,43 @@ def chat_segments(system, question, answer, template: ChatTemplate = DEFAULT_TEM
     return F.array(*parts)
 
 
+def segmented_ids(spec: TokenizerSpec, system: str | None, max_len: int, template: ChatTemplate):
+    """Ids of the chat of ``question`` and ``answer``, every role header its own segment, cut at ``max_len``."""
+    chat = chat_segments(F.lit(system), F.col("question"), F.col("answer"), template)
+    return F.slice(tokenize_segments(chat, spec), 1, max_len)
+
+
+def reply_labels(spec: TokenizerSpec, template: ChatTemplate, lengths=None):
+    """Labels of ``input_ids`` that keep the assistant's replies; see :func:`response_labels`."""
+    user, assistant = (encode_locally(spec, template.header(role)) for role in ("user", "assistant"))
+    return response_labels(F.col("input_ids"), user, assistant, lengths=lengths)
+
+
 def sft_masked(splits: DataFrame, spec: TokenizerSpec, system: str | None, max_len: int = MAX_LEN,
                template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Tokenize each chat with every role header as its own segment, cut at ``max_len`` and label only
     the assistant's reply. Returns ``question, answer, split, input_ids, attention_mask, labels,
     n_label_tokens``."""
-    user = encode_locally(spec, template.header("user"))
-    assistant = encode_locally(spec, template.header("assistant"))
-    ids = F.slice(tokenize_segments(chat_segments(F.lit(system), F.col("question"), F.col("answer"), template), spec),
-                  1, max_len)
-    out = splits.withColumn("input_ids", ids)
-    labels = response_labels(F.col("input_ids"), user, assistant)
+    out = splits.withColumn("input_ids", segmented_ids(spec, system, max_len, template))
     return out.select(
         "question", "answer", "split", "input_ids",
         F.when(F.col("input_ids").isNotNull(), F.array_repeat(F.lit(1), F.size("input_ids"))).alias("attention_mask"),
-        labels.alias("labels")).withColumn("n_label_tokens", count_labelled(F.col("labels")))
+        reply_labels(spec, template).alias("labels")).withColumn("n_label_tokens", count_labelled(F.col("labels")))
 
 
 def sft_masked_packed(splits: DataFrame, spec: TokenizerSpec, system: str | None, max_len: int = MAX_LEN,
                       template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """Examples with reply-only labels, packed best fit decreasing with their labels. Returns ``split,
-    input_ids, labels, example_lengths, n_tokens``."""
-    masked = sft_masked(splits, spec, system, max_len, template).select(
-        "split", example_key("question", "answer").alias("example_id"), "input_ids", "labels")
-    masked = materialize(splits.sparkSession, masked, "sft-masked")
-    return pack_best_fit(masked, max_len, labels_col="labels", lengths=True).drop("example_ids")
+    """The examples of :func:`sft_masked`, packed best fit decreasing with their labels. Returns ``split,
+    input_ids, labels, example_lengths, n_tokens``.
+
+    Each example is labelled on its own, but only in its pack, so that no labels are written and shuffled before.
+    """
+    tokens = materialize(splits.sparkSession, splits.select(
+        "split", example_key("question", "answer").alias("example_id"),
+        segmented_ids(spec, system, max_len, template).alias("input_ids")), "sft-tokens")
+    packed = pack_best_fit(tokens, max_len, lengths=True)
+    return packed.select("split", "input_ids", reply_labels(spec, template, F.col("example_lengths")).alias("labels"),
+                         "example_lengths", "n_tokens")
 
 
 def build_sft_dataset(spark: SparkSession, csv_path: str, out_path: str, system: str | None,

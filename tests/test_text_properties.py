@@ -1,6 +1,7 @@
 """Text expressions agree with Python's str.split/str.strip and re.sub(r'<.*?>', '', s)."""
 
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,3 +30,17 @@ def test_text_functions_match_python(spark, values):
 
 def test_whitespace_set_is_pythons():
     assert set(WS_CHARS) == {chr(c) for c in range(0x110000) if chr(c).isspace()}
+
+
+def test_counting_words_takes_about_as_long_as_cleaning(spark):
+    text = F.concat(F.col("id").cast("string"), F.lit(" đường huyết của em cao quá" * 30))  # made up for this test
+    df = spark.range(40_000).select(text.alias("s"))
+
+    def seconds(value):
+        began = time.monotonic()
+        df.agg(F.sum(value)).collect()
+        return time.monotonic() - began
+
+    cleaning, counting = (min(seconds(value) for _ in range(2)) for value in (F.length(clean("s")), word_count("s")))
+    assert counting < 6 * cleaning
+    assert df.agg(F.min(word_count("s"))).first()[0] == 181

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from chatprep.functions.labels import response_labels
 from chatprep.operators.packing import pack_best_fit, plan_packs
 from chatprep.operators import tokens as operators
 from chatprep.operators.tokens import fast_plain_tokenizer, plain_tokenizer
@@ -220,3 +221,12 @@ def test_labels_of_long_examples_take_linear_time(spark):
     assert time.monotonic() - began < 60
     for i, _, ids in rows:
         assert list(got[i].labels) == brute_labels(ids)
+
+
+def test_joined_examples_are_labelled_on_their_own(spark):
+    opened, going_on = [*tk.USER_HEADER, 1, *tk.ASSISTANT_HEADER, 2], [3, *tk.ASSISTANT_HEADER]
+    rows = [(1, [opened, going_on, [4]]), (2, [going_on, [], opened]), (3, [opened]), (4, None)]
+    df = spark.createDataFrame(rows, "i int, examples array<array<int>>").coalesce(1)
+    labels = response_labels(F.flatten("examples"), tk.USER_HEADER, tk.ASSISTANT_HEADER, tk.PAD_ID, lengths=F.transform("examples", F.size))
+    got = {r.i: r.labels for r in df.select("i", labels.alias("labels")).collect()}
+    assert got == {i: examples and [x for e in examples for x in brute_labels(e)] for i, examples in rows}
